@@ -64,6 +64,16 @@ def fit_care_model(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(materialize(pooled.union(prior)))
 
 
+def store_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Overwrite the model at ``path`` and return it as stored.
+
+    Score with the stored model. A fresh one still holds its training summary and, through that,
+    the session, which cannot always be sent to the executors.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def score_care_need(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each case's predicted ``risk`` of needing care, beside whether it did."""
     risk = vector_to_array("probability")[1].alias("risk")

@@ -19,8 +19,8 @@ def hospital_need_classifier(
     """Learn from cases before 2022 who needs more than home care; save the model; score the rest."""
     examples = materialize(hospital_need.care_examples(clean_list(spark, data_dir)))
     is_earlier = F.col("fecha_reporte") < hospital_need.FIRST_SCORED_DAY
-    model = hospital_need.fit_care_model(examples.where(is_earlier))
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/care_model")
+    fitted = hospital_need.fit_care_model(examples.where(is_earlier))
+    model = hospital_need.store_model(fitted, f"{output_folder(spark, output_dir)}/care_model")
     return hospital_need.score_care_need(model, examples.where(~is_earlier))
 
 

@@ -10,10 +10,10 @@ from casetide.operators import events
 from casetide.plans.inputs import clean_list
 from casetide.sources import folders
 from casetide.sources.tables import read_input
-from casetide.sources.topics import BYTES_PER_BATCH, MESSAGES_PER_FILE, FolderTopic, topic_at
+from casetide.sources.topics import BYTES_PER_BATCH, MESSAGES_PER_FILE, FolderTopic, Topic
 from casetide.streaming.monitors import DEPARTMENT, DepartmentMonitor
 from casetide.streaming.replay import replay
-from casetide.workspace import new_folder, output_folder
+from casetide.workspace import new_folder
 
 FEWEST_HISTORY_BATCHES = 3
 
@@ -34,13 +34,10 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_cases_as_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, topic: Topic | None = None
 ) -> DataFrame:
-    """Publish the whole list, and return what the topic then holds, decoded again.
-
-    ``output_dir`` is the topic: a folder, or an address such as ``kafka://host:9092/cases``.
-    """
-    topic = topic_at(output_folder(spark, output_dir))
+    """Publish the whole list to ``topic``, or a new one, and return its messages decoded again."""
+    topic = topic or FolderTopic(new_folder(spark, "history"))
     topic.publish(encode_events(spark, data_dir))
     return events.parse_events(topic.read(spark).select("payload"))
 
