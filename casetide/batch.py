@@ -1,8 +1,10 @@
 """The batch job: from CSV files to the clean table and its reports."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +63,23 @@ def load_cases(spark: SparkSession, input_path: str, table_path: str) -> DataFra
     return stored
 
 
+def _store_side_by_side(
+    spark: SparkSession, reports: dict[str, DataFrame], output_dir: str
+) -> dict[str, DataFrame]:
+    """Write the reports at the same time, since each is only one small task."""
+    with ThreadPoolExecutor(len(reports)) as pool:
+        writes = {}
+        for name, report in reports.items():
+            # Wrapped anew for each write, so that the threads do not share their job properties.
+            store = inheritable_thread_target(spark)(store_report_csv)
+            writes[name] = pool.submit(store, report, f"{output_dir}/{name}.csv")
+    return {name: write.result() for name, write in writes.items()}
+
+
 def save_reports(clean: DataFrame, output_dir: str) -> CaseReports:
     """Overwrite the five CSV reports, print the headline figures, and return the saved reports."""
     reports = case_reports(clean)
-    saved = {
-        name: store_report_csv(table, f"{output_dir}/{name}.csv")
-        for name, table in reports.tables.items()
-    }
+    saved = _store_side_by_side(clean.sparkSession, reports.tables, output_dir)
     print(f"Total cases: {reports.total_cases}")
     print("Mean age: " + ("unknown" if reports.mean_age is None else f"{reports.mean_age:.2f}"))
     return replace(reports, tables=saved)

@@ -54,7 +54,7 @@ def municipality_curve_clusters(
 ) -> DataFrame:
     """Split the municipalities with ``fewest_cases`` or more into types of monthly profile.
 
-    Clusters are numbered by their smallest code. ``distance`` is to the mean profile of the own one.
+    Clusters are numbered by their smallest code. ``distance`` is to the own cluster's mean.
     """
     profiles = materialize(_profiles(clean, municipalities, fewest_cases))
     variety = profiles.select("profile").distinct().count()

@@ -3,6 +3,7 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from casetide.functions.cases import (
 from casetide.functions.columns import indicator
 from casetide.workspace import materialize
 
-RESULT_SCHEMA = "term string, odds_ratio double, training_rows bigint, deaths bigint"
 MOST_STEPS = 200
 SMALLEST_STEP = 1e-7
 
@@ -41,8 +41,9 @@ def _log_loss(
     risk = 1 / (1 + F.exp(-logit))
     softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
     pairs = list(combinations_with_replacement(terms, 2))
+    weighted_terms = (F.col(term) * weight for term, weight in zip(terms, coefficients.tolist()))
     loss, gradient, upper_half = (
-        patterns.withColumn("logit", sum(F.col(t) * c for t, c in zip(terms, coefficients.tolist())))
+        patterns.withColumn("logit", sum(weighted_terms))
         .withColumns({"residual": cases * risk - deaths, "weight": cases * risk * (1 - risk)})
         .select(
             F.sum(cases * softplus - deaths * logit),
@@ -90,8 +91,13 @@ def death_odds_ratios(clean: DataFrame, ridge: float = 1.0) -> DataFrame:
         .agg(case_count(), death_count())
     )
     cases, deaths = patterns.agg(F.sum("cases"), F.sum("deaths")).first()
-    if not deaths or deaths == cases:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    coefficients = _fit(patterns, list(terms), np.log(deaths / (cases - deaths)), ridge)
-    ratios = zip(terms, np.exp(coefficients).tolist())
-    return spark.createDataFrame([(*ratio, cases, deaths) for ratio in ratios], RESULT_SCHEMA)
+    ratios = {}
+    if deaths and deaths < cases:
+        coefficients = _fit(patterns, list(terms), np.log(deaths / (cases - deaths)), ridge)
+        ratios = dict(zip(terms, np.exp(coefficients)))
+    columns = {
+        "term": pa.array(ratios.keys(), pa.string()),
+        "odds_ratio": pa.array(ratios.values(), pa.float64()),
+    }
+    totals = {"training_rows": F.lit(cases).cast("bigint"), "deaths": F.lit(deaths).cast("bigint")}
+    return spark.createDataFrame(pa.table(columns)).withColumns(totals)

@@ -70,7 +70,8 @@ def fit_match_model(pairs: np.ndarray, most_matches: int) -> MatchModel:
     def share(matches: float) -> float:
         return (min(matches, most_matches) + 0.5) / (pairs.sum() + 1)
 
-    model = MatchModel(share(most_matches / 2), np.full(_AGREES.shape[1], 0.9), agreement(pairs) / 2)
+    mostly_agreeing = np.full(len(COMPARED_FIELDS), 0.9)
+    model = MatchModel(share(most_matches / 2), mostly_agreeing, agreement(pairs) / 2)
     for _ in range(_EM_ITERATIONS):
         matches = pairs * model.probabilities()
         in_others = agreement(pairs - matches)
@@ -142,7 +143,9 @@ def link_events_to_extracts(
         .withColumn("block", F.xxhash64(*BLOCK_FIELDS))
         .drop(*BLOCK_FIELDS)
     )
-    blocks = materialize(everyone.groupBy("block").agg(*_side_counts()).where("events * entries > 0"))
+    blocks = materialize(
+        everyone.groupBy("block").agg(*_side_counts()).where(F.least("events", "entries") > 0)
+    )
     records = join_lookup(everyone, blocks.select("block"), ["block"], "semi")
     most_matches = blocks.agg(F.sum(F.least("events", "entries"))).first()[0] or 0
     model = fit_match_model(_pattern_counts(records), most_matches)

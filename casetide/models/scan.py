@@ -6,7 +6,9 @@ weekly curves and brings each centre the curves within reach. The centres are th
 parallel, on the real counts and on counts drawn as if there were no clusters.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -45,66 +47,73 @@ def _within_reach(areas: DataFrame, radius_km: float) -> DataFrame:
     centres = (
         areas.withColumn("tile_x", F.explode(F.sequence(tile_x - 1, tile_x + 1)))
         .withColumn("tile_y", F.explode(F.sequence(tile_y - 1, tile_y + 1)))
-        .select("cod_municipio", "x_km", "y_km", "tile_x", "tile_y")
-        .toDF("centre_code", "centre_x", "centre_y", "tile_x", "tile_y")
+        .select("cod_municipio", "x_km", "y_km", F.xxhash64(tile_x, tile_y), "tile_x", "tile_y")
+        .toDF("centre_code", "centre_x", "centre_y", "centre_tile", "tile_x", "tile_y")
     )
     distance = F.hypot(F.col("x_km") - F.col("centre_x"), F.col("y_km") - F.col("centre_y"))
     return (
         areas.withColumns({"tile_x": tile_x, "tile_y": tile_y})
         .join(centres, ["tile_x", "tile_y"])
-        .where(distance <= radius_km)
-        .select("centre_code", "cod_municipio", distance.alias("distance"), "share", "curve")
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= radius_km)
+        .select("centre_tile", "centre_code", "cod_municipio", "distance", "share", "curve")
     )
 
 
+def _cylinder_scorer(total: float, longest: int) -> Callable[..., pd.DataFrame]:
+    """A function that scores the cylinders of one centre, given the nation's ``total`` cases.
+
+    It takes running sums over the weeks: of cases by circle and replicate, and of expected cases
+    by circle. It returns the cylinders that reach `WEAKEST_RATIO`.
+    """
+
+    def promising(cases: np.ndarray, expected: np.ndarray, weeks: int) -> tuple[np.ndarray, ...]:
+        inside = cases[..., weeks:] - cases[..., :-weeks]
+        due = expected[:, weeks:] - expected[:, :-weeks]
+        # The ratio never exceeds excess**2 / scale, which is far cheaper to test.
+        scale = 2 * due * np.abs(total - due) / (total + due)
+        lowest = (due + np.sqrt(WEAKEST_RATIO * scale) + 1e-6).astype(inside.dtype)
+        hits = np.flatnonzero(inside > lowest[:, None, :])
+        circle, replicate, week_no = np.unravel_index(hits, inside.shape)
+        lengths = np.full(len(hits), weeks)
+        return circle, replicate, week_no, lengths, inside.take(hits), due[circle, week_no]
+
+    def score(cases: np.ndarray, expected: np.ndarray) -> pd.DataFrame:
+        by_length = [promising(cases, expected, weeks) for weeks in range(1, longest + 1)]
+        names = ["circle", "replicate", "week_no", "weeks", "cases", "expected_cases"]
+        found = dict(zip(names, map(np.concatenate, zip(*by_length))))
+        inside, due = found["cases"], found["expected_cases"]
+        ratio = inside * np.log(inside / due)
+        ratio += (total - inside) * np.log(np.maximum(total - inside, 1) / (total - due))
+        return pd.DataFrame({**found, "log_likelihood_ratio": ratio})[ratio >= WEAKEST_RATIO]
+
+    return score
+
+
 def _scan_centres(reach: DataFrame, national: np.ndarray, settings: ScanSettings) -> DataFrame:
     """Per centre, the strongest cylinder ending in each week, and that of each replicate.
 
-    Replicate 0 is the real data. A municipality's draws are seeded by its code, so every centre
-    sees the same draws for it.
+    Replicate 0 is the real data. A municipality's draws are seeded by its code, so all centres see
+    the same ones, and those of one map tile share the work of drawing them.
     """
-    total, longest = national.sum(), min(settings.weeks, len(national))
+    score = _cylinder_scorer(national.sum(), min(settings.weeks, len(national)))
     replicates, seed = settings.replicates, settings.seed
 
     def with_replicates(code: str, share: float, curve: np.ndarray) -> np.ndarray:
         random = np.random.default_rng([seed, *code.encode()])
         return np.vstack([curve, random.poisson(share * national, (replicates, len(curve)))])
 
-    def running_sums(values: np.ndarray) -> np.ndarray:
-        before_start = [(0, 0)] * (values.ndim - 1) + [(1, 0)]
-        return np.pad(values.cumsum(axis=0).cumsum(axis=-1), before_start)
+    def running_sums(weekly: np.ndarray) -> np.ndarray:
+        return np.insert(weekly.cumsum(axis=-1), 0, 0, axis=-1)
 
-    def score(cases: np.ndarray, expected: np.ndarray, weeks: int) -> pd.DataFrame:
-        # The ratio never exceeds the chi-squared statistic, which is far cheaper to test.
-        lowest = expected + np.sqrt(WEAKEST_RATIO * expected * np.abs(1 - expected / total))
-        circle, replicate, week_no = np.nonzero(cases > np.floor(lowest + 1e-6)[:, None, :])
-        inside, due = cases[circle, replicate, week_no], expected[circle, week_no]
-        ratio = inside * np.log(inside / due)
-        ratio += (total - inside) * np.log(np.maximum(total - inside, 1) / (total - due))
-        return pd.DataFrame(
-            {
-                "replicate": replicate,
-                "circle": circle,
-                "week_no": week_no,
-                "weeks": weeks,
-                "cases": inside,
-                "expected_cases": due,
-                "log_likelihood_ratio": ratio,
-            }
-        )[ratio >= WEAKEST_RATIO]
-
-    def scan(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(["distance", "cod_municipio"])
+    def scan_centre(members: pd.DataFrame, counts: dict[str, np.ndarray]) -> pd.DataFrame:
         codes, distances = members["cod_municipio"].tolist(), members["distance"].to_numpy()
         rims = np.flatnonzero(np.diff(distances, append=np.inf))
-        counts = np.stack(list(map(with_replicates, codes, members["share"], members["curve"])))
-        cases = running_sums(counts)[rims]
-        expected = running_sums(np.outer(members["share"], national))[rims]
-        found = pd.concat(
-            score(cases[..., n:] - cases[..., :-n], expected[:, n:] - expected[:, :-n], n)
-            for n in range(1, longest + 1)
-        ).sort_values("log_likelihood_ratio", ascending=False, kind="stable")
+        cases = np.stack(list(accumulate(counts[code] for code in codes)))[rims]
+        expected = np.outer(members["share"].cumsum(), running_sums(national))[rims]
+        found = score(cases, expected)
         found["end"] = (found["week_no"] + found["weeks"]) * (found["replicate"] == 0)
+        found = found.sort_values("log_likelihood_ratio", ascending=False, kind="stable")
         best = found.drop_duplicates(["replicate", "end"]).drop(columns="end")
         rim = rims[best.pop("circle")]
         return best.assign(
@@ -113,27 +122,33 @@ def _scan_centres(reach: DataFrame, national: np.ndarray, settings: ScanSettings
             members=pd.Series([codes[: last + 1] for last in rim], best.index, dtype=object),
         )
 
+    def scan_tile(pairs: pd.DataFrame) -> pd.DataFrame:
+        areas = pairs.drop_duplicates("cod_municipio")[["cod_municipio", "share", "curve"]]
+        counts = {area[0]: running_sums(with_replicates(*area)) for area in areas.to_numpy()}
+        centres = pairs.sort_values(["distance", "cod_municipio"]).groupby("centre_code")
+        return pd.concat(scan_centre(members, counts) for _, members in centres)
+
     # The rows are few but the arithmetic is heavy, so the tasks must not be merged by size.
-    spread = reach.repartition(reach.sparkSession.sparkContext.defaultParallelism, "centre_code")
-    return spread.groupBy("centre_code").applyInPandas(scan, _CYLINDER_SCHEMA)
+    spread = reach.repartition(reach.sparkSession.sparkContext.defaultParallelism, "centre_tile")
+    return spread.groupBy("centre_tile").applyInPandas(scan_tile, _CYLINDER_SCHEMA)
 
 
 def _without_overlaps(cylinders: DataFrame) -> DataFrame:
     """Keep the cylinders that are the strongest in every municipality and week they cover."""
     key = ["centre_code", "week_no", "weeks"]
     covered_weeks = F.sequence("week_no", F.col("week_no") + F.col("weeks") - 1)
-    strongest_first = Window.partitionBy("member", "week").orderBy(
-        F.desc(F.round("log_likelihood_ratio", 6)), "radius_km", *key
-    )
-    unbeaten = (
-        cylinders.withColumn("member", F.explode("members"))
+    strongest_first = Window.partitionBy("member", "week").orderBy("weakness", "radius_km", *key)
+    wins = (
+        cylinders.withColumn("weakness", -F.round("log_likelihood_ratio", 6))
+        .withColumn("member", F.explode("members"))
         .withColumn("week", F.explode(covered_weeks))
         .withColumn("place", F.row_number().over(strongest_first))
+        .where(F.col("place") == 1)
         .groupBy(*key)
-        .agg(F.max("place").alias("worst_place"))
-        .where(F.col("worst_place") == 1)
+        .count()
     )
-    return cylinders.join(unbeaten, key, "semi")
+    covered = cylinders.withColumn("count", F.size("members") * F.col("weeks"))
+    return covered.join(wins, [*key, "count"], "semi")
 
 
 def space_time_clusters(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import all_present
+from casetide.functions.columns import all_present, evaluated_once
 from casetide.operators.components import connected_components
 from casetide.operators.skew import join_lookup
 from casetide.schemas import CASE_ID
@@ -20,21 +20,27 @@ PERSON_SIGNATURE = (
 )
 
 
+def _suspects(clean: DataFrame) -> DataFrame:
+    """The id and ``signature`` of the entries whose signature may occur more than once.
+
+    Most signatures are unique. Counting their hashes sorts those out without shuffling any text.
+    """
+    complete = F.when(all_present(CASE_ID, *PERSON_SIGNATURE), F.struct(*PERSON_SIGNATURE))
+    entries = clean.select(CASE_ID, evaluated_once(complete).alias("signature"))
+    hashed = entries.where(all_present("signature")).withColumn("hash", F.xxhash64("signature"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return join_lookup(hashed, repeated, ["hash"], "semi").select(CASE_ID, "signature")
+
+
 def duplicate_case_clusters(clean: DataFrame) -> DataFrame:
     """The ids that share a `PERSON_SIGNATURE`, directly or through a chain of other ids.
 
     Each id is linked only to the smallest id with its signature, which connects the same clusters
     as linking all pairs would, with one link per entry. A cluster is named by its smallest id.
     """
-    columns = [CASE_ID, *PERSON_SIGNATURE]
-    entries = materialize(clean.select(columns)).where(all_present(*columns))
-    shared = (
-        entries.groupBy(*PERSON_SIGNATURE)
-        .agg(F.min(CASE_ID).alias("smallest_id"), F.max(CASE_ID).alias("largest_id"))
-        .where(F.col("smallest_id") != F.col("largest_id"))
-        .drop("largest_id")
-    )
-    links = join_lookup(entries, shared, PERSON_SIGNATURE, "inner").select(CASE_ID, "smallest_id")
+    suspects = materialize(_suspects(clean))
+    smallest = suspects.groupBy("signature").agg(F.min(CASE_ID).alias("smallest_id"))
+    links = join_lookup(suspects, smallest, ["signature"], "inner").select(CASE_ID, "smallest_id")
     members = connected_components(links).toDF(CASE_ID, "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_lookup(members, sizes, ["cluster_id"], "inner").select(

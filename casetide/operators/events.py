@@ -48,7 +48,7 @@ def with_processing_time(events: DataFrame, clock: Column | None = None) -> Data
 
 
 def cases_to_events(raw: DataFrame) -> DataFrame:
-    """Project raw cases onto the event fields. Texts pass unchanged; typed dates are written out."""
+    """Project raw cases onto the event fields. Texts pass unchanged; dates are written out."""
     types = dict(raw.dtypes)
 
     def field(name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casetide.functions.cases import died
 from casetide.functions.columns import first_that_holds
 from casetide.functions.dates import month_start
-from casetide.operators.skew import with_position, with_previous
+from casetide.operators.skew import join_lookup, with_position, with_previous
 from casetide.schemas import CASE_ID, CLEAN_COLUMNS, FILE_ORDER
 from casetide.workspace import materialize
 
@@ -84,13 +84,12 @@ def _line_block(lines_per_block: int) -> Column:
 
 
 def _versions(
-    listed: DataFrame, updates: DataFrame, columns: Sequence[str], lines_per_block: int
+    originals: DataFrame, updates: DataFrame, columns: Sequence[str], lines_per_block: int
 ) -> DataFrame:
     """Every version of the updated cases, each with ``before``, the ``columns`` it replaced.
 
-    A listed version has no export time, which sorts it before the updates of its case.
+    An original has no export time, which sorts it before the updates of its case.
     """
-    originals = listed.join(updates.select(CASE_ID).distinct(), CASE_ID, "left_semi")
     return with_previous(
         updates.unionByName(originals.select(CASE_ID, *columns), allowMissingColumns=True),
         "before",
@@ -114,8 +113,10 @@ def status_history(
     """
     listed = materialize(latest_cases(clean, STATUS_LABELS).drop("entries"))
     updates = _updates(extracts, STATUS_LABELS)
+    updated_ids = updates.select(CASE_ID).distinct()
+    originals = listed.join(updated_ids, CASE_ID, "semi")
     changes = materialize(
-        _versions(listed, updates, STATUS_LABELS, lines_per_block)
+        _versions(originals, updates, STATUS_LABELS, lines_per_block)
         .where(~F.col("before").eqNullSafe(F.struct(*STATUS_LABELS)))
         .drop("before")
     )
@@ -125,7 +126,7 @@ def status_history(
     periods = with_previous(
         numbered, "valid_to", F.col("exported_at"), keys=[CASE_ID], order=newest_first, block=block
     )
-    untouched = listed.join(updates.select(CASE_ID).distinct(), CASE_ID, "left_anti")
+    untouched = listed.join(updated_ids, CASE_ID, "anti")
     return periods.unionByName(untouched, allowMissingColumns=True).select(
         CASE_ID,
         F.coalesce("period_no", F.lit(1)).cast("int").alias("period_no"),
@@ -140,7 +141,8 @@ def field_changes(
 ) -> DataFrame:
     """Per file and column, how often a known case had the field filled, cleared or altered."""
     updates = _updates(extracts, CASE_VALUES)
-    versions = _versions(latest_cases(clean), updates, CASE_VALUES, lines_per_block)
+    touched = join_lookup(clean, updates.select(CASE_ID).distinct(), [CASE_ID], "semi")
+    versions = _versions(latest_cases(touched), updates, CASE_VALUES, lines_per_block)
 
     def change(name: str) -> Column:
         old, new = F.col("before")[name], F.col(name)

@@ -16,9 +16,8 @@ from casetide.workspace import materialize
 
 RELEASE_GROUPING = ("departamento", "municipio", "report_month", "sexo", "age_band")
 
-# A stratum is ordered in up to 2**10 ranges of the hash, each of which can go to another task.
-_HASH_RANGE_BITS = 10
-_ROWS_PER_PIECE = 10_000
+# A stratum or group with more cases than this is cut into pieces, which can go to different tasks.
+CASES_PER_PIECE = 100_000
 
 
 def _lot(seed: int) -> Column:
@@ -43,7 +42,9 @@ def stratified_sample(clean: DataFrame, per_stratum: int = 20, seed: int = 0) ->
     )
 
 
-def matched_controls(clean: DataFrame, seed: int = 0) -> DataFrame:
+def matched_controls(
+    clean: DataFrame, seed: int = 0, cases_per_piece: int = CASES_PER_PIECE
+) -> DataFrame:
     """Pair each death with a recovered case of the same department, sex, age band and month.
 
     Deaths and recoveries are shuffled separately within their stratum and paired by position, so
@@ -64,12 +65,13 @@ def matched_controls(clean: DataFrame, seed: int = 0) -> DataFrame:
         )
         .where(F.col("stratum_deaths") > 0)
     )
+    pieces = F.ceil(F.greatest("stratum_deaths", "stratum_controls") / cases_per_piece)
     shuffled = with_position(
         join_lookup(closed, sizes, stratum, "inner"),
         "position",
         keys=[*stratum, "recuperado"],
         order=[_lot(seed), CASE_ID],
-        block=F.shiftright(_lot(seed), 64 - _HASH_RANGE_BITS),
+        block=F.pmod(_lot(seed), pieces),
     )
     return (
         shuffled.where(F.col("position") <= F.col("stratum_deaths"))
@@ -106,8 +108,8 @@ def released_cases(groups: DataFrame) -> DataFrame:
 
     A large group is cut into pieces that are spread over the cluster before they are expanded.
     """
-    starts = F.sequence(F.lit(0), F.col("cases") - 1, F.lit(_ROWS_PER_PIECE))
-    piece_rows = F.least(F.col("cases") - F.col("start"), F.lit(_ROWS_PER_PIECE))
+    starts = F.sequence(F.lit(0), F.col("cases") - 1, F.lit(CASES_PER_PIECE))
+    piece_rows = F.least(F.col("cases") - F.col("start"), F.lit(CASES_PER_PIECE))
     return (
         groups.where(~F.col("withheld"))
         .withColumn("start", F.explode(starts))

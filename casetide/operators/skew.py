@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from casetide.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
-LOOKUP_COPIES = 64
+ROWS_PER_SALT = 1_000_000
+MOST_SALTED_KEYS = 100_000
 
 
 def with_previous(
@@ -25,7 +26,7 @@ def with_previous(
     order: Sequence[Column | str],
     block: Column,
 ) -> DataFrame:
-    """Add column ``name``: ``lag(value)`` over each key's rows in ``order``, which must be total."""
+    """Add column ``name``: ``lag(value)`` over each key's rows in the total ``order``."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     marked = rows.withColumn("_block", block).withColumns(
         {
@@ -49,10 +50,10 @@ def with_position(
     order: Sequence[Column | str],
     block: Column,
 ) -> DataFrame:
-    """Add column ``name``: each row's place, from 1, among its key's rows in ``order``.
+    """Add column ``name``: each row's place among its key's rows, by ``block``, then ``order``.
 
-    ``block`` must rise with ``order``, and neither it nor the keys may be null. ``rows`` is read
-    twice, so it should be cheap or materialized.
+    Places count from 1. Neither the block nor the keys may be null. ``rows`` is read twice, so it
+    should be cheap or materialized.
     """
     blocked = rows.withColumn("_block", block)
     up_to_block = Window.partitionBy(*keys).orderBy("_block")
@@ -67,6 +68,39 @@ def with_position(
     )
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A shuffle join in which each hot key of ``rows`` is spread over as many tasks as it needs.
+
+    Only the lookup rows of hot keys are copied. The list of hot keys is broadcast, as two numbers
+    for each of `MOST_SALTED_KEYS` at most. A key that misses the list is joined unsalted, and
+    holds too small a share of the rows to matter.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key")
+    hot = materialize(
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(MOST_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", key_hash).join(F.broadcast(hot), "_key", "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
+    # The salt follows the input partition, because a hash would keep identical rows together.
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -74,15 +108,13 @@ def join_lookup(
     how: str = "left",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join many ``rows`` to a much smaller derived ``lookup`` without gathering a hot key.
+    """Join many ``rows`` to a smaller derived ``lookup`` without gathering a hot key.
 
-    The lookup is measured and broadcast if it fits ``broadcast_limit`` bytes. Otherwise the join
-    is salted: the lookup is copied, and each input partition is sent to one of the copies.
+    The lookup is measured, and broadcast if it fits ``broadcast_limit`` bytes. A larger one goes
+    through `salted_join`.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    spread = rows.withColumn("_copy", F.spark_partition_id() % LOOKUP_COPIES)
-    return spread.join(copies.hint("merge"), [*keys, "_copy"], how).drop("_copy")
+    if size > broadcast_limit:
+        return salted_join(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)

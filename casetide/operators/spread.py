@@ -134,42 +134,33 @@ def outbreak_clusters(
     return cells.join(outbreaks, "outbreak").drop("outbreak", "node", "component")
 
 
-def _cross_one_border(routes: DataFrame, places: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Give each place the better of its own import and the route through its earliest neighbour."""
-    offers = (
-        routes.join(neighbours, CODE)
-        .groupBy("neighbour")
-        .agg(F.min(F.struct("reached_on", CODE, "entry_code", "hops")).alias("via"))
-        .withColumnRenamed("neighbour", CODE)
-    )
-    next_case = F.array_min(F.filter("case_days", lambda day: day > F.col("via.reached_on")))
-    reached_on = F.least("imported_on", next_case)
-    is_direct = F.col("reached_on").eqNullSafe(F.col("imported_on"))
-    return (
-        places.join(offers, CODE, "left")
-        .withColumn("reached_on", evaluated_once(reached_on))
-        .where(all_present("reached_on"))
-        .select(
-            CODE,
-            "reached_on",
-            F.when(~is_direct, F.col("via")[CODE]).alias("reached_from"),
-            F.when(is_direct, F.col(CODE)).otherwise(F.col("via.entry_code")).alias("entry_code"),
-            F.when(is_direct, 0).otherwise(F.col("via.hops") + 1).alias("hops"),
-        )
+def _route(reached_on: Column, via: Column | None = None) -> Column:
+    """How a place is reached: directly, or from the neighbour whose own route is ``via``.
+
+    Routes compare by day, then by code, which is the order of preference among neighbours.
+    """
+    if via is None:
+        source, entry, hops = F.lit(None).cast("string"), F.col(CODE), F.lit(0)
+    else:
+        source, entry, hops = via[CODE], via["entry_code"], via["hops"] + 1
+    route = F.struct(
+        reached_on.alias("reached_on"),
+        CODE,
+        source.alias("reached_from"),
+        entry.alias("entry_code"),
+        hops.alias("hops"),
     )
+    return F.when(reached_on.isNotNull(), route)
 
 
-def spread_from_imports(clean: DataFrame, borders: DataFrame) -> DataFrame:
-    """The earliest route by which an imported infection could have reached each municipality.
+def _places(clean: DataFrame, borders: DataFrame) -> DataFrame:
+    """One row per municipality: the ``facts`` that never change, and its direct ``route``, if any.
 
-    Infection crosses a border on the far side's first case after the near side was reached. Routes
-    are extended border by border until none improves; a place keeps only its distinct case days.
+    The facts are bounded by the calendar and the map, however many cases the place has.
     """
-
-    def stored(rows: DataFrame) -> DataFrame:
-        return store_table(rows, new_folder(clean.sparkSession, "routes"))
-
-    places = stored(
+    neighbours = _neighbours(borders).groupBy(CODE).agg(F.collect_list("neighbour").alias("beyond"))
+    direct = _route(F.col("imported_on"))
+    return (
         clean.where(all_present(CODE))
         .groupBy(CODE, "fecha_reporte")
         .agg(F.bool_or(is_imported()).alias("has_import"))
@@ -178,19 +169,49 @@ def spread_from_imports(clean: DataFrame, borders: DataFrame) -> DataFrame:
             F.collect_list("fecha_reporte").alias("case_days"),
             F.min(F.when(F.col("has_import"), F.col("fecha_reporte"))).alias("imported_on"),
         )
+        .join(neighbours, CODE, "left")
+        .select(
+            CODE,
+            F.struct("case_days", "beyond", direct.alias("direct")).alias("facts"),
+            direct.alias("route"),
+        )
     )
-    neighbours = _neighbours(borders)
-    routes = places.where(all_present("imported_on")).select(
-        CODE,
-        F.col("imported_on").alias("reached_on"),
-        F.lit(None).cast("string").alias("reached_from"),
-        F.col(CODE).alias("entry_code"),
-        F.lit(0).alias("hops"),
+
+
+def _cross_one_border(places: DataFrame) -> DataFrame:
+    """Let every place offer its route to its neighbours, and take the best that it is offered.
+
+    A place sends its facts to itself in the same shuffle, so a crossing needs no join.
+    """
+    receivers = F.array_prepend(F.coalesce("facts.beyond", F.array()), F.col(CODE))
+    is_own = F.col("pos") == 0
+    via = F.col("via")
+    next_case = F.array_min(F.filter("own.facts.case_days", lambda day: day > via["reached_on"]))
+    best = F.least("own.facts.direct", _route(F.col("next_case"), via))
+    return (
+        places.select("facts", "route", F.posexplode(receivers).alias("pos", CODE))
+        .groupBy(CODE)
+        .agg(
+            F.first(F.when(is_own, F.struct("facts", "route")), ignorenulls=True).alias("own"),
+            F.min(F.when(~is_own, F.col("route"))).alias("via"),
+        )
+        .where(all_present("own"))
+        .withColumn("next_case", evaluated_once(next_case))
+        .select(CODE, "own.facts", best.alias("route"), F.col("own.route").alias("former"))
     )
+
+
+def spread_from_imports(clean: DataFrame, borders: DataFrame) -> DataFrame:
+    """The earliest route by which an imported infection could have reached each municipality.
+
+    Infection crosses a border on the far side's first case after the near side was reached. Routes
+    are extended border by border until a crossing changes none of them.
+    """
+    places = _places(clean, borders)
     while True:
-        extended = routes
         for _ in range(CROSSINGS_PER_PASS):
-            extended = _cross_one_border(extended, places, neighbours)
-        previous, routes = routes, stored(extended)
-        if routes.subtract(previous).isEmpty():
-            return routes
+            places = _cross_one_border(places)
+        places = store_table(places, new_folder(clean.sparkSession, "routes"))
+        if places.where(~F.col("route").eqNullSafe(F.col("former"))).isEmpty():
+            routes = places.where(all_present("route")).select("route.*")
+            return routes.select(CODE, "reached_on", "reached_from", "entry_code", "hops")

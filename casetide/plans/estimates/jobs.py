@@ -12,7 +12,7 @@ from casetide.workspace import output_folder
 def approx_distinct_cases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of the case ids per department and month, and estimate all totals from them."""
+    """Store sketches of the case ids per department and month, and estimate totals from them."""
     path = f"{output_folder(spark, output_dir)}/case_id_sketches.parquet"
     stored = store_table(sketches.case_id_sketches(clean_list(spark, data_dir)), path)
     return sketches.distinct_case_totals(stored)

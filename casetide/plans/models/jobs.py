@@ -16,7 +16,7 @@ def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_need_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from cases before 2022 who needs more than home care; save the model; score the rest."""
+    """Learn from cases before 2022 who needs more than home care, and score the later ones."""
     examples = materialize(hospital_need.care_examples(clean_list(spark, data_dir)))
     is_earlier = F.col("fecha_reporte") < hospital_need.FIRST_SCORED_DAY
     fitted = hospital_need.fit_care_model(examples.where(is_earlier))

@@ -5,7 +5,9 @@ complete. A job that dies in mid-write therefore leaves the previous version rea
 a version again, as a restarted stream does, changes nothing. Old folders are never removed here.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,22 +70,34 @@ class VersionedTable:
         return self.next_version() > 0
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        if version < self.next_version() - 1:
+            raise ValueError(
+                f"{self.path} is already past version {version}. "
+                "A stream that starts with a new checkpoint needs a new output folder."
+            )
         writer = rows.write.options(**_MARK_COMPLETE).mode("overwrite")
-        writer.parquet(f"{self.path}/{kind}/version={version}")
+        writer.parquet(self._folder(kind, version))
+
+    def _folder(self, kind: str, version: int | str) -> str:
+        return f"{self.path}/{kind}/version={version}"
 
     def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
         """The snapshot in force at ``version``, if any, and the merges that followed it."""
-        snapshot = self._complete("snapshots", version)[-1:]
-        merges = self._complete("changes", version)
-        return snapshot, [number for number in merges if not snapshot or number > snapshot[0]]
-
-    def _complete(self, kind: str, up_to: int | None) -> list[int]:
-        marks = folders.matching(self.spark, f"{self.path}/{kind}/version=*/_SUCCESS")
-        numbers = (int(mark.split("/")[-2].removeprefix("version=")) for mark in marks)
-        return sorted(number for number in numbers if up_to is None or number <= up_to)
+        snapshot = list(islice(self._complete("snapshots", version), 1))
+        taken_at = max(snapshot, default=-1)
+        merges = takewhile(lambda number: number > taken_at, self._complete("changes", version))
+        return snapshot, list(merges)
+
+    def _complete(self, kind: str, up_to: int | None) -> Iterator[int]:
+        """The complete versions, newest first. Old folders are not opened unless asked for."""
+        found = folders.matching(self.spark, self._folder(kind, "*"))
+        for number in sorted((int(path.rpartition("=")[2]) for path in found), reverse=True):
+            is_wanted = up_to is None or number <= up_to
+            if is_wanted and folders.exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS"):
+                yield number
 
     def _load(self, kind: str, versions: list[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if versions:
             reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(f"{self.path}/{kind}/version={number}" for number in versions))
+        return reader.parquet(*(self._folder(kind, number) for number in versions))

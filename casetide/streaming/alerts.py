@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +27,12 @@ from casetide.streaming.runtime import (
 )
 from casetide.workspace import cached, materialize
 
+_PAIR_COLUMNS = {
+    f"{role}_{part}": kind
+    for role in ("death", "warning")
+    for part, kind in [("partition", "bigint"), ("offset", "bigint"), ("arrival", "timestamp_ntz")]
+}
+
 
 class SeverityEscalations(StreamJob):
     """Appends an alert whenever a case is reported in a worse condition than ever before.
@@ -79,11 +85,12 @@ class SevereToDeath(StreamJob):
 
     An outer stream join would hold back a death without a warning until the watermark has passed,
     and the last ones for ever. So every death is stored at once, beside the matches of an inner
-    join. A case's deaths are spread over ``salts`` partitions, each of which sees its warnings.
+    join. A case is joined on a grid of ``salts`` by ``salts`` cells. Each death goes along one row
+    and each warning along one column, so they meet once and no cell holds a whole side.
     """
 
     hours: int = 48
-    salts: int = 8
+    salts: int = 4
 
     # Format 3 keeps both sides of the join in one store per partition instead of four.
     settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
@@ -91,7 +98,7 @@ class SevereToDeath(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = parse_events(stream, [CASE_ID, "estado"])
 
-        def side(role: str, severity: str, salt: Column) -> DataFrame:
+        def side(role: str, severity: str) -> DataFrame:
             reports = events.where(standard_label("estado") == severity)
             return with_lateness_bound(reports, "arrived_at").select(
                 F.col(CASE_ID).alias(f"{role}_id"),
@@ -99,31 +106,27 @@ class SevereToDeath(StreamJob):
                 F.col("topic_offset").alias(f"{role}_offset"),
                 F.col("arrived_at").alias(f"{role}_arrival"),
                 F.col(EVENT_TIME).alias(f"{role}_time"),
-                salt.alias(f"{role}_salt"),
+                F.pmod(F.hash(*MESSAGE_ADDRESS), self.salts).alias(f"{role}_line"),
             )
 
-        deaths = side("death", "Fallecido", F.pmod(F.hash(*MESSAGE_ADDRESS), self.salts))
-        warnings = side("warning", "Grave", F.explode(F.lit(list(range(self.salts)))))
+        deaths, warnings = side("death", "Fallecido"), side("warning", "Grave")
+        every_line = F.explode(F.lit(list(range(self.salts))))
         warned_at = F.col("warning_time")
-        matches = deaths.join(
-            warnings,
+        matches = deaths.withColumn("column", every_line).join(
+            warnings.withColumn("row", every_line),
             (F.col("death_id") == F.col("warning_id"))
-            & (F.col("death_salt") == F.col("warning_salt"))
+            & (F.col("death_line") == F.col("row"))
+            & (F.col("column") == F.col("warning_line"))
             & (F.col("death_time") >= warned_at)
             & (F.col("death_time") <= warned_at + F.make_interval(hours=F.lit(self.hours))),
         )
-        both = (
-            matches.unionByName(deaths, allowMissingColumns=True)
-            .withColumnRenamed("death_id", CASE_ID)
-            .drop("death_time", "death_salt", "warning_id", "warning_time", "warning_salt")
+        both = matches.unionByName(deaths, allowMissingColumns=True).select(
+            F.col("death_id").alias(CASE_ID), *_PAIR_COLUMNS
         )
         return {"deaths": append_to_table(both, self.path("deaths"))}
 
     def result(self) -> DataFrame:
-        sides = ", ".join(
-            f"{role}_partition bigint, {role}_offset bigint, {role}_arrival timestamp_ntz"
-            for role in ("death", "warning")
-        )
+        sides = ", ".join(f"{name} {kind}" for name, kind in _PAIR_COLUMNS.items())
         stored = read_stored(self.spark, self.path("deaths"), f"{CASE_ID} string, {sides}")
         is_match = all_present("warning_offset")
         death = ["death_partition", "death_offset"]
