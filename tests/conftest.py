@@ -39,6 +39,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def large_dir(samples) -> str:
+    """The sample with enough cases to judge the accuracy of a model."""
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(samples, tmp_path_factory) -> str:
     """The smallest sample with `ODD_ROWS` added to its tables."""

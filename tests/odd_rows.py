@@ -88,13 +88,15 @@ def _cases() -> list[dict]:
         )
         for n in range(2000)
     ]
-    return [dict.fromkeys(RAW_COLUMNS), *gaps, *gaps, *names, *dates, *ages, *contradictions, *flood]
+    all_null = dict.fromkeys(RAW_COLUMNS)
+    return [all_null, *gaps, *gaps, *names, *dates, *ages, *contradictions, *flood]
 
 
 def _lines() -> list[dict]:
     together, later = datetime(2022, 8, 20), datetime(2022, 9, 11, 0, 30)
     integers = ["+7", "-0", "007", " 7", "7.0", "2147483648", "-2147483648", "seven"]
     ragged = ["", "   ", ",,,", HEADER, csv_line() + ",,extra", csv_line()[:40]]
+    ages = [csv_line(edad=text) for text in integers]
     flood = [
         csv_line(
             id_de_caso="flood",
@@ -104,7 +106,7 @@ def _lines() -> list[dict]:
         for n in range(300)
     ]
     return [
-        *file_lines(901, [HEADER.upper(), *ragged, *(csv_line(edad=n) for n in integers)], together),
+        *file_lines(901, [HEADER.upper(), *ragged, *ages], together),
         *file_lines(902, ["", csv_line(id_de_caso="after an empty header"), *flood], together),
         *file_lines(903, [HEADER], datetime(2022, 8, 21)),
         *file_lines(904, [HEADER, csv_line(id_de_caso="flood", nom_grupo_=NAMES[3])], later)[1:],

@@ -1,6 +1,8 @@
-"""Helpers for building small inputs and for comparing results."""
+"""Helpers for comparing results and for looking at plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,3 +63,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Assert that a job's result equals that of the named SQL statement."""
     assert_same_table(result.toArrow(), sql_table(name, data_dir))
+
+
+def values(rows: DataFrame, column) -> list:
+    """One column or expression of ``rows``, in their order."""
+    return [row[0] for row in rows.select(column).collect()]
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """The plan by which Spark would compute ``rows``."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
