@@ -14,7 +14,7 @@ from casetide.rules import DEFAULT_RULES, CleaningRules
 from casetide.sources.case_files import read_cases_csv
 from casetide.sources.console import DISPLAY_ROWS, show
 from casetide.sources.csv_outputs import store_report_csv
-from casetide.sources.tables import store_table
+from casetide.sources.tables import input_path, store_table
 
 CLEAN_TABLE = "clean_cases.parquet"
 PREVIEW_ROWS = 5
@@ -55,10 +55,10 @@ def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def load_cases(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
-    """Store CSV case files as a typed Parquet table, uncleaned, and print the number of rows."""
-    raw, seen = _counting(read_cases_csv(spark, input_path))
-    stored = store_table(raw, table_path)
+def load_cases(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Store CSV case files as the ``raw_cases`` table of a folder, and print the number of rows."""
+    raw, seen = _counting(read_cases_csv(spark, csv_path))
+    stored = store_table(raw, input_path(output_dir, "raw_cases"))
     print(f"Rows loaded: {seen.get['rows']}")
     return stored
 
@@ -99,14 +99,14 @@ def stack_reports(saved: CaseReports) -> DataFrame:
 
 
 def run_batch(
-    spark: SparkSession, input_path: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession, csv_path: str, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> BatchResult:
-    """Clean the CSV case list at ``input_path`` and store the table and reports in ``output_dir``.
+    """Clean the CSV case list at ``csv_path`` and store the table and reports in ``output_dir``.
 
     The CSV is read once. The reports come from a single scan of six columns of the stored table.
     Input that cannot be read and writes that fail raise.
     """
-    raw, seen = _counting(read_cases_csv(spark, input_path))
+    raw, seen = _counting(read_cases_csv(spark, csv_path))
     clean = store_table(clean_cases(raw, rules), f"{output_dir}/{CLEAN_TABLE}")
     result = BatchResult(seen.get["rows"], clean, save_reports(clean, output_dir))
     kept = result.reports.total_cases

@@ -59,7 +59,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store CSV case files as a raw Parquet table."""
+    """Store CSV case files, uncleaned, as the raw_cases table of a data folder."""
     batch.load_cases(spark, args.input, args.output)
 
 

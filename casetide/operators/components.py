@@ -18,7 +18,7 @@ from casetide.sources.tables import store_table
 from casetide.workspace import new_folder
 
 ARROW_BATCHES_PER_MERGE = 100
-NEIGHBOUR_SALTS = 256
+NEIGHBOUR_SALTS = 4096
 
 
 def _merge_locally(edges: DataFrame, batches_per_merge: int) -> DataFrame:

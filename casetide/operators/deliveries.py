@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.cases import standard_label
-from casetide.functions.columns import all_of, any_of
+from casetide.functions.columns import (
+    all_of,
+    any_of,
+    evaluated_once,
+    first_that_holds,
+    look_up,
+    only_element,
+)
 from casetide.functions.dates import hour_start, micros_between, written_time
-from casetide.operators.events import is_empty_event, parse_events
+from casetide.operators.events import bracketed_payload, is_empty_event, parse_events
 from casetide.operators.revisions import latest_cases
 from casetide.operators.skew import join_lookup
-from casetide.schemas import ARRIVAL_ORDER, INTEGER_FIELDS, RAW_COLUMNS
+from casetide.schemas import ARRIVAL_ORDER, EVENT_FIELDS, INTEGER_FIELDS, RAW_COLUMNS
 from casetide.sources.case_files import is_header_line, is_record_line, line_fields
 
 LATE_AFTER_MINUTES = 10
@@ -19,6 +26,15 @@ OFFSETS_PER_BLOCK = 250_000
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 _ALL_TEXT = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
+# Spark's names for the JSON types other than numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _field_count(line: Column) -> Column:
     unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
@@ -110,6 +126,43 @@ def topic_health(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK
     )
 
 
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant. ``integer`` is a number that an integer field can hold."""
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    is_integer = (kind == "BIGINT") & value.try_cast("int").isNotNull()
+    numbers = {"integer": is_integer, "number": kind.isNotNull()}
+    return F.coalesce(look_up(_JSON_TYPES, kind), first_that_holds(numbers))
+
+
+def payload_keys(messages: DataFrame) -> DataFrame:
+    """Which keys and JSON types the senders use, since when, and what parsing makes of each.
+
+    Parsing binds by exact name and never complains, so this is where a sender's new format shows.
+    A payload that is not one object with distinct keys, or has none, counts under a null key.
+    """
+    objects = F.try_parse_json(bracketed_payload()).try_cast("array<map<string, variant>>")
+    entries = F.explode_outer(only_element("objects"))
+    key, sent_as = F.col("key"), F.col("json_type")
+    faults = {
+        "no_keys": key.isNull(),
+        "unknown_key": ~F.lower(key).isin(*EVENT_FIELDS),
+        "wrong_case": ~key.isin(*EVENT_FIELDS),
+        "value_lost": key.isin(*INTEGER_FIELDS) & ~sent_as.isin("integer", "null"),
+        "read_as_text": ~key.isin(*INTEGER_FIELDS) & ~sent_as.isin("string", "null"),
+    }
+    return (
+        messages.withColumn("objects", evaluated_once(objects))
+        .select("arrived_at", entries)
+        .groupBy("key", _json_type(F.col("value")).alias("json_type"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        .withColumn("verdict", first_that_holds(faults, otherwise="ok"))
+    )
+
+
 def reconcile_events_with_list(events: DataFrame, clean: DataFrame) -> DataFrame:
     """Per department, the ids known to only the list or the topic, and how the rest agree."""
     listed = latest_cases(clean, ["departamento", "recuperado"])

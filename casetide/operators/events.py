@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import all_of, evaluated_once
+from casetide.functions.columns import all_of, evaluated_once, only_element
 from casetide.functions.dates import as_zoneless, standard_text, written_time
 from casetide.schemas import EVENT_DATE_FIELDS, EVENT_FIELDS, RAW_NAMES, delivered_schema
 
@@ -15,6 +15,15 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
+def bracketed_payload() -> Column:
+    """The payload as the text of a JSON array.
+
+    Spark stops reading after the first JSON value. Inside brackets it has to read the whole
+    payload, so text that trails an object is noticed.
+    """
+    return F.concat(F.lit("["), F.col("payload").cast("string"), F.lit("]"))
+
+
 def parse_events(
     messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, keep_payload: bool = False
 ) -> DataFrame:
@@ -23,15 +32,12 @@ def parse_events(
     A mistyped field is null while the others survive, and a payload that is not exactly one JSON
     object gives nothing but nulls. Asking for few fields makes parsing cheaper.
     """
-    # Spark stops reading after the first JSON value. Inside brackets it has to read the whole
-    # payload, so text that trails an object is noticed.
-    bracketed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit("]"))
     schema = f"array<struct<{delivered_schema(fields)}>>"
-    values = F.from_json(bracketed, schema, {"allowSingleQuotes": "false"})
+    values = F.from_json(bracketed_payload(), schema, {"allowSingleQuotes": "false"})
     envelope = [name for name in messages.columns if keep_payload or name != "payload"]
     return (
         messages.withColumn("values", evaluated_once(values))
-        .withColumn("event", F.when(F.size("values") == 1, F.get("values", 0)))
+        .withColumn("event", only_element("values"))
         .select(*envelope, "event.*")
     )
 

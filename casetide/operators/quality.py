@@ -1,6 +1,6 @@
-"""Checks on the content of the case list: its columns, its labels and its contradictions."""
+"""Checks on the content of the case list: its columns, labels, dates and contradictions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from casetide.functions.cases import died, has_plausible_age, recode, recovered
 from casetide.functions.columns import any_of, sum_where
+from casetide.functions.dates import written_day
 from casetide.functions.text import is_blank
 from casetide.rules import DEFAULT_RULES, CleaningRules
-from casetide.schemas import RAW_NAMES
+from casetide.schemas import EVENT_DATE_FIELDS, RAW_NAMES
 from casetide.workspace import materialize
 
 
@@ -43,6 +44,11 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _stacked(origins: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("origin"), *columns) for name, rows in origins.items())
+    return reduce(DataFrame.union, named)
+
+
 def unmapped_labels(
     origins: Mapping[str, DataFrame], rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -52,10 +58,7 @@ def unmapped_labels(
     fail only because of their outer spaces.
     """
     vocabularies = {RAW_NAMES.get(name, name): known for name, known in rules.vocabularies.items()}
-    labels = reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name).alias("origin"), *vocabularies) for name, rows in origins.items()),
-    )
+    labels = _stacked(origins, list(vocabularies))
     combinations = materialize(labels.groupBy("origin", *vocabularies).count())
     totals = combinations.groupBy("origin").agg(F.sum("count").alias("rows"))
 
@@ -79,6 +82,29 @@ def unmapped_labels(
     )
 
 
+def unreadable_dates(origins: Mapping[str, DataFrame], other_layouts: Sequence[str]) -> DataFrame:
+    """The date texts that cleaning turns into null, grouped by origin, column and ``shape``.
+
+    A shape has 9 for every digit and a for every word, so one layout is one row. ``recoverable``
+    counts the texts that ``other_layouts`` would read.
+    """
+    text = F.col("text")
+    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), r"\p{L}{2,}", "a")
+    return (
+        _stacked(origins, EVENT_DATE_FIELDS)
+        .unpivot("origin", list(EVENT_DATE_FIELDS), "column_name", "text")
+        .where(text.isNotNull() & written_day(text).isNull())
+        .groupBy("origin", "column_name", "text")
+        .count()
+        .groupBy("origin", "column_name", shape.alias("shape"))
+        .agg(
+            F.min(text).alias("example"),
+            F.sum("count").alias("occurrences"),
+            sum_where(written_day(text, other_layouts).isNotNull(), "count").alias("recoverable"),
+        )
+    )
+
+
 def consistency_violations(clean: DataFrame) -> DataFrame:
     """One row per clean case and ``broken_rule``, for its department to correct."""
     onset, report = F.col("fecha_inicio_sintomas"), F.col("fecha_reporte")

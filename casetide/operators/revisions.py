@@ -21,6 +21,13 @@ CASE_VALUES = tuple(name for name in CLEAN_COLUMNS if name != CASE_ID)
 STATUS_LABELS = ("estado", "ubicacion", "recuperado")
 LINES_PER_BLOCK = 100_000
 
+# Where in the extracts a row of the current-case table came from. All null for a listed row.
+LAST_UPDATE = {
+    "last_exported_at": "timestamp_ntz",
+    "last_file_id": "bigint",
+    "last_line_no": "bigint",
+}
+
 
 def _identified(cases: DataFrame) -> DataFrame:
     return cases.where(F.col(CASE_ID).isNotNull())
@@ -52,30 +59,34 @@ def starting_table(clean: DataFrame) -> DataFrame:
     return latest_cases(clean).select(
         *CLEAN_COLUMNS,
         F.lit("kept").alias("merge_result"),
-        F.lit(None).cast("bigint").alias("last_file_id"),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in LAST_UPDATE.items()),
     )
 
 
 def merge_changes(stored: DataFrame, extracts: DataFrame) -> DataFrame:
     """The rows that ``extracts`` put into the ``stored`` current-case table, one per id.
 
-    ``merge_result`` says whether the id was on the published list, so merging the same extracts
-    again gives the same rows.
+    A line replaces a row only if it is later in file order than the row's last update. Extracts can
+    therefore be merged in any order and any number of times. ``merge_result`` says whether the id
+    was on the published list.
     """
-    version = F.struct(*CASE_VALUES, F.col("file_id").alias("last_file_id"))
+    origin = F.struct(*(F.col(name).alias(f"last_{name}") for name in FILE_ORDER))
     newest = (
         _identified(extracts)
         .groupBy(CASE_ID)
-        .agg(F.max_by(version, F.struct(*FILE_ORDER)).alias("newest"))
+        .agg(F.max(F.struct(origin.alias("origin"), *CASE_VALUES)).alias("newest"))
         .select(CASE_ID, "newest.*")
     )
-    published = stored.where(F.col("merge_result") != "inserted").select(
-        CASE_ID, F.lit("updated").alias("merge_result")
+    known = stored.select(
+        CASE_ID,
+        (F.col("merge_result") != "inserted").alias("was_listed"),
+        F.struct(*LAST_UPDATE).alias("applied"),
     )
     return (
-        newest.join(published, CASE_ID, "left")
-        .fillna("inserted", ["merge_result"])
-        .select(*stored.columns)
+        newest.join(known, CASE_ID, "left")
+        .where(F.col("applied").isNull() | (F.col("origin") > F.col("applied")))
+        .withColumn("merge_result", F.when(F.col("was_listed"), "updated").otherwise("inserted"))
+        .select(*CLEAN_COLUMNS, "merge_result", "origin.*")
     )
 
 

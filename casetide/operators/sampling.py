@@ -27,7 +27,8 @@ def _lot(seed: int) -> Column:
 def stratified_sample(clean: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """Draw up to ``per_stratum`` cases per department and outcome, with the weight of each.
 
-    Spark applies the limit inside every task before the shuffle, so no stratum is gathered whole.
+    Spark applies a limit of up to 1000 inside every task before the shuffle, so no stratum is
+    gathered whole.
     """
     stratum = ["departamento", "recuperado"]
     cases = latest_cases(clean, stratum)

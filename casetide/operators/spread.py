@@ -14,7 +14,7 @@ from casetide.sources.tables import store_table
 from casetide.workspace import materialize, new_folder
 
 CODE = "ciudad_municipio"
-CROSSINGS_PER_PASS = 6
+CROSSINGS_PER_PASS = 3
 
 
 def related_cases_after_import(clean: DataFrame, days: int = 14) -> DataFrame:

@@ -6,7 +6,7 @@ from casetide import batch
 from casetide.operators import cleaning
 from casetide.plans.inputs import restored_extracts
 from casetide.rules import DEFAULT_RULES, LENIENT_RULES, CleaningRules
-from casetide.sources.tables import input_path, read_input, store_table
+from casetide.sources.tables import read_input, store_table
 from casetide.workspace import output_folder
 
 
@@ -20,8 +20,8 @@ def batch_case_analysis(
 
 def load_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived CSV extracts into typed raw columns, one row per record."""
-    table = input_path(output_folder(spark, output_dir), "loaded_cases")
-    return batch.load_cases(spark, restored_extracts(spark, data_dir), table)
+    loaded = f"{output_folder(spark, output_dir)}/loaded_extracts"
+    return batch.load_cases(spark, restored_extracts(spark, data_dir), loaded)
 
 
 def clean_cases(

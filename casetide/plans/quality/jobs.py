@@ -1,11 +1,13 @@
 """Jobs that show what is wrong with the data, for those who send it and those who clean it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.operators import deliveries, places, quality
 from casetide.plans.inputs import archived_events, clean_list, register
-from casetide.rules import DEFAULT_RULES
-from casetide.schemas import CASE_ID, RAW_NAMES
+from casetide.rules import DEFAULT_RULES, LENIENT_RULES
+from casetide.schemas import CASE_ID, EVENT_DATE_FIELDS, RAW_NAMES
 from casetide.sources.tables import read_input
 
 
@@ -19,15 +21,25 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(read_input(spark, data_dir, "raw_cases"))
 
 
+def _list_and_topic(
+    spark: SparkSession, data_dir: str, fields: Sequence[str]
+) -> dict[str, DataFrame]:
+    return {
+        "list": read_input(spark, data_dir, "raw_cases"),
+        "topic": archived_events(spark, data_dir, fields),
+    }
+
+
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labels, on the list and on the topic, that cleaning turns into "unknown"."""
     labels = [RAW_NAMES.get(name, name) for name in DEFAULT_RULES.vocabularies]
-    return quality.unmapped_labels(
-        {
-            "list": read_input(spark, data_dir, "raw_cases"),
-            "topic": archived_events(spark, data_dir, labels),
-        }
-    )
+    return quality.unmapped_labels(_list_and_topic(spark, data_dir, labels))
+
+
+def unreadable_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the date layouts that cleaning loses, and how much the lenient rules would recover."""
+    origins = _list_and_topic(spark, data_dir, EVENT_DATE_FIELDS)
+    return quality.unreadable_dates(origins, LENIENT_RULES.date_layouts)
 
 
 def case_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +58,11 @@ def topic_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.topic_health(read_input(spark, data_dir, "case_messages"))
 
 
+def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the keys and types that senders really use, and those that parsing ignores or loses."""
+    return deliveries.payload_keys(read_input(spark, data_dir, "case_messages"))
+
+
 def reconcile_stream_with_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the cases seen on the topic with the published list, department by department."""
     events = archived_events(spark, data_dir, [CASE_ID, "departamento_nom", "recuperado"])

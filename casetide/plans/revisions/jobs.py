@@ -18,11 +18,12 @@ def upsert_case_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the extracts into the stored table of current cases, and return that table."""
-    return upkeep.merge_extracts(
+    table = upkeep.merge_extracts(
         clean_list(spark, data_dir),
         clean_extracts(spark, data_dir),
         f"{output_folder(spark, output_dir)}/current_cases",
     )
+    return table.drop("last_exported_at", "last_line_no")
 
 
 def case_status_history(

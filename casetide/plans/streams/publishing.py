@@ -15,7 +15,7 @@ from casetide.streaming.monitors import DEPARTMENT, DepartmentMonitor
 from casetide.streaming.replay import replay
 from casetide.workspace import new_folder
 
-FEWEST_HISTORY_BATCHES = 3
+FEWEST_HISTORY_BATCHES = 2
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,9 @@ def replay_into_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "history")
     payloads = encode_events(spark, data_dir)
-    per_file = min(MESSAGES_PER_FILE, math.ceil(payloads.count() / FEWEST_HISTORY_BATCHES))
+    # Enough files for every batch to keep all cores busy.
+    files = FEWEST_HISTORY_BATCHES * spark.sparkContext.defaultParallelism
+    per_file = min(MESSAGES_PER_FILE, math.ceil(payloads.count() / files))
     topic = FolderTopic(f"{folder}/topic", messages_per_file=per_file)
     topic.publish(payloads)
 

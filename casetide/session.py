@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Case tables shrink about twentyfold in Parquet, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Streams and iterative jobs run the same stages again and again; this keeps their code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Each stream runs in a session of its own; without isolation they share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows the building of wide plans.

@@ -4,7 +4,7 @@ Fields bind by position. A bad integer becomes null, a short line is padded and
 so no record is lost to a bad field.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.columns import fields_of
@@ -15,7 +15,7 @@ from casetide.schemas import FILE_ORDER, RAW_COLUMNS, RAW_SCHEMA
 DIALECT = {"escape": '"'}
 _FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-LINES_PER_RESTORED_FILE = 500_000
+LINES_PER_RESTORED_FILE = 100_000
 
 
 def read_cases_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -56,23 +56,19 @@ def restore_case_files(
 ) -> None:
     """Write archived extracts into ``folder`` as CSV files, for jobs that take files.
 
-    A long extract is cut into several files, so that no task writes a whole one. Every file gets
-    the standard header, which says how its fields will be read.
+    A long extract is cut into several files, so that no task writes a whole one. A file that does
+    not begin with its extract's header gets the standard one, or a reader would skip a record.
     """
-    records = lines.where(is_record_line()).select(
-        "file_id", F.floor(F.col("line_no") / lines_per_file).alias("piece"), "line_no", "line_text"
-    )
-    headers = (
-        records.select("file_id", "piece")
-        .distinct()
-        .withColumn("line_text", F.lit(",".join(RAW_COLUMNS)))
-    )
+    piece = ["file_id", "piece"]
+    is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
+    missing_header = F.when(is_first & ~is_header_line(), ",".join(RAW_COLUMNS))
     (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_id", "piece")
+        lines.where(~is_blank(F.col("line_text")))
+        .withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
+        .withColumn("line_text", F.concat_ws("\n", missing_header, "line_text"))
+        .sortWithinPartitions(*piece, "line_no")
+        .select(*piece, "line_text")
+        .write.partitionBy(*piece)
         .mode("append")
         .text(folder)
     )

@@ -6,7 +6,7 @@ Both kinds deliver the columns of `MESSAGE_SCHEMA`, so no streaming job knows wh
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    connector: ClassVar[str] = "kafka"
+
     def read_options(self, start: Start) -> dict[str, str]:
         """The connector's options for subscribing."""
         if isinstance(start, datetime):
@@ -84,23 +86,23 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
-        reader = spark.read.format("kafka").options(**self.read_options("earliest"))
+        reader = spark.read.format(self.connector).options(**self.read_options("earliest"))
         return self.as_messages(reader.load())
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The stream of messages. The connector itself saves where a job first started."""
-        reader = spark.readStream.format("kafka").options(**self.read_options(start))
+        reader = spark.readStream.format(self.connector).options(**self.read_options(start))
         return self.as_messages(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send a table of messages from the executors."""
         records = messages.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(self.connector).options(**self.write_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages."""
         records = messages.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self.write_options())
+        return records.writeStream.format(self.connector).options(**self.write_options())
 
 
 @dataclass(frozen=True)

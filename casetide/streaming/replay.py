@@ -3,6 +3,7 @@
 import math
 from collections import deque
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +59,15 @@ class OrderedReplay:
         self._settings = replay_settings(self.spark, folders.size_in_bytes(self.spark, folder))
 
     def _cut(self, messages: DataFrame, batches: int, folder: str) -> list[str]:
-        arrival = epoch_micros(F.col("arrived_at"))
-        fractions = [number / batches for number in range(1, batches + 1)]
-        ends = messages.agg(F.percentile_approx(arrival, fractions)).first()[0]
-        if ends is None:
+        timed = messages.withColumn("arrival", epoch_micros(F.col("arrived_at")).cast("double"))
+        fractions = [number / batches for number in range(batches)]
+        starts = timed.agg(F.percentile_approx("arrival", fractions)).first()[0]
+        if starts is None:
             return []
-        batch = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < arrival))
-        messages.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+        splits = [-math.inf, *sorted(set(starts)), math.inf]
+        cut = Bucketizer(splits=splits, inputCol="arrival", outputCol="batch").transform(timed)
+        numbered = cut.select(*messages.columns, F.col("batch").cast("int"))
+        numbered.write.partitionBy("batch").parquet(folder)
         written = folders.matching(self.spark, f"{folder}/batch=*")
         return sorted(written, key=lambda path: int(path.rpartition("=")[2]))
 

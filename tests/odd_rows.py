@@ -135,6 +135,7 @@ def _messages() -> list[dict]:
         ]
     ]
     types = [report(minute(1), edad=age, id_de_caso=7) for age in ("7", 7.5, 2**31, True, [7])]
+    keys = [report(minute(1), Sexo="M", remitente={"edad": 1}, cod_etnia=6.0)]
     names = [report(minute(2), id_de_caso=name, departamento_nom=name) for name in NAMES]
     dates = [report(minute(3), fecha_reporte_web=text, estado="grave") for text in DATE_TEXTS]
     flood = [
@@ -147,7 +148,7 @@ def _messages() -> list[dict]:
         for n in range(250)
     ]
     broken = [(minute(4), body) for body in BROKEN_PAYLOADS]
-    arrivals = [*lateness, *pauses, *warnings, *types, *names, *dates, *flood, *broken]
+    arrivals = [*lateness, *pauses, *warnings, *types, *keys, *names, *dates, *flood, *broken]
     return messages(sorted(arrivals, key=lambda arrival: arrival[0]), partition=90)
 
 

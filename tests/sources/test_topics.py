@@ -5,12 +5,19 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from casetide.session import temporary_settings
 from casetide.sources.topics import FolderTopic, KafkaTopic, topic_at
 from casetide.streaming.routing import EventLog
 from tests.builders import NOON, frame, input_frame, message_frame, messages, minute, payload
 from tests.support import values
 
 
+class StandIn(KafkaTopic):
+    """Exchanges Kafka's records with Parquet files, because the tests have no connector."""
+
+    connector = "parquet"
+
+
 def test_location_selects_the_kind_of_topic():
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     assert topic_at("kafka://a:9092,b:9092/cases", {"minPartitions": "64"}) == KafkaTopic(
@@ -32,13 +39,23 @@ def test_kafka_options_name_the_topic_and_the_start():
     }
 
 
-def test_kafka_records_become_messages_timed_in_utc(spark):
+def test_kafka_records_become_messages_and_are_published_without_keys(spark, tmp_path):
+    source, target = (StandIn("a:9092", name, {"path": str(tmp_path / name)}) for name in "AB")
     schema = "key binary, value binary, partition int, offset bigint"
     noon_in_utc = F.lit(f"{NOON}Z").cast("timestamp")
-    records = frame(spark, schema, [(None, b"{}", 0, 0)]).withColumn("timestamp", noon_in_utc)
-    found, expected = KafkaTopic.as_messages(records), message_frame(spark, [b"{}"])
+    records = frame(spark, schema, [(b"key", b"{}", 0, 0)]).withColumn("timestamp", noon_in_utc)
+    records.write.parquet(source.options["path"])
+    found, expected = source.read(spark), message_frame(spark, [b"{}"])
     assert (found.dtypes, found.collect()) == (expected.dtypes, expected.collect())
 
+    target.publish(found)
+    assert spark.read.parquet(target.options["path"]).first().asDict() == {"value": b"{}"}
+    checkpoint = str(tmp_path / "checkpoint")
+    with temporary_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        writer = target.stream_writer(source.subscribe(spark, checkpoint))
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert spark.read.parquet(target.options["path"]).first().asDict() == {"value": b"{}"}
+
 
 def test_bare_payloads_get_stable_and_distinct_addresses(spark, tmp_path):
     topic = FolderTopic(str(tmp_path), messages_per_file=2)

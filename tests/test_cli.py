@@ -68,9 +68,9 @@ def test_batch_fails_on_missing_input_and_on_a_failed_write(casetide, inbox, tmp
 def test_loaded_list_can_be_published_monitored_and_forwarded(
     spark, casetide, inbox, tmp_path, capsys
 ):
-    raw, topic, severe = tmp_path / "raw.parquet", tmp_path / "topic", tmp_path / "severe"
+    raw, topic, severe = tmp_path / "raw_cases.parquet", tmp_path / "topic", tmp_path / "severe"
     from_the_start = ("--start", "earliest", "--once")
-    assert casetide("load", inbox, raw) == 0
+    assert casetide("load", inbox, tmp_path) == 0
     assert "Rows loaded: 4" in capsys.readouterr().out
     assert casetide("publish", raw, topic) == casetide("publish", inbox, topic) == 0
 

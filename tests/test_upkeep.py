@@ -1,5 +1,7 @@
 """Stored tables that are brought up to date over several runs."""
 
+import pytest
+
 from casetide import upkeep
 from casetide.operators.revisions import monthly_editions
 from tests.builders import EXTRACT_SCHEMA, clean_case, clean_frame, day, frame, minute
@@ -12,12 +14,15 @@ def extract(spark, file_id, *cases):
     return frame(spark, EXTRACT_SCHEMA, lines)
 
 
-def test_extracts_can_be_merged_one_by_one_and_again(spark, tmp_path):
+@pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])
+def test_extracts_can_be_merged_in_any_order_and_again(spark, tmp_path, order):
     listed = clean_frame(spark, [clean_case(id_de_caso=i, grupo_etnico="old") for i in "ab"])
-    first = extract(spark, 1, clean_case(id_de_caso="b"), clean_case(id_de_caso="c"))
-    second = extract(spark, 2, clean_case(id_de_caso="c", grupo_etnico="new"))
-    for extracts in (first, second, first.union(second)):
-        table = upkeep.merge_extracts(listed, extracts, str(tmp_path))
+    extracts = {
+        1: extract(spark, 1, clean_case(id_de_caso="b"), clean_case(id_de_caso="c")),
+        2: extract(spark, 2, clean_case(id_de_caso="c", grupo_etnico="new")),
+    }
+    for file_id in order:
+        table = upkeep.merge_extracts(listed, extracts[file_id], str(tmp_path))
     assert_rows(
         table.select("id_de_caso", "grupo_etnico", "merge_result", "last_file_id"),
         [("a", "old", "kept", None), ("b", None, "updated", 1), ("c", "new", "inserted", 2)],
