@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -238,4 +239,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("casetide").setLevel(logging.INFO)
     with build_session(f"casetide {args.command}") as spark:
         spark.sparkContext.setLogLevel("WARN")
+        # PySpark's own handler calls the JVM, which fails if another call is under way.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
         return execute(spark, args)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.columns import all_present, look_up, names_that_hold
-from casetide.operators.cleaning import clean_cases
+from casetide.operators.cleaning import standardize
 from casetide.operators.skew import join_lookup
 from casetide.schemas import ARRIVAL_ORDER, CASE_ID, FILE_ORDER
 from casetide.workspace import materialize
@@ -21,7 +21,8 @@ from casetide.workspace import materialize
 # The topic gives a new case a UUID until the list assigns its number.
 TEMPORARY_ID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
-# Records are compared only within a block. Two missing values count as agreeing.
+# Records are compared only within a block, so a slip in one of its fields loses the link. In the
+# compared fields, two missing values count as agreeing.
 BLOCK_FIELDS = ("departamento", "municipio", "fecha_notificacion")
 COMPARED_FIELDS = (
     "edad_anios",
@@ -80,12 +81,18 @@ def fit_match_model(pairs: np.ndarray, most_matches: int) -> MatchModel:
     return model
 
 
-def _first_versions(cases: DataFrame, order: tuple[str, ...], id_name: str) -> DataFrame:
-    names = {name: F.upper(F.trim(name)) for name in ("departamento", "municipio")}
-    record = F.struct(*BLOCK_FIELDS, *COMPARED_FIELDS)
+def _block() -> Column:
+    """A hash of the `BLOCK_FIELDS` that ignores case, outer spaces and Spanish accents."""
+    text = F.upper(F.concat_ws("|", *map(F.trim, BLOCK_FIELDS)))
+    return F.xxhash64(F.regexp_replace(F.translate(text, "ÁÉÍÑÓÚÜ", "AEINOUU"), r"\p{M}", ""))
+
+
+def _first_versions(raw: DataFrame, order: tuple[str, ...], id_name: str) -> DataFrame:
+    """Each id's first record that has a block. It takes part even if cleaning would drop it."""
+    record = F.struct(_block().alias("block"), *COMPARED_FIELDS)
     return (
-        cases.where(all_present(*BLOCK_FIELDS))
-        .withColumns(names)
+        standardize(raw)
+        .where(all_present(*BLOCK_FIELDS))
         .groupBy(F.col(CASE_ID).alias(id_name))
         .agg(F.min_by(record, F.struct(*order)).alias("first"))
         .select(id_name, "first.*")
@@ -130,19 +137,15 @@ def _pattern_counts(records: DataFrame) -> np.ndarray:
 def link_events_to_extracts(
     events: DataFrame, extracts: DataFrame, lowest_probability: float = 0.5
 ) -> DataFrame:
-    """Link each ``temporary_id`` among ``events`` to at most one case id in the clean ``extracts``.
+    """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
 
     A pair is linked if its pattern makes a match at least ``lowest_probability`` likely, no third
     record shares the agreeing values, and neither side has a link that is as good.
     """
     is_temporary = F.col(CASE_ID).rlike(TEMPORARY_ID)
-    seen = _first_versions(clean_cases(events.where(is_temporary)), ARRIVAL_ORDER, "temporary_id")
+    seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, "temporary_id")
     entered = _first_versions(extracts.where(~is_temporary), FILE_ORDER, CASE_ID)
-    everyone = materialize(
-        seen.unionByName(entered, allowMissingColumns=True)
-        .withColumn("block", F.xxhash64(*BLOCK_FIELDS))
-        .drop(*BLOCK_FIELDS)
-    )
+    everyone = materialize(seen.unionByName(entered, allowMissingColumns=True))
     blocks = materialize(
         everyone.groupBy("block").agg(*_side_counts()).where(F.least("events", "entries") > 0)
     )

@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetide.operators.skew import join_lookup
 from casetide.sources.tables import store_table
-from casetide.workspace import new_folder
+from casetide.workspace import materialize, new_folder
 
 ARROW_BATCHES_PER_MERGE = 100
 NEIGHBOUR_SALTS = 4096
@@ -73,15 +74,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_smallest(links).select(moved.alias("node"), F.col("smallest").alias("other"))
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other, so that all trees are stars."""
-    degrees = (
+def _followers(links: DataFrame) -> DataFrame:
+    """The nodes with a smaller neighbour: the smallest as ``other``, and if it is the only one."""
+    return (
         _both_ways(links)
         .groupBy("node")
-        .agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+        .agg(F.min("other").alias("other"), (F.min("other") == F.max("other")).alias("is_leaf"))
+        .where(F.col("other") < F.col("node"))
     )
-    is_follower = F.col("lowest") < F.col("node")
-    return degrees.where(is_follower & (F.col("highest") != F.col("lowest"))).isEmpty()
+
+
+def _is_settled(followers: DataFrame) -> bool:
+    """Whether every component has become a star around its smallest node."""
+    return followers.where(~F.col("is_leaf")).isEmpty()
+
+
+def _as_stars(edges: DataFrame, batches_per_merge: int) -> DataFrame:
+    """One link to the smallest node of each component from each of its other nodes."""
+
+    def merged(links: DataFrame) -> DataFrame:
+        folder = new_folder(edges.sparkSession, "links")
+        return store_table(_merge_locally(links, batches_per_merge), folder)
+
+    links = merged(edges.distinct())
+    followers = materialize(_followers(links))
+    if _is_settled(followers):
+        return followers.select("node", "other")
+    # Leaves connect nothing, yet make up most of a large component. They sit out the passes.
+    leaves = followers.where("is_leaf").select("node", "other")
+    core = merged(links.join(leaves, "node", "anti"))
+    while not _is_settled(_followers(core)):
+        core = merged(_small_star(_large_star(core)))
+    attached = join_lookup(leaves, core.toDF("other", "root"), ["other"])
+    return core.distinct().union(attached.select("node", F.coalesce("root", "other")))
 
 
 def connected_components(
@@ -91,13 +116,6 @@ def connected_components(
 
     ``edges`` has two text columns without nulls. Direction, repeats and loops make no difference.
     """
-    spark = edges.sparkSession
-
-    def merged(links: DataFrame) -> DataFrame:
-        return store_table(_merge_locally(links, batches_per_merge), new_folder(spark, "links"))
-
-    links = merged(edges.toDF("node", "other").distinct())
-    while not _is_settled(links):
-        links = merged(_small_star(_large_star(links)))
-    members = F.explode(F.array("node", "other")).alias("node")
-    return links.select(members, F.col("other").alias("component")).distinct()
+    stars = _as_stars(edges.toDF("node", "other"), batches_per_merge)
+    centres = stars.select("other").distinct()
+    return stars.union(centres.select("other", "other")).toDF("node", "component")

@@ -17,9 +17,14 @@ def clean_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_cases(read_input(spark, data_dir, "raw_cases"))
 
 
+def raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the later extracts, with the export time, file and line of each."""
+    return parse_case_lines(read_input(spark, data_dir, "case_file_lines"))
+
+
 def clean_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows of the later extracts, with the export time, file and line of each."""
-    return clean_cases(parse_case_lines(read_input(spark, data_dir, "case_file_lines")))
+    """The `raw_extracts`, cleaned by the default rules."""
+    return clean_cases(raw_extracts(spark, data_dir))
 
 
 def restored_extracts(spark: SparkSession, data_dir: str) -> str:

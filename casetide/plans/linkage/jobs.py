@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.models.linkage import link_events_to_extracts
 from casetide.operators import duplicates, places
-from casetide.plans.inputs import archived_events, clean_extracts, clean_list, register
+from casetide.plans.inputs import archived_events, clean_list, raw_extracts, register
 from casetide.schemas import PLACE_FIELDS
 
 
@@ -22,4 +22,4 @@ def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def probabilistic_event_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the temporary ids on the topic to the ids that the extracts later gave those cases."""
     events = archived_events(spark, data_dir)
-    return link_events_to_extracts(events, clean_extracts(spark, data_dir))
+    return link_events_to_extracts(events, raw_extracts(spark, data_dir))

@@ -1,11 +1,17 @@
 """Showing results to the person who runs a job. Only the display is capped, never a result."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 DISPLAY_ROWS = 20
 
+# Streams that run side by side print from threads of their own.
+_PRINTING = Lock()
+
 
 def show(title: str, rows: DataFrame, limit: int = DISPLAY_ROWS) -> None:
     """Print the first ``limit`` rows, untruncated, under a title."""
-    print(title)
-    rows.show(limit, truncate=False)
+    with _PRINTING:
+        print(title)
+        rows.show(limit, truncate=False)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
+from time import sleep
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from casetide.sources.console import DISPLAY_ROWS
 from casetide.sources.versioned import VersionedTable
 
 LATENESS_MINUTES = 10
+POLL_SECONDS = 0.1
 EVENT_TIME = "event_time"
 BATCH_STAMP = "batch_stamp"
 
@@ -128,6 +130,6 @@ class StreamJob(ABC):
         If one query fails, the others are stopped and its error is raised.
         """
         with self.running(stream, once) as queries:
-            active = queries
-            while active:
-                active = [query for query in active if not query.awaitTermination(1)]
+            # The waiting is done in Python, where Ctrl+C cannot break off a call to the JVM.
+            while [query for query in queries if not query.awaitTermination(0.001)]:
+                sleep(POLL_SECONDS)

@@ -7,7 +7,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from casetide.models.linkage import link_events_to_extracts
-from casetide.operators.cleaning import clean_cases
 from casetide.operators.events import parse_events
 from casetide.schemas import FILE_ORDER
 from tests.builders import date_text, day, message_frame, payload, raw_case, raw_frame
@@ -34,10 +33,9 @@ def temporary_id(number):
 def linked(spark, on_topic, in_extracts):
     sent = [payload(id_de_caso=case_id, **fields) for case_id, fields in on_topic]
     entered = [raw_case(id_de_caso=case_id, **fields) for case_id, fields in in_extracts]
-    extracts = clean_cases(raw_frame(spark, entered))
     return link_events_to_extracts(
         parse_events(message_frame(spark, [*sent, *sent[:50], None, b"{"])),
-        extracts.withColumns(dict.fromkeys(FILE_ORDER, F.lit(1))),
+        raw_frame(spark, entered).withColumns(dict.fromkeys(FILE_ORDER, F.lit(1))),
     ).collect()
 
 
@@ -48,7 +46,7 @@ def test_most_true_pairs_are_found_and_few_false_ones(spark):
     def entered_again(fields):
         slip = draw.choice([None] * 12 + ["edad", "fecha_inicio_sintomas", "fecha_diagnostico"])
         changed = {slip: person(draw)[slip]} if slip else {}
-        return fields | changed | {"departamento_nom": draw.choice(["NORTE", " norte"])}
+        return fields | changed | {"departamento_nom": draw.choice(["NORTE", " nórte"])}
 
     twins = person(draw) | {"edad": 101}
     on_topic = [(temporary_id(n), people[n]) for n in range(1000)]

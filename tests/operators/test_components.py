@@ -1,7 +1,7 @@
 """Connected components, also when no task sees more than a few edges."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -13,6 +13,13 @@ from tests.odd_rows import NAMES
 from tests.support import assert_rows
 
 
+def assert_components(spark, edges, edges_at_once):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        found = connected_components(frame(spark, "a string, b string", edges), batches_per_merge=1)
+    expected = brute_force.components(edges).items()
+    assert_rows(found, [(node, min(members)) for node, members in expected if len(members) > 1])
+
+
 @pytest.mark.parametrize("edges_at_once", [3, 10_000])
 def test_components_equal_brute_force(spark, edges_at_once):
     draw = random.Random(2)
@@ -20,8 +27,9 @@ def test_components_equal_brute_force(spark, edges_at_once):
     star = (("star", f"ray {number}") for number in range(100))
     tangle = ((str(draw.randrange(80)), str(draw.randrange(80))) for _ in range(50))
     oddities = [*pairwise(NAMES[:-2]), tuple(NAMES[-2:]), ("loop", "loop"), *[("x", "y")] * 3]
-    edges = [*chain, *star, *tangle, *oddities]
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
-        found = connected_components(frame(spark, "a string, b string", edges), batches_per_merge=1)
-    expected = brute_force.components(edges).items()
-    assert_rows(found, [(node, min(members)) for node, members in expected if len(members) > 1])
+    assert_components(spark, [*chain, *star, *tangle, *oddities], edges_at_once)
+
+
+@pytest.mark.parametrize("edges_at_once", [5, 200])
+def test_link_that_several_tasks_find_gives_one_row(spark, edges_at_once):
+    assert_components(spark, list(product(map(str, range(20)), repeat=2)), edges_at_once)
