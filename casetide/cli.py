@@ -20,7 +20,7 @@ from casetide.session import build_session
 from casetide.sources.case_files import read_cases_csv, watch_cases_csv
 from casetide.sources.console import show
 from casetide.sources.tables import store_table
-from casetide.sources.topics import Start, topic_at
+from casetide.sources.topics import Start, Topic, topic_at
 from casetide.streaming import alerts, case_state, monitors, routing, traffic
 from casetide.streaming.runtime import StreamJob
 
@@ -54,6 +54,13 @@ def _accepts(function, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 
 
+def _topic(location: str, args: argparse.Namespace) -> Topic:
+    try:
+        return topic_at(location, dict(args.kafka_options))
+    except ValueError as error:
+        raise UsageError(error) from error
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean CSV case files and store the clean table and five reports."""
     batch.run_batch(spark, args.input, args.output, args.rules)
@@ -68,11 +75,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a raw case list as JSON events."""
     is_parquet = args.input.rstrip("/").endswith(".parquet")
     raw = spark.read.parquet(args.input) if is_parquet else read_cases_csv(spark, args.input)
-    topic_at(args.topic, dict(args.kafka_options)).publish(encode_events(cases_to_events(raw)))
+    _topic(args.topic, args).publish(encode_events(cases_to_events(raw)))
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
-    topic = topic_at(args.topic, dict(args.kafka_options))
+    topic = _topic(args.topic, args)
     job.run(topic.subscribe(job.spark, job.checkpoint, args.start), args.once)
 
 
@@ -93,7 +100,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.target:
         if not _accepts(kind, "target"):
             raise UsageError(f"{args.job} takes no --target")
-        extras["target"] = topic_at(args.target, dict(args.kafka_options))
+        extras["target"] = _topic(args.target, args)
     _follow(kind(spark, args.output, checkpoint=args.checkpoint, **extras), args)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from casetide.functions.columns import all_of
 from casetide.sources import folders
 
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Makes a write end with a _SUCCESS file, even on a cluster that has turned those off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class VersionedTable:
                 f"{self.path} is already past version {version}. "
                 "A stream that starts with a new checkpoint needs a new output folder."
             )
-        writer = rows.write.options(**_MARK_COMPLETE).mode("overwrite")
+        writer = rows.write.options(**MARK_COMPLETE).mode("overwrite")
         writer.parquet(self._folder(kind, version))
 
     def _folder(self, kind: str, version: int | str) -> str:

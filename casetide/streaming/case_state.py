@@ -17,8 +17,7 @@ from casetide.operators.events import parse_events
 from casetide.operators.revisions import STATUS_LABELS, latest_cases
 from casetide.schemas import ADDRESS_SCHEMA, ARRIVAL_ORDER, CASE_ID, PLACE_FIELDS
 from casetide.sources import folders
-from casetide.sources.tables import store_table
-from casetide.sources.versioned import VersionedTable
+from casetide.sources.versioned import MARK_COMPLETE, VersionedTable
 from casetide.streaming.runtime import (
     BATCH_STAMP,
     STATE_ON_DISK,
@@ -151,19 +150,24 @@ class TotalsWithHistory(StreamJob):
         schema = "departamento string, listed_cases bigint, new_cases bigint, total_cases bigint"
         return self.table("case_totals", schema)
 
-    def _listed_ids(self) -> DataFrame:
-        listed = latest_cases(self.history, ["departamento"]).drop("entries")
+    def _listed_ids(self) -> str:
+        """The folder with each listed id and its department, which is written on first use."""
         path = self.path("listed_ids")
         if not folders.exists(self.spark, f"{path}/_SUCCESS"):
-            store_table(listed, path)
-        return self.spark.readStream.schema(listed.schema).parquet(path)
+            listed = latest_cases(self.history, ["departamento"]).drop("entries")
+            listed.write.options(**MARK_COMPLETE).parquet(path, mode="overwrite")
+        return path
+
+    def initial_state_bytes(self) -> int:
+        return folders.size_in_bytes(self.spark, self._listed_ids())
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        listed = self.spark.readStream.schema(f"{CASE_ID} string, departamento string")
         sightings = (
             parse_events(stream, [CASE_ID, "departamento_nom"])
             .withColumnRenamed("departamento_nom", "departamento")
             .where(all_present(CASE_ID, "departamento"))
-            .unionByName(self._listed_ids(), allowMissingColumns=True)
+            .unionByName(listed.parquet(self._listed_ids()), allowMissingColumns=True)
         )
         new_ids = (
             with_batch_stamp(sightings)

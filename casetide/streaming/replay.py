@@ -16,7 +16,7 @@ from casetide.workspace import is_local, new_folder
 
 FEWEST_BATCHES = 2
 FEWEST_STATE_PARTITIONS = 4
-ARCHIVE_BYTES_PER_STATE_PARTITION = 4 * 1024**2
+INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024**2
 
 # On a local disk, every checkpoint file costs Hadoop several shell commands. These write fewer.
 LOCAL_CHECKPOINT_SETTINGS = {
@@ -28,13 +28,14 @@ LOCAL_CHECKPOINT_SETTINGS = {
 }
 
 
-def replay_settings(spark: SparkSession, archive_bytes: int) -> dict[str, str]:
-    """Settings for a stream that will end after ``archive_bytes`` of input.
+def replay_settings(job: StreamJob, archive_bytes: int) -> dict[str, str]:
+    """Settings for a run of ``job`` that will end after ``archive_bytes`` of messages.
 
     Adaptive execution cannot merge state partitions, so their number is fitted to the input here,
     up to the session's own. Batches that would only expire state are left out.
     """
-    fitted = max(FEWEST_STATE_PARTITIONS, archive_bytes // ARCHIVE_BYTES_PER_STATE_PARTITION)
+    spark, input_bytes = job.spark, archive_bytes + job.initial_state_bytes()
+    fitted = max(FEWEST_STATE_PARTITIONS, input_bytes // INPUT_BYTES_PER_STATE_PARTITION)
     partitions = min(fitted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
@@ -56,7 +57,7 @@ class OrderedReplay:
         self.topic = FolderTopic(f"{folder}/topic", bytes_per_batch=None)
         folders.create(self.spark, self.topic.path)
         self._waiting = deque(self._cut(messages, batches, f"{folder}/waiting"))
-        self._settings = replay_settings(self.spark, folders.size_in_bytes(self.spark, folder))
+        self._bytes = folders.size_in_bytes(self.spark, folder)
 
     def _cut(self, messages: DataFrame, batches: int, folder: str) -> list[str]:
         timed = messages.withColumn("arrival", epoch_micros(F.col("arrived_at")).cast("double"))
@@ -85,7 +86,8 @@ class OrderedReplay:
     def feed(self, job: StreamJob, batches: int | None = None, start: Start = "earliest") -> None:
         """Start or resume ``job``, let it work through ``batches`` more, or all, and stop it."""
         stream = self.topic.subscribe(self.spark, job.checkpoint, start)
-        with temporary_settings(self.spark, self._settings), job.running(stream) as queries:
+        settings = replay_settings(job, self._bytes)
+        with temporary_settings(self.spark, settings), job.running(stream) as queries:
             for step in range(1 + (self.remaining if batches is None else batches)):
                 if step:
                     self.deliver()
@@ -114,7 +116,7 @@ def replay(job: StreamJob, archive: FolderTopic) -> DataFrame:
     if job.needs_arrival_order:
         OrderedReplay(archive.read(spark), batches_for(spark, archive.path)).feed(job)
     else:
-        settings = replay_settings(spark, folders.size_in_bytes(spark, archive.path))
+        settings = replay_settings(job, folders.size_in_bytes(spark, archive.path))
         with temporary_settings(spark, settings):
             job.run(archive.subscribe(spark, job.checkpoint, "earliest"), once=True)
     return job.result()

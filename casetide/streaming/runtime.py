@@ -102,6 +102,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def initial_state_bytes(self) -> int:
+        """The stored size of what the job puts into its state besides the stream."""
+        return 0
+
     def path(self, name: str) -> str:
         """Where the job keeps the named output."""
         return f"{self.output_dir}/{name}"

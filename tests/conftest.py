@@ -15,6 +15,14 @@ from casetide.streaming.replay import LOCAL_CHECKPOINT_SETTINGS
 from tests.builders import arrow_table, write_data_folder
 from tests.odd_rows import ODD_ROWS
 
+# The tests run thousands of tiny jobs. These cut the fixed cost of each and change no plan.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -27,6 +35,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         **LOCAL_CHECKPOINT_SETTINGS,
+        **SMALL_JOB_SETTINGS,
     }
     with build_session("casetide tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

@@ -2,11 +2,15 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from casetide.operators.events import parse_events
+from casetide.operators.revisions import CASE_VALUES
+from casetide.session import temporary_settings
 from casetide.sources.topics import FolderTopic
+from casetide.streaming.case_state import TotalsWithHistory
 from casetide.streaming.monitors import CombinedMonitor, running_department_counts
-from casetide.streaming.replay import OrderedReplay, replay
+from casetide.streaming.replay import OrderedReplay, replay, replay_settings
 from casetide.streaming.routing import ResendFilter
 from casetide.streaming.runtime import write_console
 from tests.builders import input_frame, message_frame, messages, minute, payload
@@ -35,6 +39,19 @@ def test_replay_leaves_the_session_as_it_was(spark, topic, tmp_path):
     assert spark.streams.active == []
 
 
+def test_state_partitions_are_fitted_to_the_history_as_well_as_the_topic(spark, tmp_path):
+    long_ids = F.sha2(F.col("id").cast("string"), 512).alias("id_de_caso")
+    history = spark.range(150_000).select(
+        long_ids, *(F.lit("same").alias(name) for name in CASE_VALUES)
+    )
+    jobs = [ResendFilter(spark, str(tmp_path)), TotalsWithHistory(spark, str(tmp_path), history)]
+    partitions = "spark.sql.shuffle.partitions"
+    with temporary_settings(spark, {partitions: "200"}):
+        fitted = [int(replay_settings(job, archive_bytes=0)[partitions]) for job in jobs]
+        assert fitted[0] < fitted[1] < 200
+        assert replay_settings(jobs[0], archive_bytes=10**12)[partitions] == "200"
+
+
 def test_replay_delivers_in_arrival_order_and_keeps_ties_together(spark):
     times = [minute(number // 4) for number in reversed(range(60))]
     archive = input_frame(spark, "case_messages", messages((at, None) for at in times))

@@ -2,12 +2,14 @@
 
 import csv
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from casetide import cli
 from casetide.batch import CLEAN_TABLE
 from casetide.schemas import CLEAN_COLUMNS
+from casetide.streaming import runtime
 from tests.builders import HEADER, csv_line, date_text, day, raw_case, write_data_folder
 
 
@@ -97,10 +99,19 @@ def test_run_stores_the_result_of_a_job(spark, casetide, tmp_path):
     assert list(saved_reports(tmp_path / "out")) == ["cases_by_severity"]
 
 
-@pytest.mark.parametrize("words", [("totals",), ("events", "--target", "elsewhere")])
-def test_stream_refuses_options_that_do_not_fit_the_job(casetide, tmp_path, words):
-    job, *options = words
-    assert casetide("stream", job, tmp_path, tmp_path / "out", *options) == 2
+@pytest.mark.parametrize(
+    "words",
+    [("totals", "topic"), ("events", "topic", "--target", "other"), ("events", "kafka://a:9092")],
+)
+def test_stream_refuses_arguments_that_do_not_fit(casetide, tmp_path, words):
+    assert casetide("stream", *words, tmp_path) == 2
+
+
+def test_interrupt_stops_the_monitor(spark, casetide, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "sleep", Mock(side_effect=KeyboardInterrupt))
+    (tmp_path / "topic").mkdir()
+    assert casetide("monitor", tmp_path / "topic", "--checkpoint", tmp_path / "progress") == 130
+    assert spark.streams.active == []
 
 
 def test_start_time_with_a_zone_is_taken_in_utc():
