@@ -38,11 +38,6 @@ def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = N
     return F.coalesce(*(F.when(test, name) for name, test in conditions.items()), F.lit(otherwise))
 
 
-def only_element(array: str) -> Column:
-    """The element of an array that has exactly one, or else null."""
-    return F.when(F.size(array) == 1, F.get(array, 0))
-
-
 def look_up(table: Mapping, key: Column) -> Column:
     """The value that a small literal ``table`` has for ``key``, or null."""
     if not table:

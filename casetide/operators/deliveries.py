@@ -4,16 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.cases import standard_label
-from casetide.functions.columns import (
-    all_of,
-    any_of,
-    evaluated_once,
-    first_that_holds,
-    look_up,
-    only_element,
-)
+from casetide.functions.columns import all_of, any_of, first_that_holds, look_up
 from casetide.functions.dates import hour_start, micros_between, written_time
-from casetide.operators.events import bracketed_payload, is_empty_event, parse_events
+from casetide.operators.events import is_empty_event, parse_events, with_payload_object
 from casetide.operators.revisions import latest_cases
 from casetide.operators.skew import join_lookup
 from casetide.schemas import ARRIVAL_ORDER, EVENT_FIELDS, INTEGER_FIELDS, RAW_COLUMNS
@@ -126,6 +119,10 @@ def topic_health(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK
     )
 
 
+def _objects_as_maps(text: Column) -> Column:
+    return F.try_parse_json(text).try_cast("array<map<string, variant>>")
+
+
 def _json_type(value: Column) -> Column:
     """The JSON type of a variant. ``integer`` is a number that an integer field can hold."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -140,8 +137,6 @@ def payload_keys(messages: DataFrame) -> DataFrame:
     Parsing binds by exact name and never complains, so this is where a sender's new format shows.
     A payload that is not one object with distinct keys, or has none, counts under a null key.
     """
-    objects = F.try_parse_json(bracketed_payload()).try_cast("array<map<string, variant>>")
-    entries = F.explode_outer(only_element("objects"))
     key, sent_as = F.col("key"), F.col("json_type")
     faults = {
         "no_keys": key.isNull(),
@@ -151,8 +146,8 @@ def payload_keys(messages: DataFrame) -> DataFrame:
         "read_as_text": ~key.isin(*INTEGER_FIELDS) & ~sent_as.isin("string", "null"),
     }
     return (
-        messages.withColumn("objects", evaluated_once(objects))
-        .select("arrived_at", entries)
+        with_payload_object(messages, _objects_as_maps)
+        .select("arrived_at", F.explode_outer("object"))
         .groupBy("key", _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

@@ -1,11 +1,12 @@
 """Converting between cases and the JSON messages of the topic."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import all_of, evaluated_once, only_element
+from casetide.functions.columns import all_of, evaluated_once
 from casetide.functions.dates import as_zoneless, standard_text, written_time
 from casetide.schemas import EVENT_DATE_FIELDS, EVENT_FIELDS, RAW_NAMES, delivered_schema
 
@@ -15,13 +16,16 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
-def bracketed_payload() -> Column:
-    """The payload as the text of a JSON array.
+def with_payload_object(messages: DataFrame, parse_array: Callable[[Column], Column]) -> DataFrame:
+    """Add ``object``: the parsed payload if it is exactly one JSON object, or else null.
 
-    Spark stops reading after the first JSON value. Inside brackets it has to read the whole
-    payload, so text that trails an object is noticed.
+    Spark stops reading after the first JSON value and would miss any text that trails it. So
+    ``parse_array`` is given ``[payload, null]``, and has to reach that final null.
     """
-    return F.concat(F.lit("["), F.col("payload").cast("string"), F.lit("]"))
+    text = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",null]"))
+    is_whole = (F.size("object") == 2) & F.get("object", 1).isNull()
+    parsed = messages.withColumn("object", evaluated_once(parse_array(text)))
+    return parsed.withColumn("object", F.when(is_whole, F.get("object", 0)))
 
 
 def parse_events(
@@ -33,13 +37,9 @@ def parse_events(
     object gives nothing but nulls. Asking for few fields makes parsing cheaper.
     """
     schema = f"array<struct<{delivered_schema(fields)}>>"
-    values = F.from_json(bracketed_payload(), schema, {"allowSingleQuotes": "false"})
+    parse = partial(F.from_json, schema=schema, options={"allowSingleQuotes": "false"})
     envelope = [name for name in messages.columns if keep_payload or name != "payload"]
-    return (
-        messages.withColumn("values", evaluated_once(values))
-        .withColumn("event", only_element("values"))
-        .select(*envelope, "event.*")
-    )
+    return with_payload_object(messages, parse).select(*envelope, "object.*")
 
 
 def is_empty_event() -> Column:

@@ -13,7 +13,9 @@ from casetide.schemas import FILE_ORDER, RAW_COLUMNS, RAW_SCHEMA
 
 # Inside a quoted field, a doubled quote stands for one quote.
 DIALECT = {"escape": '"'}
-_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# The parser fails on a line with more fields than it has room for, even though they are dropped.
+_LINE_OPTIONS = {**DIALECT, "maxColumns": "250000"}
+_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
 
 LINES_PER_RESTORED_FILE = 100_000
 
@@ -43,7 +45,7 @@ def is_record_line() -> Column:
 
 def line_fields(schema: str = RAW_SCHEMA) -> Column:
     """The fields of an archived line, as columns."""
-    return fields_of(F.from_csv("line_text", schema, DIALECT))
+    return fields_of(F.from_csv("line_text", schema, _LINE_OPTIONS))
 
 
 def parse_case_lines(lines: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ BROKEN_PAYLOADS = [
     payload()[:-20],
     payload() + b" and more",
     payload() + b"," + payload(),
+    payload() + b"]",
+    payload() + b"," + payload() + b"]",
     b"{'estado': 'Grave'}",
 ]
 

@@ -27,10 +27,10 @@ def test_text_is_loaded_unchanged(spark, tmp_path, ending):
 
 def test_no_record_is_lost_to_a_bad_field(spark, tmp_path):
     lines = [csv_line(edad=age) for age in ("x", "7.0", " 7", 2**31)]
-    lines += [csv_line() + ",extra", 'ayer,"",', "", "  "]
+    lines += [csv_line() + ",extra", csv_line() + "," * 30_000, 'ayer,"",', "", "  "]
     assert loaded(spark, tmp_path, [HEADER, *lines]) == [
         *[raw_case(edad=None)] * 4,
-        raw_case(),
+        *[raw_case()] * 2,
         dict.fromkeys(RAW_COLUMNS) | {"fecha_reporte_web": "ayer"},
     ]
 
