@@ -1,6 +1,6 @@
 """Matching reported codes and place names with the municipal register.
 
-Both operators first reduce their input to its distinct places, so the matching is done once per
+Each operator first reduces its input to its distinct places, so the matching is done once per
 spelling and not once per case.
 """
 
@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from casetide.functions.cases import case_count
 from casetide.functions.columns import all_present, first_that_holds
 from casetide.functions.text import folded, zero_padded
+from casetide.operators.skew import join_lookup
 from casetide.schemas import PLACE_FIELDS
 from casetide.workspace import materialize
 
 DEPARTMENT_CODE_WIDTH = 2
 MUNICIPALITY_CODE_WIDTH = 5
 
+# The place columns of a clean case, and their counterparts in the register.
+REGISTER_COLUMNS = {
+    "cod_departamento": "cod_departamento",
+    "departamento": "nom_departamento",
+    "ciudad_municipio": "cod_municipio",
+    "municipio": "nom_municipio",
+}
+
 
 def audit_place_codes(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Give each reported combination of codes and municipality name its most serious fault."""
@@ -107,3 +116,45 @@ def resolve_places(events: DataFrame, municipalities: DataFrame, most_edits: int
         .join(closest, list(PLACE_FIELDS), "left")
         .fillna(0, ["candidates"])
     )
+
+
+def _official_entries(places: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The ``official`` register entry of each ``written`` place that has one, and the evidence."""
+    names = dict(zip(PLACE_FIELDS, map(F.col, ["written.departamento", "written.municipio"])))
+    named = places.withColumns(names)
+    by_names = resolve_places(named, municipalities).withColumnRenamed("cod_municipio", "by_names")
+    by_code = municipalities.select(F.col("cod_municipio").alias("by_code"))
+    full_code = zero_padded(F.col("written.ciudad_municipio"), MUNICIPALITY_CODE_WIDTH)
+    evidence = {
+        "code_and_names": F.col("by_names") == F.col("by_code"),
+        "names_against_code": F.col("by_names") != F.col("by_code"),
+        "names": all_present("by_names"),
+    }
+    return (
+        named.join(by_names, list(PLACE_FIELDS))
+        .join(by_code, full_code == F.col("by_code"), "left")
+        .withColumn("cod_municipio", F.coalesce("by_names", "by_code"))
+        .join(municipalities, "cod_municipio")
+        .select(
+            "written",
+            F.struct(*REGISTER_COLUMNS.values()).alias("official"),
+            first_that_holds(evidence, otherwise="code").alias("located_by"),
+        )
+    )
+
+
+def with_official_places(clean: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Give clean cases the register's codes and names, so that a place counts under one spelling.
+
+    A case is located by its two names, as in `resolve_places`, or else by its municipality code.
+    The names go first because a mistyped code is often another valid one. ``located_by`` says which
+    it was; where it is null, the case keeps its place as written.
+    """
+    keyed = clean.withColumn("written", F.struct("ciudad_municipio", "departamento", "municipio"))
+    entries = _official_entries(materialize(keyed.select("written").distinct()), municipalities)
+    corrected = {
+        name: F.coalesce(F.col("official")[counterpart], name)
+        for name, counterpart in REGISTER_COLUMNS.items()
+    }
+    located = join_lookup(keyed, entries, ["written"]).withColumns(corrected)
+    return located.select(*clean.columns, "located_by")

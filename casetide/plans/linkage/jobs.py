@@ -14,6 +14,11 @@ def resolve_event_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.resolve_places(events, register(spark, data_dir))
 
 
+def cases_with_official_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean list with official place codes and names, so that spellings split no report."""
+    return places.with_official_places(clean_list(spark, data_dir), register(spark, data_dir))
+
+
 def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the case ids that probably belong to one person."""
     return duplicates.duplicate_case_clusters(clean_list(spark, data_dir))

@@ -177,7 +177,7 @@ class SurgeWatch(StreamJob):
         return {"surges": emit_updates(counts, partial(self._compare, self._history_shares()))}
 
     def _compare(self, shares: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        """Judge again every department of the days that changed, since their totals have moved."""
+        """Score again every department of the days that changed, since their totals have moved."""
         day_total = F.sum("messages").over(Window.partitionBy("arrival_day"))
         surge = (F.col("messages") >= self.fewest_messages) & (F.round("ratio", 9) > self.ratio)
         with cached(changed):

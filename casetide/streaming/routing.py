@@ -62,19 +62,19 @@ class EventCleaner(StreamJob):
             "no_place": ~all_present("departamento", "municipio"),
             "no_age": ~all_present("edad_anios"),
         }
-        judged = (
+        checked = (
             standardize(events)
             .withColumn("verdict", first_that_holds(faults, otherwise="clean"))
             .withColumn("payload", F.when(F.col("verdict") != "clean", F.col("payload")))
         )
-        return {"cleaning": judged.writeStream.foreachBatch(self._store)}
+        return {"cleaning": checked.writeStream.foreachBatch(self._store)}
 
-    def _store(self, judged: DataFrame, batch_id: int) -> None:
+    def _store(self, checked: DataFrame, batch_id: int) -> None:
         is_clean = F.col("verdict") == "clean"
-        with cached(judged):
-            clean = judged.where(is_clean).select(*MESSAGE_ADDRESS, *CLEAN_EVENT_COLUMNS)
+        with cached(checked):
+            clean = checked.where(is_clean).select(*MESSAGE_ADDRESS, *CLEAN_EVENT_COLUMNS)
             append_batch(clean, batch_id, self.path("clean_events"))
-            faulty = judged.where(~is_clean).select(*ARRIVAL_ORDER, "payload", "verdict")
+            faulty = checked.where(~is_clean).select(*ARRIVAL_ORDER, "payload", "verdict")
             append_batch(faulty, batch_id, self.path("quarantine"))
 
     def quarantine(self) -> DataFrame:

@@ -50,7 +50,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def large_dir(samples) -> str:
-    """The sample with enough cases to judge the accuracy of a model."""
+    """The sample with enough cases to measure the accuracy of a model."""
     return str(samples / "sf0.1")
 
 

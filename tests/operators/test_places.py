@@ -5,8 +5,8 @@ import unicodedata
 from collections import Counter
 from functools import cache
 
-from casetide.operators.places import resolve_places
-from tests.builders import frame, input_frame, municipality
+from casetide.operators.places import resolve_places, with_official_places
+from tests.builders import clean_case, clean_frame, frame, input_frame, municipality
 from tests.support import assert_rows
 
 REGISTER = [
@@ -64,3 +64,35 @@ def test_matches_equal_brute_force(spark):
     ]
     assert {row[-1] for row in expected} == {0, 1, 2}
     assert_rows(resolve_places(events, input_frame(spark, "municipalities", REGISTER)), expected)
+
+
+def located(case):
+    by_names, *_ = best_match(case["departamento"], case["municipio"])
+    entries = {row[0]: row for row in REGISTER}
+    code = (case["ciudad_municipio"] or "").zfill(5)
+    if not by_names and code not in entries:
+        return case | {"located_by": None}
+    if by_names and code in entries:
+        evidence = "code_and_names" if code == by_names else "names_against_code"
+    else:
+        evidence = "names" if by_names else "code"
+    columns = ("ciudad_municipio", "municipio", "cod_departamento", "departamento")
+    return case | dict(zip(columns, entries[by_names or code])) | {"located_by": evidence}
+
+
+def test_every_case_is_kept_and_located_by_its_names_or_else_its_code(spark):
+    draw = random.Random(17)
+    cases = [
+        clean_case(
+            departamento=mistyped(department, draw),
+            municipio=mistyped(name, draw),
+            ciudad_municipio=draw.choice([code, code[1:], "06001", "99999", "", None]),
+            cod_departamento=None,
+        )
+        for code, name, _, department, *_ in REGISTER * 40
+    ]
+    cases += cases[:1] * 200
+    expected = [tuple(located(case).values()) for case in cases]
+    assert len({row[-1] for row in expected}) == 5
+    register = input_frame(spark, "municipalities", REGISTER)
+    assert_rows(with_official_places(clean_frame(spark, cases), register), expected)
