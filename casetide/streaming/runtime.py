@@ -73,6 +73,11 @@ def write_console(result: DataFrame, mode: str, rows: int = DISPLAY_ROWS) -> Dat
     return writer.options(numRows=rows, truncate=False)
 
 
+def _still_running(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries that have not ended. If any has failed, this raises its error."""
+    return [query for query in queries if not query.awaitTermination(timeout=0.001)]
+
+
 @dataclass
 class StreamJob(ABC):
     """One or more streaming queries that keep their results under ``output_dir``.
@@ -135,5 +140,5 @@ class StreamJob(ABC):
         """
         with self.running(stream, once) as queries:
             # The waiting is done in Python, where Ctrl+C cannot break off a call to the JVM.
-            while [query for query in queries if not query.awaitTermination(0.001)]:
+            while _still_running(queries):
                 sleep(POLL_SECONDS)
