@@ -19,7 +19,6 @@ from tests.odd_rows import ODD_ROWS
 SMALL_JOB_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.ui.explainMode": "simple",
 }
 
