@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are texts.
+"""Connected components of a graph whose nodes are texts or integers.
 
 This is the alternating large-star and small-star method (Kiveris et al., 2014), which needs a
 logarithmic number of passes even on long chains. Before each pass, every task merges what it can
@@ -42,7 +42,8 @@ def _merge_locally(edges: DataFrame, batches_per_merge: int) -> DataFrame:
         while run := list(islice(batches, batches_per_merge)):
             yield from merge(pa.Table.from_batches(run)).to_batches()
 
-    return edges.mapInArrow(merge_runs, "node string, other string")
+    node_type = edges.schema["node"].dataType.simpleString()
+    return edges.mapInArrow(merge_runs, f"node {node_type}, other {node_type}")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def connected_components(
 ) -> DataFrame:
     """``node`` and ``component``, its smallest node, for all nodes that are linked to another.
 
-    ``edges`` has two text columns without nulls. Direction, repeats and loops make no difference.
+    ``edges`` has two columns of one type without nulls. Direction, repeats and loops do not matter.
     """
     stars = _as_stars(edges.toDF("node", "other"), batches_per_merge)
     centres = stars.select("other").distinct()

@@ -7,12 +7,14 @@ their block, and only a row or two per block meet the rest of their key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from casetide.workspace import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 1024**2
+BROADCAST_LIMIT_BYTES = 32 * 1024**2
+HASH_ENTRY_BYTES = 32
 ROWS_PER_SALT = 1_000_000
 MOST_SALTED_KEYS = 100_000
 
@@ -101,6 +103,20 @@ def salted_join(
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _bytes_held(value: Column, kind: DataType) -> Column:
+    """About how much of a row ``value`` takes: a slot of eight bytes, and any content beyond."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_held(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0), lambda total, item: total + _bytes_held(item, kind.elementType)
+        )
+    return F.coalesce(content, F.lit(0)) + 8
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -110,11 +126,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a smaller derived ``lookup`` without gathering a hot key.
 
-    The lookup is measured, and broadcast if it fits ``broadcast_limit`` bytes. A larger one goes
-    through `salted_join`.
+    The lookup is measured while it is materialized, and broadcast if it fits ``broadcast_limit``
+    bytes. A larger one goes through `salted_join`.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > broadcast_limit:
+    measured = Observation()
+    row_bytes = sum(_bytes_held(lookup[field.name], field.dataType) for field in lookup.schema)
+    size = F.sum(row_bytes + HASH_ENTRY_BYTES).alias("bytes")
+    lookup = materialize(lookup.observe(measured, size))
+    if (measured.get["bytes"] or 0) > broadcast_limit:
         return salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), list(keys), how)

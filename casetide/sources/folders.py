@@ -39,6 +39,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made itself, with all that is in it."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)

@@ -3,13 +3,21 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.session import temporary_settings
+from casetide.sources import folders
+
 log = logging.getLogger(__name__)
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffles that led to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -50,6 +58,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function that stores rows as a compressed table and returns them as stored.
+
+    The tables suit results that are too large for a checkpoint, or are read by column. They are
+    removed when the block ends, so `materialize` whatever has to outlast it.
+    """
+    folder = new_folder(spark, purpose)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with temporary_settings(spark, RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folders.remove(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch at hand while it feeds several outputs. Lost blocks are recomputed."""
