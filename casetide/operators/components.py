@@ -1,12 +1,11 @@
 """Connected components of a graph whose nodes are texts or integers.
 
 This is the alternating large-star and small-star method (Kiveris et al., 2014), which needs a
-logarithmic number of passes even on long chains. Before each pass, every task merges what it can
-see in a bounded run of its own edges, which settles most small components at once.
+logarithmic number of passes even on long chains. Before each pass the edges are packed into tasks
+of a bounded size, and each merges what it can see, which settles most small components at once.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.operators.skew import join_lookup
-from casetide.sources.tables import store_table
-from casetide.workspace import materialize, new_folder
+from casetide.workspace import Store, materialize, scratch_tables
 
-ARROW_BATCHES_PER_MERGE = 100
+EDGES_PER_MERGE = 1_000_000
 NEIGHBOUR_SALTS = 4096
 
 
-def _merge_locally(edges: DataFrame, batches_per_merge: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, edges_per_merge: int) -> DataFrame:
     """Replace each run of edges by links from its nodes to the smallest node they can reach."""
 
     def merge(run: pa.Table) -> pa.Table:
@@ -39,7 +37,10 @@ def _merge_locally(edges: DataFrame, batches_per_merge: int) -> DataFrame:
         return pa.table({"node": nodes.take(linked), "other": nodes.take(root[linked])})
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while run := list(islice(batches, batches_per_merge)):
+        for first in batches:
+            run = [first]
+            while sum(map(len, run)) < edges_per_merge and (more := next(batches, None)):
+                run.append(more)
             yield from merge(pa.Table.from_batches(run)).to_batches()
 
     node_type = edges.schema["node"].dataType.simpleString()
@@ -90,15 +91,22 @@ def _is_settled(followers: DataFrame) -> bool:
     return followers.where(~F.col("is_leaf")).isEmpty()
 
 
-def _as_stars(edges: DataFrame, batches_per_merge: int) -> DataFrame:
+def _as_stars(edges: DataFrame, edges_per_merge: int, store: Store) -> DataFrame:
     """One link to the smallest node of each component from each of its other nodes."""
 
+    def packed(links: DataFrame) -> tuple[DataFrame, int]:
+        stored = store(links)
+        tasks = 1 + stored.count() // edges_per_merge
+        return _merge_locally(stored.coalesce(tasks), edges_per_merge), tasks
+
     def merged(links: DataFrame) -> DataFrame:
-        folder = new_folder(edges.sparkSession, "links")
-        return store_table(_merge_locally(links, batches_per_merge), folder)
+        return store(packed(links)[0])
 
-    links = merged(edges.distinct())
-    followers = materialize(_followers(links))
+    links, tasks = packed(edges)
+    if tasks == 1:
+        return links
+    links = store(links)
+    followers = store(_followers(links))
     if _is_settled(followers):
         return followers.select("node", "other")
     # Leaves connect nothing, yet make up most of a large component. They sit out the passes.
@@ -106,17 +114,16 @@ def _as_stars(edges: DataFrame, batches_per_merge: int) -> DataFrame:
     core = merged(links.join(leaves, "node", "anti"))
     while not _is_settled(_followers(core)):
         core = merged(_small_star(_large_star(core)))
-    attached = join_lookup(leaves, core.toDF("other", "root"), ["other"])
+    attached = join_lookup(leaves, core.distinct().toDF("other", "root"), ["other"])
     return core.distinct().union(attached.select("node", F.coalesce("root", "other")))
 
 
-def connected_components(
-    edges: DataFrame, batches_per_merge: int = ARROW_BATCHES_PER_MERGE
-) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
     """``node`` and ``component``, its smallest node, for all nodes that are linked to another.
 
     ``edges`` has two columns of one type without nulls. Direction, repeats and loops do not matter.
     """
-    stars = _as_stars(edges.toDF("node", "other"), batches_per_merge)
+    with scratch_tables(edges.sparkSession, "links") as store:
+        stars = materialize(_as_stars(edges.toDF("node", "other"), edges_per_merge, store))
     centres = stars.select("other").distinct()
     return stars.union(centres.select("other", "other")).toDF("node", "component")

@@ -15,7 +15,7 @@ from tests.support import assert_rows
 
 def assert_components(spark, edges, edges_at_once):
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
-        found = connected_components(frame(spark, "a string, b string", edges), batches_per_merge=1)
+        found = connected_components(frame(spark, "a string, b string", edges), edges_at_once)
     expected = brute_force.components(edges).items()
     assert_rows(found, [(node, min(members)) for node, members in expected if len(members) > 1])
 
