@@ -4,9 +4,9 @@ An item may differ from a passage by a budget of edits. Cut into one piece more
 keeps at least one piece intact, so exact hits of the pieces lead to every match. Each hit is then
 verified with the bit-parallel edit distance of Myers (1999).
 
-Most hits are chance. The pieces of an item therefore form groups that fit a machine word, and by the
-same argument some group has fewer edits than pieces. That is checked for all hits at once, and only
-the hits that pass are compared with the whole item. Documents are never shuffled.
+Most hits are chance. The pieces of an item therefore form groups that fit a machine word, and by
+the same argument some group has fewer edits than pieces. That is checked for all hits at once, and
+only the hits that pass are compared with the whole item. Documents are never shuffled.
 """
 
 from collections import defaultdict

@@ -1,8 +1,8 @@
 """Finding personal data, and the words that give it away, with SQL functions alone.
 
-Addresses and numbers are found by their form. They are the protected *entities*. Masking them is not
-enough where a word, such as a rare surname, occurs almost only beside one of them. Following Sánchez
-and Batet (2016), a term *discloses* the share of an entity's information content that their
+Addresses and numbers are found by their form. They are the protected *entities*. Masking them is
+not enough where a word, such as a rare surname, occurs almost only beside one of them. Following
+Sánchez and Batet (2016), a term *discloses* the share of an entity's information content that their
 pointwise mutual information makes up, both estimated from the whole corpus:
 
     disclosure = log(P(entity | term) / P(entity)) / -log P(entity)

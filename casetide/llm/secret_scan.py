@@ -1,9 +1,9 @@
 """Finding credentials in texts, and telling them from look-alikes, with SQL functions alone.
 
-Loose patterns find the candidates. Most are harmless: checksums, identifiers, placeholders. A random
-forest, trained on findings that were labelled before, removes those. It looks at a candidate's
-length, its transitions between kinds of characters, how much of it is dictionary words, the path of
-its document and the words around it. The trained forest is written out as one SQL expression.
+Loose patterns find the candidates. Most are harmless: checksums, identifiers, placeholders. A
+random forest, trained on labelled findings, removes those. It looks at a candidate's length, its
+transitions between kinds of characters, how much of it is dictionary words, the path of its
+document and the words around it. The trained forest is written out as one SQL expression.
 """
 
 import re
@@ -34,7 +34,7 @@ STAND_IN_WORDS = "changeme|dummy|example|fake|placeholder|redacted|sample|xxxx|y
 SAMPLE_PATHS = "docs?|examples?|fixtures?|lock|md|mocks?|samples?|spec|tests?|vendor"
 SETTINGS_PATHS = "conf|config|deploy|env|ini|prod|properties|secrets|settings|toml|ya?ml"
 # The published beginnings of the keys that widely used services issue.
-ISSUED_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|npm_|sk-|sk_live_|xox[abprs]-"
+ISSUED_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|npm_|sk[-_]|xox[abprs]-"
 
 TOKEN = "[A-Za-z0-9+/_-]"
 PRIVATE_KEY = r"-{5}BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}[A-Za-z0-9+/=\s]*+(?:-{5}END [A-Z ]++-{5})?"

@@ -27,13 +27,15 @@ ABUSE_KINDS = {
 }
 OTHER_KIND = "other_abuse"
 
-SAMPLE_ROWS = 12_000
-SAMPLE_CHARS = 40_000_000
+SAMPLE_ROWS = 8_000
+SAMPLE_CHARS = 24_000_000
 FOLDS = 4
 THRESHOLD = 0.5
 
 FEATURE_BITS = 22
-STEM_CHARS = 5
+STEM_CHARS = (3, 5, 7)
+PASSAGE_WORDS = 200
+MOST_DILUTION = 8
 MOST_FEATURES = 2_000
 # A feature needs this G statistic for a category, which chance gives to about one in 100,000.
 LEAST_EVIDENCE = 19.5
@@ -52,16 +54,22 @@ class Link(NamedTuple):
 
 
 class _Features(NamedTuple):
-    """Which of ``n_rows`` texts hold which features, as pairs without repeats."""
+    """A sparse table of ``n_rows`` texts by their features."""
 
     n_rows: int
     rows: np.ndarray
     features: np.ndarray
+    values: np.ndarray
 
     def among(self, wanted: np.ndarray) -> "_Features":
         """Only the sorted features ``wanted``, each known by its place among them."""
         held = np.isin(self.features, wanted, kind="table")
-        return _Features(self.n_rows, self.rows[held], wanted.searchsorted(self.features[held]))
+        places = wanted.searchsorted(self.features[held])
+        return _Features(self.n_rows, self.rows[held], places, self.values[held])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's weighted sum."""
+        return np.bincount(self.rows, weights[self.features] * self.values, self.n_rows)
 
 
 def _feature_ids(hashes: np.ndarray) -> np.ndarray:
@@ -69,22 +77,31 @@ def _feature_ids(hashes: np.ndarray) -> np.ndarray:
 
 
 def _text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> _Features:
-    """The hashed words of each text, in lower case and without punctuation, and their stems."""
+    """The hashed words of each text, in lower case and without punctuation, and their stems.
+
+    A feature's value grows slowly with its count. In a long text, where any word may turn up, it is
+    the count per `PASSAGE_WORDS` that matters, though one use never counts for nothing.
+    """
     words = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
     terms = parts.flatten()
-    stems = pc.utf8_slice_codeunits(terms, 0, STEM_CHARS)
-    ids = _feature_ids(np.column_stack([hash_strings(terms), scramble(hash_strings(stems))]))
-    used = pc.utf8_length(terms).to_numpy()[:, None] > [0, STEM_CHARS]
+    hashes = [hash_strings(terms)]
+    for length in STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(terms, 0, length).dictionary_encode()
+        hashes.append(scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
+    ids = _feature_ids(np.column_stack(hashes))
+    used = pc.utf8_length(terms).to_numpy()[:, None] > [0, *STEM_CHARS]
     if wanted is not None:
         used &= np.isin(ids, wanted, kind="table")
     bounds = np.concatenate([[0], np.cumsum(used.sum(axis=1))])[parts.offsets.to_numpy()]
     of_words = pa.LargeListArray.from_arrays(bounds, ids[used]).take(words.codes)
     owners = words.owners()[of_words.value_parent_indices().to_numpy()]
-    pairs = np.sort(owners << FEATURE_BITS | of_words.flatten().to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    rows, features = np.divmod(pairs, 1 << FEATURE_BITS)
-    return _Features(len(texts), rows.astype(np.int32), features.astype(np.int32))
+    pairs = owners << FEATURE_BITS | of_words.flatten().to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    rows, features = (part.astype(np.int32) for part in np.divmod(pairs, 1 << FEATURE_BITS))
+    passages = np.clip(np.diff(words.bounds) / PASSAGE_WORDS, 1, MOST_DILUTION)
+    values = np.log2(1 + counts / passages[rows], dtype=np.float32)
+    return _Features(len(texts), rows, features, values)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -92,8 +109,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _predict(link: Link, texts: _Features, earlier: np.ndarray) -> np.ndarray:
-    held = texts.among(link.features)
-    margins = np.bincount(held.rows, link.weights[held.features], texts.n_rows)
+    margins = texts.among(link.features).times(link.weights)
     return _sigmoid(margins + earlier @ link.chained_weights + link.bias)
 
 
@@ -122,11 +138,10 @@ def _fit_link(texts: _Features, earlier: np.ndarray, truth: np.ndarray, weight:
     held, dense = texts.among(features), np.column_stack([earlier, np.ones(texts.n_rows)])
 
     def margins(values: np.ndarray) -> np.ndarray:
-        sparse = np.bincount(held.rows, values[held.features], texts.n_rows)
-        return sparse + dense @ values[len(features) :]
+        return held.times(values) + dense @ values[len(features) :]
 
     def totals(per_row: np.ndarray) -> np.ndarray:
-        sparse = np.bincount(held.features, per_row[held.rows], len(features))
+        sparse = np.bincount(held.features, per_row[held.rows] * held.values, len(features))
         return np.concatenate([sparse, per_row @ dense])
 
     def loss(values: np.ndarray) -> float:
@@ -207,8 +222,8 @@ def labelled_sample(
         for chunk in text_chunks(batches):
             found = _text_features(chunk["text"])
             bounds = found.rows.searchsorted(np.arange(len(chunk) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, found.features)
-            yield pa.record_batch({"content": chunk["content"], "features": lists})
+            lists = (pa.ListArray.from_arrays(bounds, part) for part in found[2:])
+            yield pa.record_batch([chunk["content"], *lists], ["content", "features", "values"])
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"content": pa.array(chosen, pa.int64())}))
     table = (
@@ -216,16 +231,17 @@ def labelled_sample(
         .select("key.content", "text")
         .join(F.broadcast(wanted), "content")
         .dropDuplicates(["content"])
-        .mapInArrow(featurize, "content long, features array<int>")
+        .mapInArrow(featurize, "content long, features array<int>, values array<float>")
         .toArrow()
         .sort_by("content")
     )
-    contents, lists = table["content"].to_numpy(), table["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), lists.value_lengths().to_numpy())
+    contents = table["content"].to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["features"]))
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
     truth = np.array([chosen[content][0] for content in contents], bool).reshape(-1, len(marks))
     weights = np.array([chosen[content][1] for content in contents])
     return Sample(
-        _Features(len(table), rows, lists.flatten().to_numpy()),
+        _Features(len(table), rows, *entries),
         dict(zip(categories, truth.T)),
         weights * len(weights) / max(weights.sum(), 1),
         contents,
