@@ -1,154 +1,274 @@
 """The space-time scan statistic (Kulldorff, 1997), with Monte Carlo p-values.
 
-A *cylinder* is a circle around a municipality and a run of weeks. Its expected cases are the
-nation's cases of those weeks times the circle's share of the population. Spark reduces the cases to
-weekly curves and brings each centre the curves within reach. The centres are then scanned in
-parallel, on the real counts and on counts drawn as if there were no clusters.
+A *cylinder* is a circle of any radius around a municipality and a run of any number of weeks. Its
+expected cases are the nation's cases of those weeks times the circle's share of the population.
+
+Spark reduces the cases to a table of municipalities by weeks. Its size is fixed by the register and
+the calendar, and every centre needs all of it, so it is broadcast. Tasks then search their own
+centres, on the real counts and on replicates drawn as if there were no clusters. A cylinder is
+passed over only where a bound proves that it cannot change the result.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide import models
 from casetide.functions.columns import all_present
 from casetide.functions.dates import week_start
-from casetide.operators.calendars import Calendar
+from casetide.models.cylinders import Periods, ring_bounds
 from casetide.operators.rates import municipal_counts, municipal_residents
-from casetide.workspace import materialize
 
-# Cylinders with a smaller log-likelihood ratio are too common to matter and are not scored.
-WEAKEST_RATIO = 3.0
+# Tasks carry the code they need, so that executors can do without this package.
+cloudpickle.register_pickle_by_value(models)
+
+# These only set how the work is cut up.
+REPLICATES_PER_TASK = 100
+PASS_DEPTH = 3.0
+REPLACEMENTS_PER_CLUSTER = 150
 
-_CYLINDER_SCHEMA = (
-    "centre_code string, replicate int, radius_km double, members array<string>, week_no int, "
-    "weeks int, cases bigint, expected_cases double, log_likelihood_ratio double"
+# Ratios that agree to this share are equal; the replicates are summed in single precision.
+ROUNDING = 1e-4
+
+CLUSTER_SCHEMA = (
+    "centre_code string, radius_km double, municipalities int, first_week date, last_week date, "
+    "cases bigint, expected_cases double, excess_ratio double, log_likelihood_ratio double, "
+    "p_value double"
 )
 
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """The largest cylinder that counts as one cluster, and how its significance is tested."""
+    """How the significance of clusters is tested."""
 
-    radius_km: float = 80.0
-    weeks: int = 8
     replicates: int = 99
     significance: float = 0.05
     seed: int = 0
 
 
-def _within_reach(areas: DataFrame, radius_km: float) -> DataFrame:
-    """Each area with every ``centre_code`` at most ``radius_km`` away, found through a grid."""
-    tile_x, tile_y = (F.floor(F.col(axis) / radius_km) for axis in ("x_km", "y_km"))
-    centres = (
-        areas.withColumn("tile_x", F.explode(F.sequence(tile_x - 1, tile_x + 1)))
-        .withColumn("tile_y", F.explode(F.sequence(tile_y - 1, tile_y + 1)))
-        .select("cod_municipio", "x_km", "y_km", F.xxhash64(tile_x, tile_y), "tile_x", "tile_y")
-        .toDF("centre_code", "centre_x", "centre_y", "centre_tile", "tile_x", "tile_y")
-    )
-    distance = F.hypot(F.col("x_km") - F.col("centre_x"), F.col("y_km") - F.col("centre_y"))
-    return (
-        areas.withColumns({"tile_x": tile_x, "tile_y": tile_y})
-        .join(centres, ["tile_x", "tile_y"])
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= radius_km)
-        .select("centre_tile", "centre_code", "cod_municipio", "distance", "share", "curve")
-    )
+class Cylinder(NamedTuple):
+    """The ``size`` areas nearest to a centre, in the weeks from ``first`` up to ``end``.
+
+    Cylinders sort from the strongest down; of equally strong ones, the narrowest comes first.
+    """
+
+    weakness: float
+    radius: float
+    centre: int
+    size: int
+    first: int
+    end: int
 
 
-def _cylinder_scorer(total: float, longest: int) -> Callable[..., pd.DataFrame]:
-    """A function that scores the cylinders of one centre, given the nation's ``total`` cases.
+class CaseMap(NamedTuple):
+    """The areas' positions and population shares, and their cases in the weeks that have any."""
 
-    It takes running sums over the weeks: of cases by circle and replicate, and of expected cases
-    by circle. It returns the cylinders that reach `WEAKEST_RATIO`.
+    positions: np.ndarray
+    shares: np.ndarray
+    cases: np.ndarray
+
+    def excess(self, cases: np.ndarray) -> np.ndarray:
+        """Cases by area and week, less those expected."""
+        return cases - np.outer(self.shares, self.cases.sum(axis=0))
+
+    def circles(self, centre: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The areas by distance from a centre, and the size and radius of each circle.
+
+        The circle that holds all areas is left out, because it never has an excess.
+        """
+        distances = np.hypot(*(self.positions - self.positions[centre]).T)
+        order = distances.argsort(kind="stable")
+        rims = np.flatnonzero(np.diff(distances[order]))
+        return order, rims + 1, distances[order[rims]]
+
+
+def _chance_maxima(
+    case_map: CaseMap, centres: range, replicates: range, wanted: int, seed: int
+) -> np.ndarray:
+    """The strongest ratio of each replicate. Only the ``wanted`` highest are sure to be exact.
+
+    A replicate deals out each week's national cases anew, in proportion to the population.
     """
+    national = case_map.cases.sum(axis=0)
+    periods, maxima = Periods(national), np.full(len(replicates), ROUNDING)
+    draws = (
+        np.random.default_rng([seed, replicate]).multinomial(national, case_map.shares).T
+        for replicate in replicates
+    )
+    by_area = np.stack([case_map.excess(cases).astype(np.float32) for cases in draws], axis=-1)
+
+    def floor() -> float:
+        return np.sort(maxima)[-min(wanted, len(maxima))]
+
+    # A few circles of the first centre give a floor to start from.
+    for order, sizes, _ in map(case_map.circles, centres[:1]):
+        for members in (order[:size] for size in sizes[:: len(sizes) // 8 + 1]):
+            share, series = case_map.shares[members].sum(keepdims=True), by_area[members].sum(0).T
+            found = [periods.strongest(weekly[None], share, floor())[0] for weekly in series]
+            np.maximum(maxima, found, out=maxima)
+
+    for centre in centres:
+        order, sizes, _ = case_map.circles(centre)
+        shares = case_map.shares[order].cumsum()[sizes - 1]
+        bounds = ring_bounds(shares)
+        rims = [0, *sizes[bounds[1:] - 1]]
+        insides, highs = np.empty((2, len(bounds) - 1, *by_area.shape[1:]), np.float32)
+        excess = np.zeros(by_area.shape[1:], np.float32)
+        for inside, high, (first, end) in zip(insides, highs, pairwise(rims)):
+            inside[:], high[:] = excess, -np.inf
+            for area in order[first:end]:
+                excess += by_area[area]
+                np.maximum(high, excess, out=high)
+        for ring, drawn in periods.screen(highs.swapaxes(0, 1), shares, floor()):
+            circles = slice(bounds[ring], bounds[ring + 1])
+            added = by_area[order[rims[ring] : rims[ring + 1]], :, drawn].cumsum(axis=0)
+            series = insides[ring, :, drawn] + added[sizes[circles] - 1 - rims[ring]]
+            ratio, *_ = periods.strongest(series, shares[circles], floor())
+            maxima[drawn] = max(maxima[drawn], ratio)
+    return maxima
+
+
+class _Search:
+    """Finds the strongest cylinders that share no area and week with the clusters kept so far."""
+
+    def __init__(self, case_map: CaseMap, kept: Sequence[Cylinder] = ()):
+        self.map, self.periods = case_map, Periods(case_map.cases.sum(axis=0))
+        self.excess, self.kept = case_map.excess(case_map.cases), []
+        self.is_taken, self.circles = np.zeros(self.excess.shape, bool), cache(case_map.circles)
+        for cluster in kept:
+            self.keep(cluster)
+
+    def _cells(self, cylinder: Cylinder) -> tuple[np.ndarray, slice]:
+        members = self.circles(cylinder.centre)[0][: cylinder.size]
+        return members, slice(cylinder.first, cylinder.end)
+
+    def is_free(self, cylinder: Cylinder) -> bool:
+        """Whether a cylinder overlaps no cluster."""
+        return not self.is_taken[self._cells(cylinder)].any()
+
+    def keep(self, cylinder: Cylinder) -> None:
+        """Make a cylinder a cluster."""
+        self.is_taken[self._cells(cylinder)] = True
+        self.kept.append(cylinder)
+
+    def strongest(self, centre: int, floor: float, reach: int) -> tuple[Cylinder, int] | None:
+        """The best free cylinder of a centre above ``floor``, of at most ``reach`` areas.
+
+        With it comes a new reach: no larger circle gets above the floor, now or later.
+        """
+        order, sizes, radii = self.circles(centre)
+        order, sizes = order[:reach], sizes[sizes <= reach]
+        shares = self.map.shares[order].cumsum()[sizes - 1]
+        excess = self.excess[order].cumsum(axis=0)[sizes - 1]
+        excess[np.logical_or.accumulate(self.is_taken[order])[sizes - 1]] = -2 * self.periods.total
+
+        bounds, found, bar = ring_bounds(shares), [], floor
+        highs = np.ascontiguousarray(np.maximum.reduceat(excess, bounds[:-1]).T)
+        rings = self.periods.screen(highs[..., None], shares, floor)[:, 0]
+        for start, stop in zip(bounds[rings].tolist(), bounds[rings + 1]):
+            ring = excess[start:stop], shares[start:stop]
+            ratio, circle, *weeks = self.periods.strongest(*ring, bar)
+            if round(ratio, 6) > floor:
+                place = float(radii[start + circle]), centre, int(sizes[start + circle])
+                found.append(Cylinder(-round(ratio, 6), *place, *weeks))
+                bar = max(bar, ratio)
+        return (min(found), int(sizes[bounds[rings.max() + 1] - 1])) if found else None
+
+
+def _in_tasks(
+    spark: SparkSession, tasks: int, work: Callable[[int], list[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each task number."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for task in batch["id"].tolist():
+                if rows := work(task):
+                    yield pd.DataFrame(rows)
+
+    return spark.range(tasks, numPartitions=tasks).mapInPandas(run, schema)
+
+
+def _strongest_by_chance(
+    spark: SparkSession, shared: Broadcast, settings: ScanSettings, wanted: int
+) -> list[float]:
+    """The ``wanted`` highest of the replicates' strongest ratios, in falling order."""
+    slices = spark.sparkContext.defaultParallelism
+
+    def work(task: int) -> list[tuple]:
+        case_map, (batch, part) = CaseMap(*shared.value), divmod(task, slices)
+        replicates = range(settings.replicates)[batch * REPLICATES_PER_TASK :][:REPLICATES_PER_TASK]
+        centres = range(part, len(case_map.shares), slices)
+        maxima = _chance_maxima(case_map, centres, replicates, wanted, settings.seed)
+        return list(zip(replicates, maxima))
+
+    tasks = slices * math.ceil(settings.replicates / REPLICATES_PER_TASK)
+    found = _in_tasks(spark, tasks, work, "replicate int, ratio double")
+    maxima = found.groupBy("replicate").agg(F.max("ratio").alias("ratio"))
+    return [row.ratio * (1 + ROUNDING) for row in maxima.orderBy(F.desc("ratio")).take(wanted)]
+
 
-    def promising(cases: np.ndarray, expected: np.ndarray, weeks: int) -> tuple[np.ndarray, ...]:
-        inside = cases[..., weeks:] - cases[..., :-weeks]
-        due = expected[:, weeks:] - expected[:, :-weeks]
-        # The ratio never exceeds excess**2 / scale, which is far cheaper to test.
-        scale = 2 * due * np.abs(total - due) / (total + due)
-        lowest = (due + np.sqrt(WEAKEST_RATIO * scale) + 1e-6).astype(inside.dtype)
-        hits = np.flatnonzero(inside > lowest[:, None, :])
-        circle, replicate, week_no = np.unravel_index(hits, inside.shape)
-        lengths = np.full(len(hits), weeks)
-        return circle, replicate, week_no, lengths, inside.take(hits), due[circle, week_no]
-
-    def score(cases: np.ndarray, expected: np.ndarray) -> pd.DataFrame:
-        by_length = [promising(cases, expected, weeks) for weeks in range(1, longest + 1)]
-        names = ["circle", "replicate", "week_no", "weeks", "cases", "expected_cases"]
-        found = dict(zip(names, map(np.concatenate, zip(*by_length))))
-        inside, due = found["cases"], found["expected_cases"]
-        ratio = inside * np.log(inside / due)
-        ratio += (total - inside) * np.log(np.maximum(total - inside, 1) / (total - due))
-        return pd.DataFrame({**found, "log_likelihood_ratio": ratio})[ratio >= WEAKEST_RATIO]
-
-    return score
-
-
-def _scan_centres(reach: DataFrame, national: np.ndarray, settings: ScanSettings) -> DataFrame:
-    """Per centre, the strongest cylinder ending in each week, and that of each replicate.
-
-    Replicate 0 is the real data. A municipality's draws are seeded by its code, so all centres see
-    the same ones, and those of one map tile share the work of drawing them.
+def _select_clusters(spark: SparkSession, shared: Broadcast, critical: float) -> list[Cylinder]:
+    """Keep the strongest cylinder that overlaps no kept one, for as long as it is above critical.
+
+    In each pass the tasks propose every centre's best cylinder, down to a share of the best of all.
+    A proposal that overlaps a new cluster is replaced by its centre's next best: on the spot if
+    there are few such, and otherwise by another pass.
     """
-    score = _cylinder_scorer(national.sum(), min(settings.weeks, len(national)))
-    replicates, seed = settings.replicates, settings.seed
-
-    def with_replicates(code: str, share: float, curve: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([seed, *code.encode()])
-        return np.vstack([curve, random.poisson(share * national, (replicates, len(curve)))])
-
-    def running_sums(weekly: np.ndarray) -> np.ndarray:
-        return np.insert(weekly.cumsum(axis=-1), 0, 0, axis=-1)
-
-    def scan_centre(members: pd.DataFrame, counts: dict[str, np.ndarray]) -> pd.DataFrame:
-        codes, distances = members["cod_municipio"].tolist(), members["distance"].to_numpy()
-        rims = np.flatnonzero(np.diff(distances, append=np.inf))
-        cases = np.stack(list(accumulate(counts[code] for code in codes)))[rims]
-        expected = np.outer(members["share"].cumsum(), running_sums(national))[rims]
-        found = score(cases, expected)
-        found["end"] = (found["week_no"] + found["weeks"]) * (found["replicate"] == 0)
-        found = found.sort_values("log_likelihood_ratio", ascending=False, kind="stable")
-        best = found.drop_duplicates(["replicate", "end"]).drop(columns="end")
-        rim = rims[best.pop("circle")]
-        return best.assign(
-            centre_code=members["centre_code"].iloc[0],
-            radius_km=distances[rim],
-            members=pd.Series([codes[: last + 1] for last in rim], best.index, dtype=object),
-        )
-
-    def scan_tile(pairs: pd.DataFrame) -> pd.DataFrame:
-        areas = pairs.drop_duplicates("cod_municipio")[["cod_municipio", "share", "curve"]]
-        counts = {area[0]: running_sums(with_replicates(*area)) for area in areas.to_numpy()}
-        centres = pairs.sort_values(["distance", "cod_municipio"]).groupby("centre_code")
-        return pd.concat(scan_centre(members, counts) for _, members in centres)
-
-    # The rows are few but the arithmetic is heavy, so the tasks must not be merged by size.
-    spread = reach.repartition(reach.sparkSession.sparkContext.defaultParallelism, "centre_tile")
-    return spread.groupBy("centre_tile").applyInPandas(scan_tile, _CYLINDER_SCHEMA)
-
-
-def _without_overlaps(cylinders: DataFrame) -> DataFrame:
-    """Keep the cylinders that are the strongest in every municipality and week they cover."""
-    key = ["centre_code", "week_no", "weeks"]
-    covered_weeks = F.sequence("week_no", F.col("week_no") + F.col("weeks") - 1)
-    strongest_first = Window.partitionBy("member", "week").orderBy("weakness", "radius_km", *key)
-    wins = (
-        cylinders.withColumn("weakness", -F.round("log_likelihood_ratio", 6))
-        .withColumn("member", F.explode("members"))
-        .withColumn("week", F.explode(covered_weeks))
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") == 1)
-        .groupBy(*key)
-        .count()
+    slices, search = spark.sparkContext.defaultParallelism, _Search(CaseMap(*shared.value))
+    kept, areas = search.kept, len(search.map.shares)
+
+    def propose(part: int) -> list[tuple]:
+        own, floor, proposals = _Search(CaseMap(*shared.value), kept), critical, []
+        for centre in range(part, areas, slices):
+            if found := own.strongest(centre, floor, areas):
+                floor = max(floor, -found[0].weakness / PASS_DEPTH)
+                proposals.append((*found[0], found[1]))
+        return proposals
+
+    schema = "weakness double, radius double, centre int, size int, first int, end int, reach int"
+    while True:
+        rows = sorted(_in_tasks(spark, slices, propose, schema).collect())
+        floor = max([critical, *(-row.weakness / PASS_DEPTH for row in rows[:1])])
+        waiting = [(Cylinder(*row[:-1]), row.reach) for row in rows if -row.weakness > floor]
+        while waiting:
+            search.keep(min(waiting)[0])
+            overlapping = {proposal for proposal in waiting if not search.is_free(proposal[0])}
+            if len(overlapping) > REPLACEMENTS_PER_CLUSTER:
+                break
+            next_best = (search.strongest(old.centre, floor, reach) for old, reach in overlapping)
+            waiting = [*(set(waiting) - overlapping), *filter(None, next_best)]
+        if not waiting and floor == critical:
+            return kept
+
+
+def _case_map(
+    clean: DataFrame, municipalities: DataFrame, census: DataFrame
+) -> tuple[CaseMap, list[str], list]:
+    """The map, the codes of its areas and the first days of its weeks."""
+    populated = (
+        municipalities.where(all_present("x_km", "y_km"))
+        .join(municipal_residents(census), "cod_municipio")
+        .where(F.col("residents") > 0)
+        .select("cod_municipio", "x_km", "y_km", "residents")
     )
-    covered = cylinders.withColumn("count", F.size("members") * F.col("weeks"))
-    return covered.join(wins, [*key, "count"], "semi")
+    counts = municipal_counts(clean, week_start().alias("week_start"))
+    cells = counts.join(populated, "cod_municipio", "semi").toArrow().to_pandas()
+    areas = populated.toArrow().to_pandas().set_index("cod_municipio").sort_index()
+    table = cells.pivot(index="cod_municipio", columns="week_start", values="cases")
+    cases = table.reindex(areas.index).fillna(0).to_numpy(np.int64)
+    shares = (areas["residents"] / areas["residents"].sum()).to_numpy()
+    case_map = CaseMap(areas[["x_km", "y_km"]].to_numpy(), shares, cases)
+    return case_map, list(areas.index), list(table.columns)
 
 
 def space_time_clusters(
@@ -157,47 +277,31 @@ def space_time_clusters(
     census: DataFrame,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
-    """The significant, non-overlapping cylinders with more cases than expected.
+    """The significant cylinders with more cases than expected, of any radius and length.
 
-    ``p_value`` ranks a cylinder against the strongest one of each replicate, so it allows for the
-    number of cylinders tried. Municipalities without coordinates or residents take no part.
+    They are chosen from the strongest down, each sharing no municipality and week with those chosen
+    before it. ``p_value`` ranks a cylinder against the strongest one of each replicate, so it
+    allows for the number of cylinders tried. Municipalities without coordinates or residents take
+    no part.
     """
-    counts = municipal_counts(clean, week_start().alias("week_start"))
-    calendar = Calendar.spanning(counts, "week_start")
-    populated = (
-        municipalities.where(all_present("x_km", "y_km"))
-        .join(municipal_residents(census), "cod_municipio")
-        .where(F.col("residents") > 0)
-    )
-    areas = materialize(
-        calendar.curves(counts, populated.select("cod_municipio"), "week_start", step_days=7)
-        .join(populated, "cod_municipio")
-        .withColumn("share", F.col("residents") / populated.agg(F.sum("residents")).scalar())
-    )
-    weekly_totals = areas.select(F.posexplode("curve")).groupBy("pos").sum("col").collect()
-    national = np.array([cases for _, cases in sorted(weekly_totals)], dtype=float)
-    reach = _within_reach(areas, settings.radius_km).where(F.lit(bool(national.any())))
-    cylinders = materialize(_scan_centres(reach, national, settings))
-
-    ratio, is_real = F.col("log_likelihood_ratio"), F.col("replicate") == 0
-    by_chance = cylinders.where(~is_real).groupBy("replicate").agg(F.max(ratio).alias("strongest"))
-    as_strong = F.size(F.filter("by_chance", lambda strongest: strongest >= ratio))
-    significant = (
-        cylinders.where(is_real)
-        .withColumn("by_chance", by_chance.agg(F.collect_list("strongest")).scalar())
-        .withColumn("p_value", (1 + as_strong) / (1 + settings.replicates))
-        .where(F.col("p_value") <= settings.significance)
-    )
-    first_week = F.date_add(calendar.first, 7 * F.col("week_no"))
-    return _without_overlaps(significant).select(
-        "centre_code",
-        "radius_km",
-        F.size("members").alias("municipalities"),
-        first_week.alias("first_week"),
-        F.date_add(first_week, 7 * (F.col("weeks") - 1)).alias("last_week"),
-        "cases",
-        "expected_cases",
-        (F.col("cases") / F.col("expected_cases")).alias("excess_ratio"),
-        "log_likelihood_ratio",
-        "p_value",
-    )
+    spark = clean.sparkSession
+    case_map, codes, weeks = _case_map(clean, municipalities, census)
+    # A cluster is significant if fewer replicates than this are as strong.
+    too_many = int(settings.significance * (settings.replicates + 1) + 1e-9)
+    if not too_many or not weeks:
+        return spark.createDataFrame([], CLUSTER_SCHEMA)
+    shared = spark.sparkContext.broadcast(tuple(case_map))
+    by_chance = _strongest_by_chance(spark, shared, settings, too_many)
+
+    def described(cluster: Cylinder) -> tuple:
+        members = case_map.circles(cluster.centre)[0][: cluster.size]
+        period = slice(cluster.first, cluster.end)
+        cases, ratio = int(case_map.cases[members, period].sum()), float(-cluster.weakness)
+        expected = float(case_map.shares[members].sum() * case_map.cases[:, period].sum())
+        p_value = (1 + sum(chance >= ratio for chance in by_chance)) / (1 + settings.replicates)
+        place = codes[cluster.centre], float(cluster.radius), cluster.size
+        span = weeks[cluster.first], weeks[cluster.end - 1]
+        return *place, *span, cases, expected, cases / expected, ratio, p_value
+
+    clusters = _select_clusters(spark, shared, by_chance[-1])
+    return spark.createDataFrame(list(map(described, clusters)), CLUSTER_SCHEMA)

@@ -1,28 +1,33 @@
-"""The space-time scan against trying every circle and period, on a made-up map."""
+"""The space-time scan against trying every circle and period, on made-up maps."""
 
 import math
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from casetide.models.scan import ScanSettings, space_time_clusters
+from casetide.models import cylinders, scan
+from casetide.models.scan import CaseMap, ScanSettings, space_time_clusters
 from tests.builders import day, frame, input_frame, municipality
+from tests.support import assert_rows
 
-WEEKS = 12
-SETTINGS = ScanSettings(radius_km=25, weeks=4)
-POSITIONS = {f"{x}{y}": (10.0 * x - 33, 10.0 * y - 27) for x, y in product(range(7), repeat=2)}
-RESIDENTS = {code: 1000 * (1 + int(code) % 3) for code in POSITIONS}
+WEEKS = 20
+SETTINGS = ScanSettings(replicates=39, significance=0.1)
+GRID = {f"{x}{y}": (100.0 * x - 33, 100.0 * y - 27) for x, y in product(range(6), repeat=2)}
 
 
-def background():
+def residents(code):
+    return 1000 * (1 + int(code) % 3)
+
+
+def background(positions):
     """Weekly cases that follow the population and one national wave."""
     wave = 1 + np.sin(np.linspace(0, np.pi, WEEKS)) * 3
     draw = np.random.default_rng(14)
-    return {code: draw.poisson(wave * people / 500) for code, people in RESIDENTS.items()}
+    return {code: draw.poisson(wave * residents(code) / 500) for code in positions}
 
 
-def scanned(spark, weekly):
+def scanned(spark, positions, weekly):
     off_the_map = {code: [400] for code in ("no position", "no residents", "unknown", None)}
     cases = [
         (code, day(7 * week + number % 7))
@@ -30,52 +35,104 @@ def scanned(spark, weekly):
         for week, count in enumerate(counts)
         for number in range(count)
     ]
-    positions = POSITIONS | {"no position": (None, None), "no residents": (0.0, 0.0)}
-    register = [municipality(code, x=x, y=y) for code, (x, y) in positions.items()]
-    residents = RESIDENTS | {"no position": 500, "no residents": 0}
+    placed = positions | {"no position": (None, None), "no residents": (0.0, 0.0)}
+    register = [municipality(code, x=x, y=y) for code, (x, y) in placed.items()]
+    people = {code: residents(code) for code in positions} | {"no position": 500, "no residents": 0}
     found = space_time_clusters(
         frame(spark, "ciudad_municipio string, fecha_reporte date", cases),
         input_frame(spark, "municipalities", register),
-        input_frame(spark, "census_counts", [(c, "F", 0, n) for c, n in residents.items()]),
+        input_frame(spark, "census_counts", [(c, "F", 0, n) for c, n in people.items()]),
         SETTINGS,
     )
     return sorted(found.collect(), key=lambda row: -row.log_likelihood_ratio)
 
 
-def strongest_by_brute_force(weekly):
-    national = sum(weekly.values())
-    total = national.sum()
-    cylinders = []
-    for centre, here in POSITIONS.items():
-        distances = {code: math.dist(here, there) for code, there in POSITIONS.items()}
-        for radius in {km for km in distances.values() if km <= SETTINGS.radius_km}:
-            circle = [code for code, km in distances.items() if km <= radius]
-            share = sum(map(RESIDENTS.get, circle)) / sum(RESIDENTS.values())
-            for first, length in product(range(WEEKS), range(1, SETTINGS.weeks + 1)):
-                period = slice(first, first + length)
-                cases = sum(weekly[code][period].sum() for code in circle)
-                due = share * national[period].sum()
-                if cases > due:
-                    outside = (total - cases) * math.log((total - cases) / (total - due))
-                    ratio = cases * math.log(cases / due) + outside
-                    cylinders.append((ratio, centre, radius, cases, due))
-    return max(cylinders)
-
-
-def test_planted_outbreaks_are_found_once_each(spark):
-    weekly = background()
-    for code in ("22", "12", "32", "21", "23"):
-        weekly[code][4:7] *= 3
-    weekly["66"][WEEKS - 1] += 40
-    first, second = scanned(spark, weekly)
-
-    assert first[:5] == ("22", 10.0, 5, day(7 * 4), day(7 * 6))
-    assert second[:5] == ("66", 0.0, 1, day(7 * 11), day(7 * 11))
-    assert first.p_value == second.p_value == 1 / (1 + SETTINGS.replicates)
-    assert strongest_by_brute_force(weekly) == pytest.approx(
-        (first.log_likelihood_ratio, *first[:2], first.cases, first.expected_cases)
-    )
+def shares_of(positions):
+    people = np.array([residents(code) for code in positions])
+    return people / people.sum()
+
+
+def replicates_of(counts, shares, number):
+    national = counts.sum(axis=0)
+    return [np.random.default_rng([0, n]).multinomial(national, shares).T for n in range(number)]
+
+
+def all_cylinders(positions, tables):
+    """Every circle and period, with its cases and ratio in each table of areas by weeks."""
+    shares, national = shares_of(positions), tables[0].sum(axis=0)
+    total, weeks = national.sum(), np.arange(len(national))
+    periods = [p for p in combinations(range(len(weeks) + 1), 2) if national[slice(*p)].any()]
+    in_period = np.array([(first <= weeks) & (weeks < end) for first, end in periods], float).T
+    for centre, here in positions.items():
+        distances = np.array([math.dist(here, there) for there in positions.values()])
+        for radius in np.unique(distances)[:-1]:
+            circle = np.flatnonzero(distances <= radius)
+            weekly = np.array(tables)[:, circle].sum(axis=1)
+            cases = weekly @ in_period
+            due = shares[circle].sum() * (national @ in_period)
+            high = np.maximum(cases, due)
+            outside = (total - high) * np.log(np.maximum(total - high, 1e-9) / (total - due))
+            ratios = high * np.log(high / due) + outside
+            for period, *figures in zip(periods, cases.T, due, ratios.T):
+                yield centre, radius, circle, *period, *figures
+
+
+def clusters_by_brute_force(positions, weekly):
+    counts = np.array(list(weekly.values()))
+    tables = [counts, *replicates_of(counts, shares_of(positions), SETTINGS.replicates)]
+    tried = list(all_cylinders(positions, tables))
+    by_chance = np.max([ratios[1:] for *_, ratios in tried], axis=0)
+    tried = [cylinder for cylinder in tried if cylinder[-1][0] > by_chance.min()]
+    tried.sort(key=lambda c: (-round(c[-1][0], 6), c[1], c[0], c[4] - c[3]))
+    taken, clusters = np.zeros(counts.shape, bool), []
+    for centre, radius, circle, first, end, cases, due, ratios in tried:
+        p_value = (1 + (by_chance >= ratios[0]).sum()) / (1 + SETTINGS.replicates)
+        if p_value <= SETTINGS.significance and not taken[circle, first:end].any():
+            taken[circle, first:end] = True
+            figures = cases[0], due, cases[0] / due, round(ratios[0], 6), p_value
+            weeks = day(7 * first), day(7 * (end - 1))
+            clusters.append((centre, radius, len(circle), *weeks, *figures))
+    return clusters
+
+
+def test_wide_and_long_outbreak_is_found_whole_and_all_clusters_are_exact(spark):
+    weekly = background(GRID)
+    for code in GRID:
+        if math.dist(GRID[code], GRID["22"]) < 150:
+            weekly[code][3:15] *= 3
+        weekly[code][17] = 0
+    weekly["55"][WEEKS - 1] += 40
+    weekly["50"][0] += 14
+    found = scanned(spark, GRID, weekly)
+
+    assert found[0][:5] == ("22", pytest.approx(141.42, abs=0.01), 9, day(7 * 3), day(7 * 14))
+    assert found[1][:5] == ("55", 0.0, 1, day(7 * 19), day(7 * 19))
+    assert_rows(found, clusters_by_brute_force(GRID, weekly))
+
+
+def test_both_ends_of_a_chain_of_overlaps_are_kept(spark):
+    line = {f"{n:02}": (float(n * n), 0.0) for n in range(12)}
+    weekly = background(line)
+    # The circle around both outbreaks is weaker than the first and stronger than the second.
+    weekly["03"][5:7] += 150
+    weekly["05"][5:7] += 60
+    found = scanned(spark, line, weekly)
+    assert [row[:3] for row in found[:2]] == [("03", 0.0, 1), ("05", 0.0, 1)]
+    assert_rows(found, clusters_by_brute_force(line, weekly))
+
+
+@pytest.mark.parametrize("cases_per_cell", [0.05, 3, 10**7])
+def test_screen_loses_none_of_the_strongest_replicates(cases_per_cell, monkeypatch):
+    monkeypatch.setattr(cylinders, "RING_GROWTH", 1.5)
+    shares = shares_of(GRID)
+    national = np.ceil(np.array([0.01, 1, 30, 4, 0.2, 9]) * cases_per_cell * len(GRID)).astype(int)
+    tables = replicates_of(national[None], shares, 30)
+    expected = np.max([ratios for *_, ratios in all_cylinders(GRID, tables)], axis=0)
+    case_map = CaseMap(np.array(list(GRID.values())), shares, tables[0])
+    for wanted in (3, 30):
+        found = scan._chance_maxima(case_map, range(len(GRID)), range(30), wanted, seed=0)
+        assert np.sort(found)[-wanted:] == pytest.approx(np.sort(expected)[-wanted:], rel=1e-5)
 
 
 def test_national_wave_alone_is_no_cluster(spark):
-    assert scanned(spark, background()) == []
+    assert scanned(spark, GRID, background(GRID)) == []
