@@ -1,187 +1,234 @@
 """Linking cases known by a temporary id to their later entries, without labelled examples.
 
-This is the model of Fellegi and Sunter (1969), fitted by expectation maximisation. It needs the
-number of record pairs with each pattern of agreement, but never the pairs themselves: the pairs
-that agree on a set of fields are counted by grouping both sides on those fields and multiplying
-the group sizes. The work is therefore linear in the records, however large a block is.
+This is the model of Fellegi and Sunter (1969), fitted by expectation maximisation. Every field is
+evidence, the place and the notification date included, and a missing value is evidence of nothing.
+
+There is one blocking pass for each way of leaving out a few of the fields, so no single field can
+lose a link. A block gives a candidate if it holds one record of each side; a larger block cannot
+tell its records apart, and lists no pairs. How often strangers agree is counted from the sizes of
+groups. The work is therefore linear in the records, however many of them are alike.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import all_present, look_up, names_that_hold
+from casetide.functions.columns import names_that_hold
+from casetide.functions.text import folded
 from casetide.operators.cleaning import standardize
+from casetide.operators.places import resolve_places
 from casetide.operators.skew import join_lookup
-from casetide.schemas import ARRIVAL_ORDER, CASE_ID, FILE_ORDER
+from casetide.rules import LENIENT_RULES
+from casetide.schemas import ARRIVAL_ORDER, CASE_ID, FILE_ORDER, PLACE_FIELDS
 from casetide.workspace import materialize
 
 # The topic gives a new case a UUID until the list assigns its number.
 TEMPORARY_ID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
-# Records are compared only within a block, so a slip in one of its fields loses the link. In the
-# compared fields, two missing values count as agreeing.
-BLOCK_FIELDS = ("departamento", "municipio", "fecha_notificacion")
-COMPARED_FIELDS = (
-    "edad_anios",
-    "sexo",
-    "tipo_contagio",
-    "fecha_inicio_sintomas",
-    "fecha_diagnostico",
-    "fecha_reporte",
+# Strangers that agree on one field of a group often agree on the others, but groups are unrelated.
+FIELD_GROUPS = (
+    ("departamento", "municipio"),
+    ("fecha_notificacion", "fecha_inicio_sintomas", "fecha_diagnostico", "fecha_reporte"),
+    ("edad_anios",),
+    ("sexo",),
+    ("tipo_contagio",),
 )
+FIELDS = tuple(name for group in FIELD_GROUPS for name in group)
+LEFT_OUT_FIELDS = 2
 
-# A pattern is a number whose bit i is set if field i agrees. One row of bits per pattern.
-_AGREES = (np.arange(2 ** len(COMPARED_FIELDS))[:, None] >> np.arange(len(COMPARED_FIELDS))) & 1
-_EM_ITERATIONS = 500
+# A set of fields is written as a number, whose bit i stands for field i.
+_ALL_FIELDS = 2 ** len(FIELDS) - 1
+_EM_ITERATIONS = 200
 
 
-@dataclass(frozen=True)
-class MatchModel:
-    """The share of pairs that match, and each field's chance to agree in matches and in others."""
+def _as_set(names: Iterable[str]) -> int:
+    return sum(1 << FIELDS.index(name) for name in names)
 
-    match_share: float
-    in_matches: np.ndarray
-    in_others: np.ndarray
 
-    def weights(self) -> np.ndarray:
-        """Per pattern, the evidence for a match, in bits."""
-        agreeing = np.log2(self.in_matches / self.in_others)
-        differing = np.log2((1 - self.in_matches) / (1 - self.in_others))
-        return np.where(_AGREES, agreeing, differing).sum(axis=1)
+def _subsets(fields: int) -> list[int]:
+    return [subset for subset in range(fields + 1) if subset & fields == subset]
 
-    def probabilities(self) -> np.ndarray:
-        """Per pattern, the chance that a pair is a match."""
-        odds = self.match_share / (1 - self.match_share) * np.exp2(self.weights())
-        return odds / (1 + odds)
 
+def _holds(fields: str, name: str) -> Column:
+    return F.getbit(fields, F.lit(FIELDS.index(name))) == 1
 
-def fit_match_model(pairs: np.ndarray, most_matches: int) -> MatchModel:
-    """Learn a `MatchModel` from the number of pairs with each pattern.
 
-    A record matches one other at most, which limits the share of matches and keeps the fit from
-    settling on some broader likeness between records.
-    """
+def _first_versions(raw: DataFrame, order: tuple[str, ...], is_event: bool) -> DataFrame:
+    """Each id's first record, even if cleaning would drop it. An unknown label is missing."""
+    labels = {name: LENIENT_RULES.vocabularies[name].fallback for name in ("sexo", "tipo_contagio")}
+    return (
+        standardize(raw, LENIENT_RULES)
+        .withColumns({name: F.nullif(name, F.lit(unknown)) for name, unknown in labels.items()})
+        .groupBy(CASE_ID)
+        .agg(F.min_by(F.struct(*FIELDS), F.struct(*order)).alias("first"))
+        .select(CASE_ID, F.lit(is_event).alias("is_event"), "first.*")
+    )
 
-    def agreement(counts: np.ndarray) -> np.ndarray:
-        return (counts @ _AGREES + 0.5) / (counts.sum() + 1)
 
-    def share(matches: float) -> float:
-        return (min(matches, most_matches) + 0.5) / (pairs.sum() + 1)
+def _with_standard_places(records: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Write each place as the register does where it can be resolved, without case or accents."""
+    keyed = records.withColumn("written", F.struct("departamento", "municipio"))
+    places = materialize(keyed.select("written", "written.*").distinct())
+    places = places.toDF("written", *PLACE_FIELDS)
+    names = zip(("nom_departamento", "nom_municipio"), PLACE_FIELDS, FIELD_GROUPS[0])
+    standard = (
+        places.join(resolve_places(places, municipalities), list(PLACE_FIELDS), "left")
+        .join(municipalities, "cod_municipio", "left")
+        .select("written", *(folded(F.coalesce(a, b)).alias(name) for a, b, name in names))
+        .replace("", None)
+    )
+    return join_lookup(keyed.drop(*FIELD_GROUPS[0]), standard, ["written"]).drop("written")
 
-    mostly_agreeing = np.full(len(COMPARED_FIELDS), 0.9)
-    model = MatchModel(share(most_matches / 2), mostly_agreeing, agreement(pairs) / 2)
-    for _ in range(_EM_ITERATIONS):
-        matches = pairs * model.probabilities()
-        in_others = agreement(pairs - matches)
-        in_matches = np.maximum(agreement(matches), in_others)
-        model = MatchModel(share(matches.sum()), in_matches, in_others)
-    return model
+
+def _blocks(records: DataFrame, field_sets: list[int], *aggregates: Column) -> DataFrame:
+    """For each set of ``fields``, the records that have the same values or gaps in them."""
+    values = (F.when(_holds("fields", name), F.col(name)) for name in FIELDS)
+    is_event = F.col("is_event")
+    sides = [F.count_if(is_event).alias("events"), F.count_if(~is_event).alias("entries")]
+    return (
+        records.withColumn("fields", F.explode(F.lit(np.array(field_sets, dtype=np.int32))))
+        .groupBy("fields", F.xxhash64(*values).alias("values"))
+        .agg(*sides, *aggregates)
+    )
 
 
-def _block() -> Column:
-    """A hash of the `BLOCK_FIELDS` that ignores case, outer spaces and Spanish accents."""
-    text = F.upper(F.concat_ws("|", *map(F.trim, BLOCK_FIELDS)))
-    return F.xxhash64(F.regexp_replace(F.translate(text, "ÁÉÍÑÓÚÜ", "AEINOUU"), r"\p{M}", ""))
+def _chances_to_agree(records: DataFrame) -> tuple[dict[int, float], float]:
+    """How often two records agree on each part of a group, if both have it; and all pairs."""
+    parts = sorted({part for group in FIELD_GROUPS for part in _subsets(_as_set(group))})
+    is_whole = F.first(F.col("present").bitwiseAND(F.col("fields")) == F.col("fields"))
+    events, entries = F.col("events").cast("double"), F.col("entries")
+    counted = (
+        _blocks(records, parts, is_whole.alias("is_whole"))
+        .where("is_whole")
+        .groupBy("fields")
+        .agg(F.sum(events * entries), F.sum(events) * F.sum(entries))
+        .collect()
+    )
+    chances = {fields: agreeing / pairs for fields, agreeing, pairs in counted if pairs}
+    return chances, max((pairs for _, _, pairs in counted), default=0)
 
 
-def _first_versions(raw: DataFrame, order: tuple[str, ...], id_name: str) -> DataFrame:
-    """Each id's first record that has a block. It takes part even if cleaning would drop it."""
-    record = F.struct(_block().alias("block"), *COMPARED_FIELDS)
+def _candidates(records: DataFrame, left_out: int) -> DataFrame:
+    """The pairs that have a block to themselves, with the fields ``agreeing`` and ``differing``."""
+    passes = [
+        _ALL_FIELDS - _as_set(names)
+        for count in range(left_out + 1)
+        for names in combinations(FIELDS, count)
+    ]
+    sides = {"event": F.col("is_event"), "entry": ~F.col("is_event")}
+    members = (F.min(F.when(side, F.col("record"))).alias(name) for name, side in sides.items())
+    # A pair turns up in every pass that leaves out its faults; together they give all it shares.
+    same, present = F.bit_or("fields"), F.min("present")
     return (
-        standardize(raw)
-        .where(all_present(*BLOCK_FIELDS))
-        .groupBy(F.col(CASE_ID).alias(id_name))
-        .agg(F.min_by(record, F.struct(*order)).alias("first"))
-        .select(id_name, "first.*")
+        _blocks(records, passes, *members, F.bit_and("present").alias("present"))
+        .where((F.col("events") == 1) & (F.col("entries") == 1))
+        .groupBy(*sides)
+        .agg(
+            present.bitwiseAND(same).alias("agreeing"),
+            present.bitwiseAND(F.bitwise_not(same)).alias("differing"),
+        )
     )
 
 
-def _side_counts() -> list[Column]:
-    return [F.count("temporary_id").alias("events"), F.count(CASE_ID).alias("entries")]
-
+class Pattern(NamedTuple):
+    """The fields in which ``pairs`` candidates agree and differ; in the rest, a side has a gap."""
 
-def _agrees_on(field: str) -> Column:
-    return F.getbit("pattern", F.lit(COMPARED_FIELDS.index(field))) == 1
+    agreeing: int
+    differing: int
+    pairs: int
 
+    def among_strangers(self, chances: dict[int, float]) -> float:
+        """Its chance for two unrelated records, by inclusion and exclusion within each group."""
+        chance = 1.0
+        for group in map(_as_set, FIELD_GROUPS):
+            chance *= sum(
+                (-1) ** also.bit_count() * chances[self.agreeing & group | also]
+                for also in _subsets(self.differing & group)
+            )
+        return max(chance, 1e-300)
 
-def _groups(records: DataFrame, patterns: list[int], *aggregates: Column) -> DataFrame:
-    """For each pattern, the sets of records in one block that agree on at least its fields."""
-    values = (F.when(_agrees_on(name), F.col(name)).alias(name) for name in COMPARED_FIELDS)
-    return (
-        records.withColumn("pattern", F.explode(F.lit(np.array(patterns, dtype=np.int32))))
-        .groupBy("pattern", "block", *values)
-        .agg(*_side_counts(), *aggregates)
-    )
 
+def weigh_patterns(
+    patterns: list[Pattern], chances: dict[int, float], all_pairs: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each pattern, its evidence for a match in bits, and the chance that it is one.
 
-def _pattern_counts(records: DataFrame) -> np.ndarray:
-    """The number of pairs within blocks that have exactly each pattern."""
-    at_least = (
-        _groups(records, list(range(len(_AGREES))))
-        .groupBy("pattern")
-        .agg(F.sum(F.col("events").cast("decimal(19, 0)") * F.col("entries")))
-        .collect()
+    The number of matches, and each field's chance to agree in a match, are learnt together.
+    """
+    agreeing, differing, pairs = np.array(patterns, int).reshape(-1, 3).T
+    agrees, differs = (np.array([agreeing, differing])[..., None] >> np.arange(len(FIELDS))) & 1
+    by_chance = np.log2([pattern.among_strangers(chances) for pattern in patterns])
+    matches = pairs * 0.5 ** (1 + differs.sum(axis=1))
+    for _ in range(_EM_ITERATIONS):
+        in_matches = (matches @ agrees + 0.9) / (matches @ (agrees + differs) + 1)
+        weights = agrees @ np.log2(in_matches) + differs @ np.log2(1 - in_matches) - by_chance
+        odds = matches.sum() / (all_pairs + 1 - matches.sum()) * np.exp2(weights)
+        probabilities = odds / (1 + odds)
+        matches = pairs * probabilities
+    return weights, probabilities
+
+
+def _weighed(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``match_weight`` and ``match_probability``. The fields bound the number of patterns."""
+    counted = sorted(candidates.groupBy("agreeing", "differing").count().collect())
+    patterns = [Pattern(*row) for row in counted]
+    weights, probabilities = weigh_patterns(patterns, *_chances_to_agree(records))
+    model = candidates.sparkSession.createDataFrame(
+        [(*p[:2], *fit) for p, *fit in zip(patterns, weights.tolist(), probabilities.tolist())],
+        "agreeing int, differing int, match_weight double, match_probability double",
     )
-    pairs = np.zeros(len(_AGREES), dtype=object)
-    for pattern, count in at_least:
-        pairs[pattern] = int(count)
-    # Inclusion and exclusion: take away, field by field, the pairs that agree on it as well.
-    for agrees in _AGREES.T.astype(bool):
-        pairs[~agrees] -= pairs[agrees]
-    return pairs.astype(float)
+    return candidates.join(F.broadcast(model), ["agreeing", "differing"])
 
 
 def link_events_to_extracts(
-    events: DataFrame, extracts: DataFrame, lowest_probability: float = 0.5
+    events: DataFrame,
+    extracts: DataFrame,
+    municipalities: DataFrame,
+    lowest_probability: float = 0.5,
+    left_out_fields: int = LEFT_OUT_FIELDS,
 ) -> DataFrame:
     """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
 
+    Any ``left_out_fields`` of the nine may be wrong or missing on one side, and any number on both.
     A pair is linked if its pattern makes a match at least ``lowest_probability`` likely, no third
-    record shares the agreeing values, and neither side has a link that is as good.
+    record shares its common values, and neither side has a link that is as good.
     """
     is_temporary = F.col(CASE_ID).rlike(TEMPORARY_ID)
-    seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, "temporary_id")
-    entered = _first_versions(extracts.where(~is_temporary), FILE_ORDER, CASE_ID)
-    everyone = materialize(seen.unionByName(entered, allowMissingColumns=True))
-    blocks = materialize(
-        everyone.groupBy("block").agg(*_side_counts()).where(F.least("events", "entries") > 0)
+    seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, is_event=True)
+    entered = _first_versions(extracts.where(~is_temporary), FILE_ORDER, is_event=False)
+    present = sum(F.col(name).isNotNull().cast("int") * _as_set([name]) for name in FIELDS)
+    records = materialize(
+        _with_standard_places(materialize(seen.union(entered)), municipalities)
+        .withColumns({"record": F.monotonically_increasing_id(), "present": present})
+        .withColumns({name: F.xxhash64(name) for name in FIELDS})
     )
-    records = join_lookup(everyone, blocks.select("block"), ["block"], "semi")
-    most_matches = blocks.agg(F.sum(F.least("events", "entries"))).first()[0] or 0
-    model = fit_match_model(_pattern_counts(records), most_matches)
-    return _best_links(records, model, lowest_probability)
-
-
-def _best_links(records: DataFrame, model: MatchModel, lowest_probability: float) -> DataFrame:
-    accepted = np.flatnonzero(model.probabilities() >= lowest_probability).tolist()
+    links = _weighed(materialize(_candidates(records, left_out_fields)), records)
+    as_good = (
+        F.count("*").over(Window.partitionBy(side).orderBy(F.desc("match_weight")))
+        for side in ("event", "entry")
+    )
+    ids = records.select("record", CASE_ID)
 
-    def of_pattern(values: np.ndarray) -> Column:
-        table = {pattern: float(values[pattern]) for pattern in accepted}
-        return look_up(table, F.col("pattern")).cast("double")
+    def listed(conditions: Iterable[Column]) -> Column:
+        return F.array_join(names_that_hold(dict(zip(FIELDS, conditions))), ",")
 
-    ids = ("temporary_id", CASE_ID)
-    # A pair turns up under every accepted part of its pattern; together they give the whole.
-    links = (
-        _groups(records, accepted, *(F.min(name).alias(name) for name in ids))
-        .where((F.col("events") == 1) & (F.col("entries") == 1))
-        .groupBy(*ids)
-        .agg(F.bit_or("pattern").alias("pattern"))
-        .withColumn("match_weight", of_pattern(model.weights()))
-    )
-    as_good = [
-        F.count("*").over(Window.partitionBy(name).orderBy(F.desc("match_weight"))) for name in ids
-    ]
-    differing = names_that_hold({name: ~_agrees_on(name) for name in COMPARED_FIELDS})
     return (
-        links.withColumn("as_good", F.greatest(*as_good))
+        links.where(F.col("match_probability") >= lowest_probability)
+        .withColumn("as_good", F.greatest(*as_good))
         .where(F.col("as_good") == 1)
+        .withColumn("compared", F.col("agreeing").bitwiseOR(F.col("differing")))
+        .join(ids.toDF("event", "temporary_id"), "event")
+        .join(ids.toDF("entry", CASE_ID), "entry")
         .select(
-            *ids,
+            "temporary_id",
+            CASE_ID,
             "match_weight",
-            of_pattern(model.probabilities()).alias("match_probability"),
-            F.array_join(differing, ",").alias("differing_fields"),
+            "match_probability",
+            listed(_holds("differing", name) for name in FIELDS).alias("differing_fields"),
+            listed(~_holds("compared", name) for name in FIELDS).alias("missing_fields"),
         )
     )

@@ -26,5 +26,5 @@ def duplicate_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_event_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the temporary ids on the topic to the ids that the extracts later gave those cases."""
-    events = archived_events(spark, data_dir)
-    return link_events_to_extracts(events, raw_extracts(spark, data_dir))
+    events, extracts = archived_events(spark, data_dir), raw_extracts(spark, data_dir)
+    return link_events_to_extracts(events, extracts, register(spark, data_dir))

@@ -4,18 +4,44 @@ import random
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from casetide.models.linkage import link_events_to_extracts
 from casetide.operators.events import parse_events
 from casetide.schemas import FILE_ORDER
-from tests.builders import date_text, day, message_frame, payload, raw_case, raw_frame
+from tests.builders import (
+    date_text,
+    day,
+    input_frame,
+    message_frame,
+    municipality,
+    payload,
+    raw_case,
+    raw_frame,
+)
+
+TOWNS = "CAPITAL DORITAL BELMONTE CAUCASIA ESPINAL FUNDACION GUADUAS HISPANIA JERICO".split()
+REGISTER = [
+    municipality(f"0{n}001", town, "NORTE" if n < 5 else "SUR") for n, town in enumerate(TOWNS)
+]
+BLOCK_FAULTS = {
+    "wrong department": lambda fields: {"departamento_nom": "ORIENTE"},
+    "no department": lambda fields: {"departamento_nom": None},
+    "misspelt town": lambda fields: {"ciudad_municipio_nom": fields["ciudad_municipio_nom"] + "n"},
+    "wrong town": lambda fields: {"ciudad_municipio_nom": "OTRO LUGAR"},
+    "no town": lambda fields: {"ciudad_municipio_nom": None},
+    "wrong date": lambda fields: {"fecha_de_notificaci_n": date_text(day(365))},
+    "no date": lambda fields: {"fecha_de_notificaci_n": None},
+}
 
 
 def person(draw):
     notified = draw.randrange(3)
+    _, town, _, department, *_ = draw.choice(REGISTER[:1] * 3 + REGISTER)
     return {
-        "ciudad_municipio_nom": draw.choice(["CAPITAL"] * 4 + list("ABCDEFGH")),
+        "departamento_nom": department,
+        "ciudad_municipio_nom": town,
         "edad": draw.randrange(90),
         "sexo": draw.choice("FM"),
         "fuente_tipo_contagio": draw.choice(["Importado", "Relacionado", None]),
@@ -36,34 +62,66 @@ def linked(spark, on_topic, in_extracts):
     return link_events_to_extracts(
         parse_events(message_frame(spark, [*sent, *sent[:50], None, b"{"])),
         raw_frame(spark, entered).withColumns(dict.fromkeys(FILE_ORDER, F.lit(1))),
+        input_frame(spark, "municipalities", REGISTER),
     ).collect()
 
 
-def test_most_true_pairs_are_found_and_few_false_ones(spark):
+def fault_of(number):
+    return [*BLOCK_FAULTS, *[None] * 13][number % 20]
+
+
+def is_right(link):
+    return link.temporary_id == temporary_id(int(link.id_de_caso))
+
+
+@pytest.fixture(scope="module")
+def links(spark):
+    """People 400 to 999 are on both sides; each block fault befalls 30 of them."""
     draw = random.Random(12)
     people = [person(draw) for _ in range(1500)]
 
-    def entered_again(fields):
+    def entered_again(number):
+        fields = people[number]
+        if fault := fault_of(number):
+            return fields | BLOCK_FAULTS[fault](fields)
         slip = draw.choice([None] * 12 + ["edad", "fecha_inicio_sintomas", "fecha_diagnostico"])
         changed = {slip: person(draw)[slip]} if slip else {}
-        return fields | changed | {"departamento_nom": draw.choice(["NORTE", " nórte"])}
+        spelling = f" {fields['departamento_nom'].lower().replace('o', 'ó')}"
+        return fields | changed | draw.choice([{}, {"departamento_nom": spelling}])
 
-    twins = person(draw) | {"edad": 101}
+    twins, crowd = person(draw) | {"edad": 101}, person(draw) | {"edad": 102}
     on_topic = [(temporary_id(n), people[n]) for n in range(1000)]
     on_topic += [(temporary_id(9001), twins), (temporary_id(9002), twins), (None, twins)]
-    in_extracts = [(str(n), entered_again(people[n])) for n in range(400, 1500)]
-    in_extracts += [("twin", twins), (None, people[0])]
-    links = linked(spark, on_topic, in_extracts)
+    on_topic += [(temporary_id(8000 + n), crowd) for n in range(30)]
+    in_extracts = [(str(n), entered_again(n)) for n in range(400, 1500)]
+    in_extracts += [("twin", twins), (None, people[0]), *((f"crowd {n}", crowd) for n in range(30))]
+    return linked(spark, on_topic, in_extracts)
 
-    assert "twin" not in {link.id_de_caso for link in links}
-    right = [link for link in links if link.temporary_id == temporary_id(int(link.id_de_caso))]
+
+def test_most_true_pairs_are_found_and_few_false_ones(links):
+    assert all(link.id_de_caso.isdigit() for link in links)
+    right = list(filter(is_right, links))
     assert len(right) >= 0.9 * 600 and len(right) >= 0.95 * len(links)
     assert set(Counter(case_id for link in links for case_id in link[:2]).values()) == {1}
     assert all(0.5 <= link.match_probability <= 1 for link in links)
-    assert {"", "fecha_diagnostico"} <= {link.differing_fields for link in right}
-
-
-def test_sides_without_a_common_block_give_no_links(spark):
-    fields = person(random.Random(13))
-    elsewhere = fields | {"departamento_nom": "SUR"}
-    assert linked(spark, [(temporary_id(1), fields)], [("1", elsewhere)]) == []
+    assert {"", "fecha_diagnostico", "municipio"} <= {link.differing_fields for link in right}
+
+
+@pytest.mark.parametrize("fault", BLOCK_FAULTS)
+def test_fault_in_the_place_or_notification_date_loses_no_link(links, fault):
+    affected = [link for link in links if fault_of(int(link.id_de_caso)) == fault]
+    right = list(filter(is_right, affected))
+    assert len(right) >= 0.9 * 30 and len(right) >= 0.9 * len(affected)
+
+
+def test_two_gaps_are_no_agreement(spark):
+    draw = random.Random(13)
+    people = [person(draw) for _ in range(300)]
+    people[0] = dict.fromkeys(people[0]) | {"sexo": "F"}
+    people[1] |= {"fecha_inicio_sintomas": None, "fuente_tipo_contagio": "Importado"}
+    on_topic = [(temporary_id(n), fields) for n, fields in enumerate(people)]
+    in_extracts = [(str(n), fields) for n, fields in enumerate(people)]
+    found = {link.id_de_caso: link for link in linked(spark, on_topic, in_extracts)}
+    assert "0" not in found
+    assert found["1"].missing_fields == "fecha_inicio_sintomas"
+    assert found["1"].match_weight < max(link.match_weight for link in found.values())
