@@ -4,21 +4,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.cases import standard_label
-from casetide.functions.columns import all_of, any_of, first_that_holds, look_up
+from casetide.functions.columns import any_of, evaluated_once, first_that_holds, look_up
 from casetide.functions.dates import hour_start, micros_between, written_time
 from casetide.operators.events import is_empty_event, parse_events, with_payload_object
 from casetide.operators.revisions import latest_cases
 from casetide.operators.skew import join_lookup
 from casetide.schemas import ARRIVAL_ORDER, EVENT_FIELDS, INTEGER_FIELDS, RAW_COLUMNS
-from casetide.sources.case_files import is_header_line, is_record_line, line_fields
+from casetide.sources.case_files import (
+    as_integer,
+    is_expected_header,
+    is_header_line,
+    is_record_line,
+    line_fields,
+)
 
 LATE_AFTER_MINUTES = 10
 OFFSETS_PER_BLOCK = 250_000
 
-# Possessive quantifiers keep the match linear, even on notes of many thousand characters.
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
-_ALL_TEXT = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-
 # Spark's names for the JSON types other than numbers.
 _JSON_TYPES = {
     "STRING": "string",
@@ -29,36 +31,27 @@ _JSON_TYPES = {
 }
 
 
-def _field_count(line: Column) -> Column:
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-
-
-def _is_bad_integer(field: Column) -> Column:
-    loaded = F.when(field.rlike(r"^[+-]?\d+\z"), field.try_cast("int"))
-    return field.isNotNull() & loaded.isNull()
+def _is_bad_integer(name: str) -> Column:
+    field = F.get("fields", RAW_COLUMNS.index(name))
+    return (field != "") & as_integer(field).isNull()
 
 
 def validate_case_files(lines: DataFrame) -> DataFrame:
     """Per archived file, the faults that loading by position would pass over in silence."""
     headers = lines.where(is_header_line()).select("file_id", F.col("line_text").alias("header"))
-    split = (
-        join_lookup(lines, headers, ["file_id"])
-        .withColumn("fields", _field_count(F.col("line_text")))
-        .select("*", line_fields(_ALL_TEXT))
+    split = join_lookup(lines, headers, ["file_id"]).withColumn(
+        "fields", evaluated_once(line_fields(F.col("line_text")))
     )
-    fields, expected = F.col("fields"), len(RAW_COLUMNS)
-    names_match = all_of(F.lower(name).eqNullSafe(name) for name in RAW_COLUMNS)
     faults = {
-        "short_lines": fields < expected,
-        "long_lines": fields > expected,
+        "short_lines": F.size("fields") < len(RAW_COLUMNS),
+        "long_lines": F.size("fields") > len(RAW_COLUMNS),
         "bad_integer_lines": any_of(
-            _is_bad_integer(F.col(name)) for name in RAW_COLUMNS if name in INTEGER_FIELDS
+            _is_bad_integer(name) for name in RAW_COLUMNS if name in INTEGER_FIELDS
         ),
         "repeated_headers": F.col("line_text") == F.col("header"),
     }
     return split.groupBy("file_id").agg(
-        F.bool_or(is_header_line() & (fields == expected) & names_match).alias("header_ok"),
+        (F.count_if(is_header_line() & is_expected_header(F.col("fields"))) > 0).alias("header_ok"),
         F.count_if(~is_header_line() & ~is_record_line()).alias("blank_lines"),
         F.count_if(is_record_line()).alias("data_lines"),
         *(F.count_if(is_record_line() & fault).alias(name) for name, fault in faults.items()),

@@ -1,5 +1,6 @@
 """Converting between cases and the JSON messages of the topic."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,6 +11,9 @@ from casetide.functions.columns import all_of, evaluated_once
 from casetide.functions.dates import as_zoneless, standard_text, written_time
 from casetide.schemas import EVENT_DATE_FIELDS, EVENT_FIELDS, RAW_NAMES, delivered_schema
 
+END_MARK = "_end"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Turn the binary ``payload`` into text, taking it as UTF-8."""
@@ -20,10 +24,13 @@ def with_payload_object(messages: DataFrame, parse_array: Callable[[Column], Col
     """Add ``object``: the parsed payload if it is exactly one JSON object, or else null.
 
     Spark stops reading after the first JSON value and would miss any text that trails it. So
-    ``parse_array`` is given ``[payload, null]``, and has to reach that final null.
+    ``parse_array`` is given the payload and a second object, and has to reach its `END_MARK`. That
+    holds a random text, which no sender can supply.
     """
-    text = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",null]"))
-    is_whole = (F.size("object") == 2) & F.get("object", 1).isNull()
+    mark = uuid.uuid4().hex
+    ending = F.lit(f',{{"{END_MARK}":"{mark}"}}]')
+    text = F.concat(F.lit("["), F.col("payload").cast("string"), ending)
+    is_whole = (F.size("object") == 2) & (F.get("object", 1)[END_MARK].try_cast("string") == mark)
     parsed = messages.withColumn("object", evaluated_once(parse_array(text)))
     return parsed.withColumn("object", F.when(is_whole, F.get("object", 0)))
 
@@ -36,10 +43,10 @@ def parse_events(
     A mistyped field is null while the others survive, and a payload that is not exactly one JSON
     object gives nothing but nulls. Asking for few fields makes parsing cheaper.
     """
-    schema = f"array<struct<{delivered_schema(fields)}>>"
-    parse = partial(F.from_json, schema=schema, options={"allowSingleQuotes": "false"})
+    schema = f"array<struct<{delivered_schema(fields)}, {END_MARK} string>>"
+    parse = partial(F.from_json, schema=schema, options=STRICT_JSON)
     envelope = [name for name in messages.columns if keep_payload or name != "payload"]
-    return with_payload_object(messages, parse).select(*envelope, "object.*")
+    return with_payload_object(messages, parse).select(*envelope, "object.*").drop(END_MARK)
 
 
 def is_empty_event() -> Column:

@@ -1,6 +1,5 @@
 WITH documents AS MATERIALIZED (
-    SELECT arrived_at, try(decode(payload)::JSON) AS body, json_keys(body) AS keys
-    FROM case_messages
+    SELECT arrived_at, body, json_keys(body) AS keys FROM {{json_payloads}}
 ),
 entries AS (
     SELECT arrived_at, body, unnest(

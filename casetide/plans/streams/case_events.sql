@@ -1,7 +1,5 @@
 -- Every archived message with its address, its arrival time and the 19 event fields.
-WITH documents AS MATERIALIZED (
-    SELECT *, try(decode(payload)::JSON) AS body FROM case_messages
-),
+WITH documents AS MATERIALIZED {{json_payloads}},
 typed AS (
     SELECT *, [
         CASE WHEN json_type(body -> name) LIKE '%BIGINT' THEN try_cast(body ->> name AS INTEGER) END

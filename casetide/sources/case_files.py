@@ -1,36 +1,110 @@
 """CSV extracts of the case list, as files or as an archive with one row per line.
 
-Fields bind by position. A bad integer becomes null, a short line is padded and a long one is cut,
-so no record is lost to a bad field.
+Both forms go through the same line parser. Fields bind by position. A bad integer becomes null, a
+short line is padded and a long one is cut, so no record is lost to a bad field.
+
+Spark's CSV reader is not used: it skips lines of tabs, ends a line at a bare carriage return, and
+fails on a line that is wider than a set limit.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import fields_of
+from casetide.functions.columns import evaluated_once
 from casetide.functions.text import is_blank
-from casetide.schemas import FILE_ORDER, RAW_COLUMNS, RAW_SCHEMA
-
-# Inside a quoted field, a doubled quote stands for one quote.
-DIALECT = {"escape": '"'}
-# The parser fails on a line with more fields than it has room for, even though they are dropped.
-_LINE_OPTIONS = {**DIALECT, "maxColumns": "250000"}
-_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
+from casetide.schemas import FILE_ORDER, INTEGER_FIELDS, RAW_COLUMNS
 
 LINES_PER_RESTORED_FILE = 100_000
 
+_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# A field and its comma. Possessive quantifiers keep the match linear, even on very long notes.
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^,]*+)),'
+
+
+def line_fields(line: Column) -> Column:
+    """The unquoted fields of a line. Any beyond the last column are left together as one more."""
+    most = len(RAW_COLUMNS) + 1
+    ended = F.regexp_replace(F.concat(line, F.lit(",")), _FIELD, "$1$2\n")
+    unquoted = F.replace(F.regexp_replace(ended, r"\n\z", ""), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n", most)).otherwise(
+        F.split(line, ",", most)
+    )
+
+
+def as_integer(field: Column) -> Column:
+    """A field of ASCII digits with an optional sign, if it fits 32 bits; otherwise null."""
+    return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast("int"))
+
+
+def is_expected_header(fields: Column) -> Column:
+    """Whether fields are the names of the raw columns, in order and in any case."""
+    return F.lower(F.array_join(fields, "\n")) == "\n".join(RAW_COLUMNS)
 
-def read_cases_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+
+def _as_cases(lines: DataFrame, *kept: str) -> DataFrame:
+    def typed(position: int, name: str) -> Column:
+        field = F.get("fields", position)
+        value = as_integer(field) if name in INTEGER_FIELDS else F.when(field != "", field)
+        return value.alias(name)
+
+    split = lines.select(*kept, evaluated_once(line_fields(F.col("line_text"))).alias("fields"))
+    return split.select(*kept, *(typed(*column) for column in enumerate(RAW_COLUMNS)))
+
+
+def _opens_file() -> Column:
+    """Whether a line that is being read is the first of its file.
+
+    Spark does not number the lines of a text file. A task reads them in order, though, so the first
+    is where the leading split of another file begins. Only that file's hash passes through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_last(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = pa.nulls(1, pa.int64())
+        for values in batches:
+            shifted = pa.concat_arrays([last, values])
+            last = shifted[-1:]
+            yield pc.coalesce(pc.not_equal(values, shifted[:-1]), values.is_valid())
+
+    is_leading = F.col("_metadata.file_block_start") == 0
+    file_hash = F.when(is_leading, F.xxhash64("_metadata.file_path"))
+    return differs_from_last.asNondeterministic()(file_hash)
+
+
+def _parse_files(text: DataFrame, check_header: bool) -> DataFrame:
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    lines = text.select(_opens_file().alias("is_header"), line.alias("line_text"))
+    is_record = ~F.col("is_header") & ~is_blank(F.col("line_text"))
+    if check_header:
+        is_wrong = F.col("is_header") & ~is_expected_header(line_fields(F.col("line_text")))
+        complaint = F.raise_error(F.concat(F.lit("Unexpected header: "), "line_text"))
+        is_record = F.when(is_wrong, complaint).otherwise(is_record)
+    return _as_cases(lines.where(is_record))
+
+
+def read_cases_csv(
+    spark: SparkSession, path: str, check_header: bool = False, **options: str
+) -> DataFrame:
     """Raw cases from a headered CSV file, or from all files in and below a folder.
 
-    Headers are skipped unread. Pass ``enforceSchema="false"`` to fail on an unexpected one.
+    Lines end in LF or CRLF, and large files are read in parallel. The first line of a file is
+    skipped unread, unless ``check_header`` asks to fail on an unexpected one. ``options`` go to
+    Spark's file source.
     """
-    return spark.read.schema(RAW_SCHEMA).options(**{**_FILE_OPTIONS, **options}).csv(path)
+    return _parse_files(spark.read.options(**_FILE_OPTIONS | options).text(path), check_header)
 
 
-def watch_cases_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of raw cases from the headered CSV files that appear in a folder."""
-    return spark.readStream.schema(RAW_SCHEMA).options(**{**_FILE_OPTIONS, **options}).csv(folder)
+def watch_cases_csv(
+    spark: SparkSession, folder: str, check_header: bool = False, **options: str
+) -> DataFrame:
+    """Like `read_cases_csv`, but a stream of the files that appear in a folder."""
+    text = spark.readStream.options(**_FILE_OPTIONS | options).text(folder)
+    return _parse_files(text, check_header)
 
 
 def is_header_line() -> Column:
@@ -43,14 +117,9 @@ def is_record_line() -> Column:
     return ~is_header_line() & ~is_blank(F.col("line_text"))
 
 
-def line_fields(schema: str = RAW_SCHEMA) -> Column:
-    """The fields of an archived line, as columns."""
-    return fields_of(F.from_csv("line_text", schema, _LINE_OPTIONS))
-
-
 def parse_case_lines(lines: DataFrame) -> DataFrame:
     """Raw cases straight from archived lines, with the file and line that each came from."""
-    return lines.where(is_record_line()).select(*FILE_ORDER, line_fields())
+    return _as_cases(lines.where(is_record_line()), *FILE_ORDER)
 
 
 def restore_case_files(
@@ -59,15 +128,17 @@ def restore_case_files(
     """Write archived extracts into ``folder`` as CSV files, for jobs that take files.
 
     A long extract is cut into several files, so that no task writes a whole one. A file that does
-    not begin with its extract's header gets the standard one, or a reader would skip a record.
+    not begin with its extract's header gets the standard one, or a reader would skip a record. A
+    line whose text ends in a carriage return is ended by CRLF, or a reader would drop that.
     """
-    piece = ["file_id", "piece"]
+    piece, line = ["file_id", "piece"], F.col("line_text")
     is_first = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
     missing_header = F.when(is_first & ~is_header_line(), ",".join(RAW_COLUMNS))
+    guarded = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
     (
-        lines.where(~is_blank(F.col("line_text")))
+        lines.where(~is_blank(line))
         .withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-        .withColumn("line_text", F.concat_ws("\n", missing_header, "line_text"))
+        .withColumn("line_text", F.concat_ws("\n", missing_header, guarded))
         .sortWithinPartitions(*piece, "line_no")
         .select(*piece, "line_text")
         .write.partitionBy(*piece)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.sources.case_files import DIALECT
-
-_SHARED_OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n"}
+# Inside a quoted field, a doubled quote stands for one quote.
+_SHARED_OPTIONS = {"escape": '"', "header": "true", "lineSep": "\n"}
 
 # Spark trims values by default when it writes CSV, which would merge padded names with others.
 _WRITE_OPTIONS = {

@@ -52,6 +52,11 @@ BROKEN_PAYLOADS = [
     payload() + b"]",
     payload() + b"," + payload() + b"]",
     b"{'estado': 'Grave'}",
+    payload(edad=float("nan")),
+    payload(edad=float("inf")),
+    payload(extra=[-float("inf")]),
+    payload() + b",null] junk",
+    payload() + b',{"_end":""}] junk',
 ]
 
 
@@ -96,8 +101,9 @@ def _cases() -> list[dict]:
 
 def _lines() -> list[dict]:
     together, later = datetime(2022, 8, 20), datetime(2022, 9, 11, 0, 30)
-    integers = ["+7", "-0", "007", " 7", "7.0", "2147483648", "-2147483648", "seven"]
+    integers = ["+7", "-0", "007", " 7", "7.0", "2147483648", "-2147483648", "seven", "٣٠"]
     ragged = ["", "   ", ",,,", HEADER, csv_line() + ",,extra", csv_line()[:40]]
+    ragged += ["\t", csv_line() + '"a\rb"', csv_line() + "ends in\r"]
     ages = [csv_line(edad=text) for text in integers]
     flood = [
         csv_line(

@@ -3,14 +3,21 @@
 import csv
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from casetide.operators.deliveries import validate_case_files
 from casetide.schemas import FILE_ORDER, RAW_COLUMNS
-from casetide.sources.case_files import parse_case_lines, read_cases_csv, restore_case_files
+from casetide.session import temporary_settings
+from casetide.sources.case_files import (
+    parse_case_lines,
+    read_cases_csv,
+    restore_case_files,
+    watch_cases_csv,
+)
 from casetide.sources.csv_outputs import store_csv, store_report_csv
-from tests.builders import HEADER, csv_line, frame, input_frame, raw_case
+from tests.builders import HEADER, csv_line, file_lines, frame, input_frame, raw_case
 from tests.odd_rows import NAMES, ODD_ROWS
-from tests.support import assert_rows
+from tests.support import assert_rows, values
 
 
 def loaded(spark, folder, lines, ending="\n", **options):
@@ -38,8 +45,48 @@ def test_no_record_is_lost_to_a_bad_field(spark, tmp_path):
 def test_header_is_skipped_unread_unless_checking_is_asked_for(spark, tmp_path):
     lines = [",".join(reversed(RAW_COLUMNS)), csv_line()]
     assert loaded(spark, tmp_path, lines) == [raw_case()]
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        loaded(spark, tmp_path, lines, enforceSchema="false")
+    assert loaded(spark, tmp_path, ["", csv_line()]) == [raw_case()]
+    assert loaded(spark, tmp_path, [HEADER, csv_line()], check_header=True) == [raw_case()]
+    with pytest.raises(PySparkException, match="Unexpected header"):
+        loaded(spark, tmp_path, lines, check_header=True)
+
+
+def test_rare_lines_give_one_row_each_from_files_streams_and_the_archive(spark, tmp_path):
+    expected = {
+        "\t": dict.fromkeys(RAW_COLUMNS) | {"fecha_reporte_web": "\t"},
+        csv_line() + '"one\rline"': raw_case(nom_grupo_="one\rline"),
+        csv_line() + "ends in\r": raw_case(nom_grupo_="ends in\r"),
+        csv_line(edad="٣٠"): raw_case(edad=None),
+        csv_line(edad=1) + "," * 300_000: raw_case(edad=1),
+        csv_line(edad=2) + ',"x"' * 300_000: raw_case(edad=2),
+    }
+    lines = input_frame(spark, "case_file_lines", file_lines(1, [HEADER, *expected]))
+    inbox, streamed, progress = (str(tmp_path / name) for name in ("inbox", "out", "progress"))
+    restore_case_files(lines, inbox)
+    writer = watch_cases_csv(spark, inbox).writeStream.trigger(availableNow=True)
+    writer.start(streamed, checkpointLocation=progress).awaitTermination()
+
+    archived = parse_case_lines(lines).drop(*FILE_ORDER)
+    for found in (read_cases_csv(spark, inbox), spark.read.parquet(streamed), archived):
+        assert_rows(found, [tuple(row.values()) for row in expected.values()])
+    audit = validate_case_files(lines).first()
+    assert (audit.data_lines, audit.bad_integer_lines, audit.long_lines) == (len(expected), 1, 2)
+
+
+@pytest.mark.parametrize("split_bytes", ["7k", "10m"])
+def test_only_first_lines_are_skipped_however_files_are_split(spark, tmp_path, split_bytes):
+    for name in "abc":
+        lines = [HEADER, *(csv_line(id_de_caso=f"{name}{n}") for n in range(300)), HEADER]
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "151",
+    }
+    with temporary_settings(spark, settings):
+        ids = values(read_cases_csv(spark, str(tmp_path)), "id_de_caso")
+    expected = [f"{name}{n}" for name in "abc" for n in range(300)] + ["id_de_caso"] * 3
+    assert sorted(ids) == sorted(expected)
 
 
 def test_long_extracts_are_restored_as_several_headered_files(spark, tmp_path):
