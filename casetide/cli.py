@@ -23,6 +23,7 @@ from casetide.sources.tables import store_table
 from casetide.sources.topics import Start, Topic, topic_at
 from casetide.streaming import alerts, case_state, monitors, routing, traffic
 from casetide.streaming.runtime import StreamJob
+from casetide.workspace import new_folder
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "departments": monitors.DepartmentMonitor,
@@ -78,6 +79,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _topic(args.topic, args).publish(encode_events(cases_to_events(raw)))
 
 
+def _progress(args: argparse.Namespace) -> dict:
+    return {"checkpoint": args.checkpoint, "interval_seconds": args.interval}
+
+
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
     topic = _topic(args.topic, args)
     job.run(topic.subscribe(job.spark, job.checkpoint, args.start), args.once)
@@ -85,9 +90,16 @@ def _follow(job: StreamJob, args: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a running count of the incoming reports per department."""
-    kind = monitors.CombinedMonitor if args.windowed else monitors.DepartmentMonitor
-    output = args.output or f"{args.checkpoint}/results"
-    _follow(kind(spark, output, checkpoint=args.checkpoint), args)
+    if args.wall_clock and not args.windowed:
+        raise UsageError("--wall-clock needs --windowed")
+    options = {"wall_clock": args.wall_clock} if args.windowed else {}
+    if args.output or args.checkpoint:
+        kind = monitors.CombinedMonitor if args.windowed else monitors.DepartmentMonitor
+        output = args.output or f"{args.checkpoint}/results"
+    else:
+        kind, output = monitors.ConsoleMonitor, new_folder(spark, "monitor")
+        options["windowed"] = args.windowed
+    _follow(kind(spark, output, **options, **_progress(args)), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,12 +113,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         if not _accepts(kind, "target"):
             raise UsageError(f"{args.job} takes no --target")
         extras["target"] = _topic(args.target, args)
-    _follow(kind(spark, args.output, checkpoint=args.checkpoint, **extras), args)
+    if args.salts is not None:
+        if not _accepts(kind, "salts") or args.salts < 1:
+            raise UsageError("--salts takes a positive number, and only for deaths")
+        extras["salts"] = args.salts
+    _follow(kind(spark, args.output, **extras, **_progress(args)), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a folder for CSV case files and append their clean rows to a table."""
-    job = routing.CaseFileIngest(spark, args.output, args.rules, checkpoint=args.checkpoint)
+    job = routing.CaseFileIngest(spark, args.output, args.rules, **_progress(args))
     job.run(watch_cases_csv(spark, args.input), args.once)
 
 
@@ -164,8 +180,9 @@ def _add_topic(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_progress(command: argparse.ArgumentParser, required: bool = False) -> None:
-    command.add_argument("--checkpoint", required=required, help="where progress is saved")
+def _add_progress(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--checkpoint", help="where progress is saved")
+    command.add_argument("--interval", type=float, default=0, help="seconds from batch to batch")
     command.add_argument("--once", action="store_true", help="stop at the input's present end")
 
 
@@ -206,9 +223,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     monitor = command("monitor", _monitor)
     _add_subscription(monitor)
-    _add_progress(monitor, required=True)
-    monitor.add_argument("--output", help="where the counts are stored")
+    _add_progress(monitor)
+    monitor.add_argument(
+        "--output", help="where counts are stored; without it and --checkpoint they are only shown"
+    )
     monitor.add_argument("--windowed", action="store_true", help="also count severities")
+    monitor.add_argument(
+        "--wall-clock", action="store_true", help="window by the time of processing, not of arrival"
+    )
 
     stream = command("stream", _stream, STREAM_JOBS)
     _add_subscription(stream)
@@ -216,6 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="the folder to write to")
     stream.add_argument("--history", help="the clean table, for totals and surges")
     stream.add_argument("--target", help=f"where forward-severe publishes: {_TOPIC_HELP}")
+    stream.add_argument("--salts", type=int, help="the side of the grid of tasks for deaths")
 
     ingest = command("ingest", _ingest)
     _add_files(ingest, cleans=True)

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import all_of, all_present
 from casetide.workspace import materialize
 
 TOP_DEPARTMENTS = 15
@@ -84,28 +83,41 @@ class CaseReports:
 
 
 def case_reports(clean: DataFrame) -> CaseReports:
-    """Compute all five reports, the total and the mean age in one pass over the cases."""
+    """Compute all five reports, the total and the mean age in one pass over the cases.
+
+    Where the cleaning rules let a key be null, null is a group. Unknown ages are not averaged.
+    """
     columns = [name for keys in REPORT_KEYS.values() for name in keys]
     cells = (
         with_report_month(clean)
         .groupBy(*columns)
-        .agg(F.count("*").alias("count"), F.sum("edad_anios").alias("years"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count("edad_anios").alias("with_age"),
+            F.sum("edad_anios").alias("years"),
+        )
     )
     totals = materialize(
         cells.groupingSets([*REPORT_KEYS.values(), ()], *columns).agg(
-            F.sum("count").alias("count"), (F.sum("years") / F.sum("count")).alias("mean_age")
+            F.sum("count").alias("count"),
+            F.try_divide(F.sum("years"), F.sum("with_age")).alias("mean_age"),
+            F.grouping_id().alias("rolled_up"),
         )
     )
 
+    def grouped_by(keys: tuple[str, ...]) -> DataFrame:
+        bits = "".join("0" if name in keys else "1" for name in columns)
+        return totals.where(F.col("rolled_up") == int(bits, 2))
+
     def report(name: str) -> DataFrame:
         keys = REPORT_KEYS[name]
-        counts = totals.where(all_present(*keys)).select(*keys, "count")
+        counts = grouped_by(keys).select(*keys, "count")
         if name == "cases_by_month":
             return order_by_month(counts)
         ordered = order_by_count(counts, *keys)
         return ordered.limit(TOP_DEPARTMENTS) if name == "cases_by_dept" else ordered
 
-    overall = totals.where(all_of(F.col(name).isNull() for name in columns)).first()
+    overall = grouped_by(()).first()
     return CaseReports(
         tables={name: report(name) for name in REPORT_KEYS},
         total_cases=overall["count"] if overall else 0,

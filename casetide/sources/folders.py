@@ -1,7 +1,13 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What reading a file raises if it and its checksums were not both written to the end.
+_TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,3 +55,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
     return system.isFile(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file. It is empty if the file is missing or was torn in writing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    try:
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() in _TORN_FILE_ERRORS:
+            return ""
+        raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, over any that is there."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())

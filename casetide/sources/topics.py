@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import ClassVar, Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +44,11 @@ def _since_epoch(moment: datetime, unit: timedelta) -> int:
     return (moment - datetime(1970, 1, 1)) // unit
 
 
+def _file_name() -> Column:
+    """The path of a row's file, without the scheme and host that readers spell differently."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "").alias("file")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, which needs Spark's Kafka connector. Publishing is at least once.
@@ -119,24 +124,21 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return self._addressed(reader.parquet(self.path))
+        return self._addressed(self._stored(spark))
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The stream of messages. ``latest`` means the end as it was at the job's first start."""
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        messages = self._addressed(reader.parquet(self._stream_path(spark)))
+        stored = reader.parquet(self._stream_path(spark))
         if start == "earliest":
-            return messages
+            return self._addressed(stored)
         if start == "latest":
-            first = self._first_end(spark, checkpoint)
-        else:
-            first = _since_epoch(start, timedelta(microseconds=1))
-        if first is None:
-            return messages
-        return messages.where(epoch_micros(F.col("arrived_at")) >= first)
+            messages = self._addressed(stored, _file_name())
+            return messages.join(self._backlog(spark, checkpoint), "file", "anti").drop("file")
+        first = _since_epoch(start, timedelta(microseconds=1))
+        return self._addressed(stored).where(epoch_micros(F.col("arrived_at")) >= first)
 
     def publish(self, messages: DataFrame) -> None:
         """Add a table of messages as new files."""
@@ -156,16 +158,19 @@ class FolderTopic:
         parent, slash, name = self.path.rpartition("/")
         return f"{parent}{slash}{{{name}}}"
 
-    def _first_end(self, spark: SparkSession, checkpoint: str) -> int | None:
-        """The microsecond after the backlog, saved so that a restart does not skip ahead."""
-        saved = VersionedTable(spark, f"{checkpoint}/start", "micros bigint")
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path)
+
+    def _backlog(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The files held at the first start, saved so that a restart does not skip ahead."""
+        saved = VersionedTable(spark, f"{checkpoint}/backlog", "file string")
         if not saved.exists():
-            end = epoch_micros(F.max("arrived_at")) + 1
-            saved.replace(self.read(spark).agg(end.alias("micros")), version=0)
-        return saved.read().first()["micros"]
+            saved.replace(self._stored(spark).select(_file_name()).distinct(), version=0)
+        return saved.read()
 
     @staticmethod
-    def _addressed(stored: DataFrame) -> DataFrame:
+    def _addressed(stored: DataFrame, *extras: Column) -> DataFrame:
         defaults = {
             "topic_partition": F.xxhash64("_metadata.file_name"),
             "topic_offset": F.col("_metadata.row_index"),
@@ -174,6 +179,7 @@ class FolderTopic:
         return stored.select(
             *(F.coalesce(name, default).alias(name) for name, default in defaults.items()),
             "payload",
+            *extras,
         )
 
 

@@ -1,104 +1,141 @@
 """Parquet tables that are updated by key without ever being half written.
 
-Every update goes to a numbered folder of its own and counts only once Spark has marked that folder
-complete. A job that dies in mid-write therefore leaves the previous version readable, and writing
-a version again, as a restarted stream does, changes nothing. Old folders are never removed here.
+A table is a list of *parts*, in which later rows replace earlier ones with the same key. A small
+manifest names the parts, and an update counts only once its manifest is written. Two manifests take
+turns: one for the current version and one for the version before. A job that dies in mid-write
+therefore leaves the last version readable, and a restarted stream can write its last batch again.
+
+The cost of an update does not depend on how many came before it. Parts are folded together only
+with parts of their own order of size, and a writer removes its parts once no manifest names them.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice, takewhile
+import json
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.columns import all_of
 from casetide.sources import folders
 
-# Makes a write end with a _SUCCESS file, even on a cluster that has turned those off.
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+ROWS_PER_SORTED_PAGE = 1_000
+
+
+class _Manifest(NamedTuple):
+    """A version, which of the two files holds it, and the number and bytes of each part."""
+
+    version: int
+    slot: int
+    parts: list[list[int]]
+
+
+_NEVER_WRITTEN = _Manifest(-1, 1, [])
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table made of its latest full snapshot and the changed rows stored since.
+    """A table with one writer, which can be read as it is and as it was one version earlier.
 
     Attributes:
         keys: the columns that identify a row. Null is a key value like any other.
-        merges_per_snapshot: how many merges may pile up before they are folded into a snapshot.
+        sorted_by: a key by which parts are sorted, so that a filter on it reads few pages.
+        parts_per_fold: how many parts must have piled up before they are folded into one.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
-    merges_per_snapshot: int = 20
+    sorted_by: str | None = None
+    parts_per_fold: int = 10
+    _own_parts: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, "snapshots", version)
+        self._update(rows, version, keep_rows=False)
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key, at a cost that follows the size of ``changes``."""
-        self._write(changes, "changes", version)
-        _, pending = self._parts(version)
-        if len(pending) >= self.merges_per_snapshot:
-            self.replace(self.read(version), version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, or the current ones. A table never written is empty."""
-        snapshot, pending = self._parts(version)
-        base = self._load("snapshots", snapshot).drop("version")
-        if not pending:
-            return base
-        changed = self._load("changes", pending)
-        if len(pending) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        changed = changed.select(*base.columns)
-        if not snapshot:
-            return changed
-        same_key = all_of(base[key].eqNullSafe(changed[key]) for key in self.keys)
-        return base.join(changed, same_key, "left_anti").union(changed)
+        self._update(changes, version, keep_rows=True)
+
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as of ``version``, or the current ones. A table never written is empty.
+
+        ``where`` is a condition on the keys, which is applied to each part as it is read.
+        """
+        return self._combined(self._as_of(self._manifests(), version).parts, where)
 
     def next_version(self) -> int:
         """The number after that of the last complete write; 0 for a table never written."""
-        snapshot, pending = self._parts(None)
-        return max(snapshot + pending, default=-1) + 1
+        return self._manifests()[-1].version + 1
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self.next_version() > 0
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        if version < self.next_version() - 1:
+    def _manifests(self) -> list[_Manifest]:
+        """The versions that can be read, oldest first. A manifest that was cut off is none."""
+        texts = (folders.read_text(self.spark, self._manifest_path(slot)) for slot in (0, 1))
+        found = sorted(_Manifest(**json.loads(text)) for text in texts if text.endswith("\n"))
+        return [_NEVER_WRITTEN, *found][-2:]
+
+    def _as_of(self, manifests: list[_Manifest], version: int | None) -> _Manifest:
+        reached = [found for found in manifests if version is None or found.version <= version]
+        if not reached:
             raise ValueError(
-                f"{self.path} is already past version {version}. "
+                f"{self.path} no longer holds version {version}. "
                 "A stream that starts with a new checkpoint needs a new output folder."
             )
-        writer = rows.write.options(**MARK_COMPLETE).mode("overwrite")
-        writer.parquet(self._folder(kind, version))
-
-    def _folder(self, kind: str, version: int | str) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The snapshot in force at ``version``, if any, and the merges that followed it."""
-        snapshot = list(islice(self._complete("snapshots", version), 1))
-        taken_at = max(snapshot, default=-1)
-        merges = takewhile(lambda number: number > taken_at, self._complete("changes", version))
-        return snapshot, list(merges)
-
-    def _complete(self, kind: str, up_to: int | None) -> Iterator[int]:
-        """The complete versions, newest first. Old folders are not opened unless asked for."""
-        found = folders.matching(self.spark, self._folder(kind, "*"))
-        for number in sorted((int(path.rpartition("=")[2]) for path in found), reverse=True):
-            is_wanted = up_to is None or number <= up_to
-            if is_wanted and folders.exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS"):
-                yield number
-
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
+        return reached[-1]
+
+    def _update(self, rows: DataFrame, version: int, keep_rows: bool) -> None:
+        manifests = self._manifests()
+        self._as_of(manifests[-1:], version)
+        before = self._as_of(manifests, version - 1)
+        number = 1 + max((part[0] for found in manifests for part in found.parts), default=-1)
+        parts = [*(before.parts if keep_rows else []), self._store(rows, number)]
+        for first in range(len(parts) - self.parts_per_fold + 1):
+            if parts[first][1] <= sum(size for _, size in parts[first + 1 :]):
+                parts[first:] = [self._store(self._combined(parts[first:]), number + 1)]
+                break
+        after = _Manifest(version, 1 - before.slot, parts)
+        text = json.dumps(after._asdict()) + "\n"
+        folders.write_text(self.spark, self._manifest_path(after.slot), text)
+        for superseded in self._own_parts - {part[0] for part in before.parts + after.parts}:
+            folders.remove(self.spark, self._part_path(superseded))
+            self._own_parts.remove(superseded)
+
+    def _store(self, rows: DataFrame, number: int) -> list[int]:
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(self.sorted_by).write
+            writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
+        writer.parquet(self._part_path(number), mode="overwrite")
+        self._own_parts.add(number)
+        return [number, folders.size_in_bytes(self.spark, self._part_path(number))]
+
+    def _combined(self, parts: list[list[int]], where: Column | None = None) -> DataFrame:
+        base = self._load(parts[:1], where).drop("part")
+        if len(parts) < 2:
+            return base
+        changed = self._load(parts[1:], where)
+        if len(parts) > 2:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("part"))
+            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        changed = changed.select(*base.columns)
+        same_key = all_of(base[key].eqNullSafe(changed[key]) for key in self.keys)
+        return base.join(changed, same_key, "left_anti").union(changed)
+
+    def _load(self, parts: list[list[int]], where: Column | None) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if versions:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, number) for number in versions))
+        if parts:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(self._part_path(number) for number, _ in parts))
+        return rows if where is None else rows.where(where)
+
+    def _part_path(self, number: int) -> str:
+        return f"{self.path}/part={number}"
+
+    def _manifest_path(self, slot: int) -> str:
+        return f"{self.path}/_manifest-{slot}.json"

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -85,12 +85,14 @@ class SevereToDeath(StreamJob):
 
     An outer stream join would hold back a death without a warning until the watermark has passed,
     and the last ones for ever. So every death is stored at once, beside the matches of an inner
-    join. A case is joined on a grid of ``salts`` by ``salts`` cells. Each death goes along one row
-    and each warning along one column, so they meet once and no cell holds a whole side.
+    join. A case is joined apart for each period of ``period_hours`` in which its deaths arrive, on
+    a grid of ``salts`` by ``salts`` cells. Each death goes along one row and each warning along one
+    column, so they meet once and no cell holds a whole side.
     """
 
     hours: int = 48
-    salts: int = 4
+    salts: int = 2
+    period_hours: int = 24
 
     # Format 3 keeps both sides of the join in one store per partition instead of four.
     settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
@@ -112,9 +114,17 @@ class SevereToDeath(StreamJob):
         deaths, warnings = side("death", "Fallecido"), side("warning", "Grave")
         every_line = F.explode(F.lit(list(range(self.salts))))
         warned_at = F.col("warning_time")
-        matches = deaths.withColumn("column", every_line).join(
-            warnings.withColumn("row", every_line),
+        expires_at = warned_at + F.make_dt_interval(hours=F.lit(self.hours))
+
+        def period(time: Column) -> Column:
+            return F.floor(F.unix_seconds(time) / (self.period_hours * 3600))
+
+        reached = F.explode(F.sequence(period(warned_at), period(expires_at)))
+        on_rows = deaths.withColumn("death_period", period(F.col("death_time")))
+        matches = on_rows.withColumn("column", every_line).join(
+            warnings.withColumn("warning_period", reached).withColumn("row", every_line),
             (F.col("death_id") == F.col("warning_id"))
+            & (F.col("death_period") == F.col("warning_period"))
             & (F.col("death_line") == F.col("row"))
             & (F.col("column") == F.col("warning_line"))
             & (F.col("death_time") >= warned_at)

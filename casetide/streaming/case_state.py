@@ -4,9 +4,11 @@ A case's events are reduced by aggregates that Spark combines before the shuffle
 floods the topic reaches its task as one row per input partition.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +19,7 @@ from casetide.operators.events import parse_events
 from casetide.operators.revisions import STATUS_LABELS, latest_cases
 from casetide.schemas import ADDRESS_SCHEMA, ARRIVAL_ORDER, CASE_ID, PLACE_FIELDS
 from casetide.sources import folders
-from casetide.sources.versioned import MARK_COMPLETE, VersionedTable
+from casetide.sources.versioned import VersionedTable
 from casetide.streaming.runtime import (
     BATCH_STAMP,
     STATE_ON_DISK,
@@ -28,6 +30,12 @@ from casetide.streaming.runtime import (
 )
 from casetide.workspace import cached
 
+ID_BUCKETS = 65_536
+MOST_BUCKET_RANGES = 512
+
+# Makes a write end with a _SUCCESS file, even on a cluster that has turned those off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class CaseStateTable(StreamJob):
     """Keeps one row per case from its latest report. A late, older report changes only counts."""
@@ -72,12 +80,26 @@ def _last_per_case(states: DataFrame) -> DataFrame:
     return states.groupBy(CASE_ID).agg(last).select(CASE_ID, "last.*")
 
 
+def in_buckets(buckets: Sequence[int]) -> Column:
+    """A condition that holds for the given buckets, as ranges that Parquet can skip pages by.
+
+    Where that would take more than `MOST_BUCKET_RANGES`, the narrowest gaps are read as well.
+    """
+    ordered = sorted(buckets)
+    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: MOST_BUCKET_RANGES - 1]
+    ends = sorted([ordered[0], *chain(*(g for g in gaps if g[1] > g[0] + 1)), ordered[-1]])
+    tests = [F.col("bucket").between(low, high) for low, high in zip(ends[::2], ends[1::2])]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 class ActiveCaseLoad(StreamJob):
     """Counts the active cases per department and severity, and takes out those that move on.
 
     A streaming aggregation cannot say what a row was before it changed, so each case's state is
-    kept in a table. A batch looks up its own cases there, subtracts their old states from the
-    counts and adds the new ones.
+    kept in a table, sorted by a hash bucket of its id. A batch reads only the buckets of its own
+    cases, subtracts their old states from the counts and adds the new ones.
     """
 
     needs_arrival_order = False
@@ -88,9 +110,9 @@ class ActiveCaseLoad(StreamJob):
         """The last state that each case was reported in."""
         schema = (
             f"{CASE_ID} string, arrived_at timestamp_ntz, {ADDRESS_SCHEMA}, "
-            "departamento_nom string, estado string, is_active boolean"
+            "departamento_nom string, estado string, is_active boolean, bucket int"
         )
-        return self.table("last_states", schema, CASE_ID)
+        return self.table("last_states", schema, CASE_ID, "bucket", sorted_by="bucket")
 
     @property
     def loads(self) -> VersionedTable:
@@ -104,6 +126,7 @@ class ActiveCaseLoad(StreamJob):
             .where(all_present(CASE_ID))
             .withColumn("estado", standard_label("estado"))
             .withColumn("is_active", standard_label("recuperado") == "Activo")
+            .withColumn("bucket", F.pmod(F.xxhash64(CASE_ID), ID_BUCKETS).cast("int"))
             .drop("recuperado")
         )
         return {"active_cases": states.writeStream.foreachBatch(self._apply)}
@@ -113,10 +136,12 @@ class ActiveCaseLoad(StreamJob):
             return cases.where("is_active").select(*self.group, F.lit(sign))
 
         with cached(_last_per_case(states)) as reported:
-            # Counting fills the cache, and its known size lets Spark avoid shuffling the table.
-            if not reported.count():
+            # This also fills the cache, whose known size lets Spark avoid shuffling the table.
+            buckets = reported.agg(F.collect_set("bucket")).first()[0]
+            if not buckets:
                 return
-            with cached(self.cases.read(batch_id - 1).join(reported, CASE_ID, "semi")) as before:
+            nearby = self.cases.read(batch_id - 1, where=in_buckets(buckets))
+            with cached(nearby.join(reported, CASE_ID, "semi")) as before:
                 after = _last_per_case(reported.unionByName(before))
                 self.cases.merge(after, batch_id)
                 loads = (

@@ -27,6 +27,7 @@ from casetide.streaming.runtime import (
     emit_complete,
     emit_updates,
     with_lateness_bound,
+    write_console,
 )
 from casetide.workspace import cached
 
@@ -59,6 +60,11 @@ def windowed_severity_counts(
     )
 
 
+def _severity_windows(messages: DataFrame, wall_clock: bool) -> DataFrame:
+    clock = None if wall_clock else F.col("arrived_at")
+    return windowed_severity_counts(with_processing_time(parse_events(messages, ["estado"]), clock))
+
+
 def order_by_window(counts: DataFrame) -> DataFrame:
     """Sort one emission of window counts by window, then severity."""
     return counts.orderBy("window_start", F.asc_nulls_last("estado"))
@@ -116,9 +122,7 @@ class SeverityMonitor(StreamJob):
         return self.table("severity_windows", WINDOW_SCHEMA, "window_start", "estado")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        clock = None if self.wall_clock else F.col("arrived_at")
-        events = with_processing_time(parse_events(stream, ["estado"]), clock)
-        return {"severities": emit_updates(windowed_severity_counts(events), self._emit)}
+        return {"severities": emit_updates(_severity_windows(stream, self.wall_clock), self._emit)}
 
     def _emit(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
@@ -136,11 +140,13 @@ class CombinedMonitor(StreamJob):
     """The department and severity monitors side by side, each with its own saved progress."""
 
     display_rows: int = DISPLAY_ROWS
+    wall_clock: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.departments = DepartmentMonitor(self.spark, self.output_dir, self.display_rows)
-        self.severities = SeverityMonitor(self.spark, self.output_dir, self.display_rows)
+        shared = self.spark, self.output_dir, self.display_rows
+        self.departments = DepartmentMonitor(*shared)
+        self.severities = SeverityMonitor(*shared, self.wall_clock)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {**self.departments.writers(stream), **self.severities.writers(stream)}
@@ -158,6 +164,27 @@ class CombinedMonitor(StreamJob):
         return severities.unionByName(departments, allowMissingColumns=True)
 
 
+@dataclass
+class ConsoleMonitor(StreamJob):
+    """Prints the department ranking, with ``windowed`` the changed windows too, and stores none."""
+
+    display_rows: int = DISPLAY_ROWS
+    windowed: bool = False
+    wall_clock: bool = False
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        counts = running_department_counts(parse_events(stream, [DEPARTMENT]))
+        ranking = order_by_count(counts, DEPARTMENT)
+        writers = {"departments": write_console(ranking, "complete", self.display_rows)}
+        if self.windowed:
+            windows = _severity_windows(stream, self.wall_clock)
+            writers["severities"] = write_console(windows, "update", self.display_rows)
+        return writers
+
+    def result(self) -> DataFrame:
+        return self.spark.range(0).drop("id")
+
+
 def _why_uncounted() -> Column:
     lag = micros_between(F.col("reported_at"), F.col("arrived_at"))
     return first_that_holds(

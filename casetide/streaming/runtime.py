@@ -83,13 +83,15 @@ class StreamJob(ABC):
     """One or more streaming queries that keep their results under ``output_dir``.
 
     Progress is saved under ``checkpoint``, by default beside the results. Started again with the
-    same two folders, a job continues where it stopped and neither loses nor repeats anything.
+    same two folders, a job continues where it stopped and neither loses nor repeats anything. A
+    batch starts every ``interval_seconds``, or by default as soon as there is input.
     """
 
     spark: SparkSession
     output_dir: str
     _: KW_ONLY
     checkpoint: str | None = None
+    interval_seconds: float = 0
 
     # Whether later batches must hold later arrivals. Order within a batch never matters.
     needs_arrival_order: ClassVar[bool] = True
@@ -98,6 +100,7 @@ class StreamJob(ABC):
 
     def __post_init__(self) -> None:
         self.checkpoint = self.checkpoint or self.path("checkpoint")
+        self._tables: dict[str, VersionedTable] = {}
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -115,18 +118,20 @@ class StreamJob(ABC):
         """Where the job keeps the named output."""
         return f"{self.output_dir}/{name}"
 
-    def table(self, name: str, schema: str, *keys: str) -> VersionedTable:
+    def table(self, name: str, schema: str, *keys: str, **layout) -> VersionedTable:
         """The named output as a table whose versions are the numbers of the batches."""
-        return VersionedTable(self.spark, self.path(name), schema, keys)
+        table = VersionedTable(self.spark, self.path(name), schema, keys, **layout)
+        return self._tables.setdefault(name, table)
 
     @contextmanager
     def running(self, stream: DataFrame, once: bool = False) -> Iterator[list[StreamingQuery]]:
         """Start the queries, and stop all of them when the block ends, however it ends."""
         queries = []
+        paced = {"processingTime": f"{round(self.interval_seconds * 1000)} milliseconds"}
         try:
             with temporary_settings(self.spark, self.settings):
                 for name, writer in self.writers(stream).items():
-                    triggered = writer.trigger(availableNow=True) if once else writer
+                    triggered = writer.trigger(**({"availableNow": True} if once else paced))
                     queries.append(triggered.start(checkpointLocation=f"{self.checkpoint}/{name}"))
             yield queries
         finally:

@@ -78,3 +78,14 @@ def test_start_applies_to_the_first_run_only(spark, tmp_path, start, expected):
         topic.publish(input_frame(spark, "case_messages", arrivals))
         log.run(topic.subscribe(spark, log.checkpoint, start), once=True)
     assert sorted(values(log.result(), "id_de_caso")) == expected
+
+
+def test_latest_is_a_position_so_tied_and_older_arrivals_count(spark, tmp_path):
+    arrivals = [0, 5, 5, 2, 5, 0]
+    sent = messages((minute(at), payload(id_de_caso=str(n))) for n, at in enumerate(arrivals))
+    topic = FolderTopic(str(tmp_path / "a topic"))
+    for published in (sent[:2], sent[2:4], sent[4:]):
+        topic.publish(input_frame(spark, "case_messages", published))
+        log = EventLog(spark, str(tmp_path / "log"))
+        log.run(topic.subscribe(spark, log.checkpoint, "latest"), once=True)
+    assert sorted(values(log.result(), "id_de_caso")) == ["2", "3", "4", "5"]

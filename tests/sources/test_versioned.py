@@ -1,9 +1,13 @@
 """Versioned tables are updated by key, all at once, and can be written again after a failure."""
 
+from collections import Counter
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from casetide.sources import versioned
 from casetide.sources.versioned import VersionedTable
 from tests.builders import frame
 from tests.support import assert_rows
@@ -13,7 +17,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), SCHEMA, ("key",), merges_per_snapshot=3)
+    return VersionedTable(spark, str(tmp_path), SCHEMA, ("key",), parts_per_fold=3)
 
 
 def rows(spark, content):
@@ -27,14 +31,14 @@ def test_table_never_written_is_empty(table):
 
 def test_every_version_equals_a_dictionary_with_the_same_updates(spark, table, tmp_path):
     updates = [{"a": 1, None: 1}, {}, {"a": None, "b": 2}, {None: 3}, {"b": 4, None: 4}]
-    for version, changes in enumerate(updates):
-        table.merge(rows(spark, changes), version)
-    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["version=2"]
-    assert table.next_version() == len(updates)
     expected = {}
     for version, changes in enumerate(updates):
+        table.merge(rows(spark, changes), version)
+        assert_rows(table.read(version - 1), list(expected.items()))
         expected |= changes
-        assert_rows(table.read(version), list(expected.items()))
+        assert_rows(table.read(), list(expected.items()))
+    assert table.next_version() == len(updates)
+    assert not (tmp_path / "part=0").exists()
 
 
 def test_failed_write_leaves_the_last_version_and_can_be_repeated(spark, table):
@@ -43,12 +47,86 @@ def test_failed_write_leaves_the_last_version_and_can_be_repeated(spark, table):
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         table.merge(failing, 1)
     assert_rows(table.read(), [("a", 1)])
-    for _ in range(2):
-        table.merge(rows(spark, {"b": 2}), 1)
+    for attempt in ({"c": 3}, {"b": 2}):
+        table.merge(rows(spark, attempt), 1)
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_manifest_that_was_cut_off_does_not_count(spark, table, tmp_path):
+    for version in range(2):
+        table.merge(rows(spark, {"a": version}), version)
+    manifest = tmp_path / "_manifest-1.json"
+    manifest.write_text(manifest.read_text()[:20])
+    assert_rows(table.read(), [("a", 0)])
+    table.merge(rows(spark, {"b": 1}), 1)
+    assert_rows(table.read(), [("a", 0), ("b", 1)])
+
+
 def test_stream_that_lost_its_checkpoint_cannot_rewrite_history(spark, table):
     table.replace(rows(spark, {"a": 1}), 5)
     with pytest.raises(ValueError, match="new output folder"):
         table.replace(rows(spark, {"a": 2}), 0)
+
+
+def test_parts_of_an_earlier_run_are_never_removed(spark, table, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, {"a": 0}), 0)
+    for version in range(1, 4):
+        table.replace(rows(spark, {"a": version}), version)
+    assert sorted(path.name for path in tmp_path.glob("part=*")) == ["part=0", "part=2", "part=3"]
+
+
+class StoreInMemory:
+    """Stands in for the file system, so that thousands of versions take no time."""
+
+    def __init__(self):
+        self.files, self.calls, self.bytes_written = {}, Counter(), 0
+
+    def rows_of(self, size):
+        def parquet(path, mode):
+            self.write_text(None, path, size)
+            self.bytes_written += size
+
+        return SimpleNamespace(write=SimpleNamespace(parquet=parquet))
+
+    def read_text(self, spark, path):
+        self.calls["read"] += 1
+        return self.files.get(path, "")
+
+    size_in_bytes = read_text
+
+    def write_text(self, spark, path, content):
+        self.calls["write"] += 1
+        self.files[path] = content
+
+    def remove(self, spark, path):
+        self.calls["remove"] += 1
+        del self.files[path]
+
+
+@pytest.fixture
+def store(monkeypatch):
+    store = StoreInMemory()
+    monkeypatch.setattr(versioned, "folders", store)
+    monkeypatch.setattr(
+        VersionedTable, "_combined", lambda _, parts: store.rows_of(sum(size for _, size in parts))
+    )
+    return store
+
+
+def test_update_makes_as_many_calls_after_5000_versions_as_after_10(store):
+    table, calls = VersionedTable(None, "table", SCHEMA), []
+    for version in range(5001):
+        store.calls.clear()
+        table.replace(store.rows_of(100), version)
+        calls.append(dict(store.calls))
+    assert calls[5000] == calls[10] and len(store.files) == 4
+
+
+def test_small_merges_stay_cheap_and_never_rewrite_a_large_base(store):
+    table = VersionedTable(None, "table", SCHEMA, ("key",))
+    table.replace(store.rows_of(10**9), 0)
+    for version in range(1, 5001):
+        table.merge(store.rows_of(100), version)
+        assert len(store.files) < 25
+    assert "table/part=0" in store.files and store.calls.total() < 8 * 5000
+    assert store.bytes_written - 10**9 < 12 * 5000 * 100

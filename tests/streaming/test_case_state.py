@@ -1,10 +1,13 @@
 """Jobs that follow single cases, when the reports of a case come in separate batches."""
 
-from casetide.streaming.case_state import ActiveCaseLoad, CaseStateTable
+from pyspark.sql import functions as F
+
+from casetide.sources.versioned import VersionedTable
+from casetide.streaming.case_state import ID_BUCKETS, ActiveCaseLoad, CaseStateTable, in_buckets
 from casetide.streaming.routing import EventCleaner
 from tests.builders import date_text, messages, minute, payload
 from tests.streaming.harness import send
-from tests.support import assert_rows
+from tests.support import assert_rows, values
 
 
 def test_late_older_report_does_not_overwrite_a_newer_one(spark, tmp_path):
@@ -31,6 +34,36 @@ def test_active_case_leaves_its_group_when_it_moves_or_recovers(spark, tmp_path)
         assert load.result().collect() == expected
 
 
+def test_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch):
+    sent = messages((minute(n), payload(id_de_caso=str(n), estado="Grave")) for n in range(11))
+    load, read, looked_up = ActiveCaseLoad(spark, str(tmp_path)), VersionedTable.read, []
+    send(load, sent[:1])
+    case_id = F.explode(F.sequence(F.lit(0), F.lit(499_999)).cast("array<string>"))
+    many = load.cases.read().withColumn("id_de_caso", case_id).withColumn("is_active", F.lit(False))
+    bucket = F.pmod(F.xxhash64("id_de_caso"), ID_BUCKETS).cast("int")
+    load.cases.replace(many.withColumn("bucket", bucket), version=0)
+
+    def watched(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        looked_up.extend([rows] * (table == load.cases))
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    send(load, sent[1:])
+    [lookup] = looked_up
+    assert {str(n) for n in range(1, 11)} <= {row.id_de_caso for row in lookup.collect()}
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 500_000
+    assert load.result().collect() == [("NORTE", "Grave", 11)]
+
+
+def test_condition_holds_for_all_buckets_however_many(spark):
+    buckets = {n * n % ID_BUCKETS for n in range(3000)}
+    candidates = spark.range(ID_BUCKETS).toDF("bucket")
+    assert buckets <= set(values(candidates.where(in_buckets(list(buckets))), "bucket"))
+    assert values(candidates.where(in_buckets([9, 3, 4])), "bucket") == [3, 4, 9]
+
+
 def test_quarantine_keeps_the_payload_as_it_was_sent(spark, tmp_path):
     # The first payload is corrupted on purpose.
     faulty = [(b"\xff{", "empty"), (payload(edad=None), "no_age")]

@@ -1,16 +1,27 @@
 """The commands from end to end: files in, files and exit status out."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
-from casetide import cli
-from casetide.batch import CLEAN_TABLE
+from casetide import DEFAULT_RULES, cli
+from casetide.batch import CLEAN_TABLE, run_batch
 from casetide.schemas import CLEAN_COLUMNS
-from casetide.streaming import runtime
-from tests.builders import HEADER, csv_line, date_text, day, raw_case, write_data_folder
+from casetide.streaming import monitors, runtime
+from tests.builders import (
+    HEADER,
+    NOON,
+    csv_line,
+    date_text,
+    day,
+    messages,
+    payload,
+    raw_case,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -61,6 +72,16 @@ def test_batch_stores_the_table_and_five_reports_however_often_it_runs(
     }
 
 
+def test_totals_hold_under_rules_that_keep_null_departments_and_ages(spark, tmp_path):
+    lines = [csv_line(edad=10), csv_line(edad=20), csv_line(departamento_nom=None, edad=60)]
+    lines += [csv_line(edad=None), csv_line(fecha_reporte_web="ayer")]
+    (tmp_path / "cases.csv").write_text("\n".join([HEADER, *lines]))
+    rules = replace(DEFAULT_RULES, required=("fecha_reporte",))
+    result = run_batch(spark, str(tmp_path / "cases.csv"), str(tmp_path / "out"), rules)
+    assert (result.reports.total_cases, result.reports.mean_age, result.rows_dropped) == (4, 30, 1)
+    assert result.reports.tables["cases_by_dept"].collect() == [("NORTE", 3, 1), (None, 1, 2)]
+
+
 def test_batch_fails_on_missing_input_and_on_a_failed_write(casetide, inbox, tmp_path, capsys):
     assert casetide("batch", tmp_path / "absent", tmp_path / "out") == 1
     assert "absent" in capsys.readouterr().err
@@ -86,6 +107,32 @@ def test_loaded_list_can_be_published_monitored_and_forwarded(
     assert spark.read.parquet(str(severe)).count() == 2
 
 
+@pytest.mark.parametrize("stores", [False, True])
+def test_monitor_can_use_the_wall_clock_and_only_print(casetide, tmp_path, capfd, stores):
+    write_data_folder(tmp_path, case_messages=messages([(NOON, payload())] * 3))
+    output = ["--output", tmp_path / "out"] * stores
+    monitor = ("monitor", tmp_path / "case_messages.parquet", "--start", "earliest", "--once")
+    assert casetide(*monitor, "--wall-clock") == 2
+    console = Mock(side_effect=lambda rows, mode, _: emit_shown(rows, mode))
+    with patch.object(monitors, "write_console", console):
+        assert casetide(*monitor, "--windowed", "--wall-clock", *output) == 0
+    printed = capfd.readouterr().out.replace(" ", "")
+    assert "|NORTE|3|" in printed and "|Leve|3|" in printed and str(NOON.date()) not in printed
+    assert (console.call_count, (tmp_path / "out").exists()) == (0 if stores else 2, stores)
+
+
+def emit_shown(rows, mode):
+    """Print from Python what the console sink would print from the JVM, where tests cannot see."""
+    return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: batch.show(20, False))
+
+
+def test_stream_takes_an_interval_and_a_grid(casetide, tmp_path):
+    with patch.object(cli, "_follow") as follow:
+        assert casetide("stream", "deaths", "topic", tmp_path, "--salts", 7, "--interval", 30) == 0
+    job = follow.call_args.args[0]
+    assert (job.salts, job.interval_seconds) == (7, 30)
+
+
 def test_ingest_appends_clean_rows(spark, casetide, inbox, tmp_path):
     assert casetide("ingest", inbox, tmp_path / "out", "--once") == 0
     assert spark.read.parquet(str(tmp_path / "out" / "cases")).count() == 3
