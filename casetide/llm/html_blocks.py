@@ -20,6 +20,7 @@ UNSEEN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADING_TAGS | {"blockquote", "p", "pre"}
 # The open elements that an element ends by starting, besides a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -50,14 +51,19 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries. ``parent`` numbers the enclosing element."""
+    """A run of text between two block boundaries.
+
+    Elements are numbered as they open. ``container`` has the numbers of the element that holds this
+    block and its siblings, and of all elements within that. ``furniture`` is the number of the
+    innermost element around the block that is marked as furniture, or 0.
+    """
 
     text: str
     link_density: float
     tag: str
-    parent: int
+    container: range
     in_article: bool
-    is_furniture: bool
+    furniture: int
 
 
 class _Element(NamedTuple):
@@ -68,8 +74,8 @@ class _Element(NamedTuple):
     block: int = 0
     in_link: bool = False
     in_article: bool = False
-    in_header: bool = False
-    is_furniture: bool = False
+    header: int = 0
+    furniture: int = 0
     is_unseen: bool = False
 
 
@@ -90,22 +96,25 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.open, self.open_tags, self.opened = [_Element()], Counter(), 0
+        self.last_inside: dict[int, int] = {}
         self.parts: list[str] = []
         self.link_chars, self.after_break = 0, False
 
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
             depth = self.open[-1].block
-            element, parent = self.open[depth], self.open[max(depth - 1, 0)]
+            element = self.open[depth]
+            container = self.open[depth - 1] if element.tag in TEXT_TAGS else element
+            first = 0 if container.tag in ("html", "body") else container.number
             is_title = element.in_article and element.tag in HEADING_TAGS
             self.blocks.append(
                 Block(
                     " ".join(words),
                     self.link_chars / sum(map(len, words)),
                     element.tag,
-                    parent.number,
+                    range(first, first),
                     element.in_article,
-                    element.is_furniture or (element.in_header and not is_title),
+                    max(element.furniture, 0 if is_title else element.header),
                 )
             )
         self.parts, self.link_chars, self.after_break = [], 0, False
@@ -114,7 +123,9 @@ class _BlockParser(HTMLParser):
         if self.open[-1].block >= depth:
             self.end_block()
         while len(self.open) > depth:
-            self.open_tags[self.open.pop().tag] -= 1
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
+            self.last_inside[closed.number] = self.opened
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -139,14 +150,15 @@ class _BlockParser(HTMLParser):
         is_main = "main" in (tag, attributes.get("role"))
         is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
         is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
+        inherited = _Element() if is_main else parent
         return _Element(
             tag,
             self.opened,
             len(self.open) if is_block else parent.block,
             parent.in_link or (tag == "a" and "href" in attributes),
             parent.in_article or is_article,
-            not is_main and (parent.in_header or "header" in names),
-            not is_main and (parent.is_furniture or bool(names - {"header"})),
+            self.opened if "header" in names else inherited.header,
+            self.opened if names - {"header"} else inherited.furniture,
             parent.is_unseen or tag in UNSEEN_TAGS or bool(is_hidden),
         )
 
@@ -173,6 +185,10 @@ class _BlockParser(HTMLParser):
             self.rawdata = ""
         super().close()
         self.end_block()
+        for place, block in enumerate(self.blocks):
+            first = block.container.start
+            whole = range(first, self.last_inside.get(first, self.opened) + 1)
+            self.blocks[place] = block._replace(container=whole)
 
 
 def page_blocks(html: str) -> list[Block]:

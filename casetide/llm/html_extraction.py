@@ -5,10 +5,12 @@ text. Prose is kept and links are dropped. Short blocks tell too little, so in t
 inherit the label of their nearest decided neighbours.
 
 Markup counts as evidence where a page has it: blocks marked as menus, adverts or comments are
-dropped, and the edges of a marked article count as kept neighbours.
+dropped, and the edges of the article count as kept neighbours. That is an element marked as such,
+or else one that holds both the headline and more text than any other.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.documents import whole_text
-from casetide.llm.html_blocks import HEADING_TAGS, Block, page_blocks
+from casetide.llm.html_blocks import HEADING_TAGS, TEXT_TAGS, Block, page_blocks
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -32,7 +34,6 @@ STOP_WORDS = frozenset(
     """.split()
 )
 PUNCTUATION = ".,;:!?\"'()«»“”¿¡"
-TEXT_TAGS = HEADING_TAGS | {"p", "pre", "blockquote"}
 
 SHORT_CHARS = 70
 LONG_CHARS = 200
@@ -46,7 +47,7 @@ GOOD, NEAR_GOOD, UNSURE, BAD = "good", "near good", "unsure", "bad"
 
 def _judge_alone(block: Block, stop_words: Collection[str]) -> str:
     """The first pass."""
-    if block.is_furniture or block.link_density > MOSTLY_LINKS:
+    if block.furniture or block.link_density > MOSTLY_LINKS:
         return BAD
     words = block.text.lower().split()
     density = sum(word.strip(PUNCTUATION) in stop_words for word in words) / len(words)
@@ -82,21 +83,46 @@ def _inherit(judged: Sequence[tuple[Block, str]], undecided: str, edge: str) ->
             elif block.tag in HEADING_TAGS:
                 stays = after[1] == GOOD or (block.tag == "h1" and kept[0] is None)
             else:
-                stays = block.tag in TEXT_TAGS and (kept[0] or block).parent == block.parent
+                stays = block.tag in TEXT_TAGS and (kept[0] or block).container == block.container
             label = GOOD if stays else BAD
         yield block, label
 
 
+def _headed_part(blocks: Sequence[Block], part_of: Callable[[Block], Hashable]) -> Hashable:
+    """The part of a page that has the most text outside links, if it has a headline too."""
+    chars = Counter()
+    for block in blocks:
+        if block.tag != "h1":
+            chars[part_of(block)] += len(block.text) * (1 - block.link_density)
+    largest = max(chars, key=chars.get, default=None)
+    is_headed = any(block.tag == "h1" and part_of(block) == largest for block in blocks)
+    return largest if is_headed and chars[largest] >= SHORT_CHARS else None
+
+
+def _checked_markup(blocks: list[Block]) -> list[Block]:
+    """Where no article is marked, see through a wrapper that looks like furniture, and mark one."""
+    if any(block.in_article and not block.furniture for block in blocks):
+        return blocks
+    if wrapper := _headed_part(blocks, lambda block: block.furniture):
+        blocks = [b._replace(furniture=0) if b.furniture == wrapper else b for b in blocks]
+    content = [block for block in blocks if not block.furniture]
+    article = _headed_part(content, lambda block: block.container)
+    if not article or not article.start:
+        return blocks
+    return [b._replace(in_article=True) if b.container.start in article else b for b in blocks]
+
+
 def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     """The blocks of a page's article, in page order, one to a line."""
-    judged = [(block, _judge_alone(block, stop_words)) for block in page_blocks(html)]
+    blocks = _checked_markup(page_blocks(html))
+    judged = [(block, _judge_alone(block, stop_words)) for block in blocks]
     inside = {label for block, label in judged if block.in_article} - {BAD}
     outside = {label for block, label in judged if not block.in_article}
-    has_title = any(block.in_article and block.tag == "h1" for block, _ in judged)
+    has_title = any(block.in_article and block.tag == "h1" for block in blocks)
     edge = BAD
-    if inside - {UNSURE} or (inside and (has_title or GOOD not in outside)):
+    if GOOD in inside or (inside and (has_title or GOOD not in outside)):
         edge = GOOD
-        judged = [pair for pair in judged if pair[0].in_article and not pair[0].is_furniture]
+        judged = [pair for pair in judged if pair[0].in_article and not pair[0].furniture]
     elif GOOD not in outside:
         judged = [(block, GOOD if label == NEAR_GOOD else label) for block, label in judged]
     for undecided in (NEAR_GOOD, UNSURE):

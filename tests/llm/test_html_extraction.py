@@ -34,6 +34,14 @@ def test_without_markup_short_blocks_follow_their_neighbours():
     assert main_text(page).split("\n") == ["Flood", FIRST, "Short.", SECOND, "The end."]
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<form>", '<div class="page sidebar-left">'])
+def test_element_with_the_headline_and_most_text_is_the_article(wrapper):
+    page = f"""<body>{wrapper}<div class="a1"><p>{OTHER}</p></div><aside>{OTHER}</aside>
+    <div class="b2"><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><ul><li>One<li>Two</ul></div>
+    <div class="c3"><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div>"""
+    assert main_text(page).split("\n") == ["Flood", FIRST, SECOND, "One", "Two"]
+
+
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
