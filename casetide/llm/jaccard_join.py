@@ -6,9 +6,9 @@ two shingles of its prefix, which few other sets have, however common each shing
 has too many of those, and scans the inverted lists of its prefix instead. The size that parts them
 is the one with the least estimated cost. A subset or a list is a *bucket* of sets.
 
-The pairs of a bucket are never all listed. Its sets are first compared with one of them, which joins
-up near copies in linear work. Then only sets that are still in different groups are compared, so no
-link is lost that could change a group.
+The pairs of a bucket are never all listed. Its sets are first compared with one of them, which
+joins up near copies in linear work. Then only sets that are still in different groups are compared,
+so no link is lost that could change a group.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetide.llm.documents import attach, whole_text
 from casetide.llm.shingles import shingle_counters, shingle_sets
@@ -38,29 +39,31 @@ def _text_digest() -> Column:
 
 
 def _prefixes(texts: DataFrame, shingle_words: int, percent: int, n_counters: int) -> DataFrame:
-    """Each set's ``id``, ``size`` and ``prefix``, and about how many entries its lists have."""
+    """Replace each text by its set's ``size`` and ``prefix``, and the entries of its buckets.
+
+    Those are estimated for its lists and for its subsets. Shingles come in passages, so a subset is
+    taken to be as common as the rarer of its two.
+    """
     counters = texts.sparkSession.sparkContext.broadcast(
         shingle_counters(texts, shingle_words, n_counters)
     )
     background = float(counters.value.mean())
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(shingles: np.ndarray) -> tuple:
+        counts = counters.value.take(shingles & (n_counters - 1))
+        ranked = np.sort(counts.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
+        rarest = ranked[: len(counts) * (100 - percent) // 100 + OVERLAP].astype(np.uint32)
+        entries = np.maximum(counts[rarest] - background, 1).cumsum()
+        return len(shingles), shingles[rarest], entries[-1:].sum(), entries[:-1].sum()
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sizes, prefixes, entries = [], [], []
-            for shingles in shingle_sets(chunk["text"], shingle_words):
-                counts = counters.value.take(shingles & (n_counters - 1))
-                places = np.arange(len(counts), dtype=np.uint64)
-                ranked = np.sort(counts.astype(np.uint64) << 32 | places)
-                rarest = ranked[: len(counts) * (100 - percent) // 100 + OVERLAP].astype(np.uint32)
-                sizes.append(len(shingles))
-                prefixes.append(shingles[rarest])
-                entries.append(np.maximum(counts[rarest] - background, 1).sum())
-            lists = pa.array(prefixes, pa.list_(pa.int64()))
-            yield pa.record_batch([chunk["id"], sizes, lists, entries], names)
-
-    names = ["id", "size", "prefix", "entries"]
-    schema = "id long, size long, prefix array<long>, entries double"
-    return texts.select("id", "text").mapInArrow(describe, schema)
+            added = map(list, zip(*map(describe, shingle_sets(chunk["text"], shingle_words))))
+            yield pa.record_batch([*chunk.drop_columns("text").columns, *added], schema.names)
+
+    added_types = "size long, prefix array<long>, in_lists double, in_subsets double"
+    schema = StructType.fromDDL(f"{texts.drop('text').schema.toDDL()}, {added_types}")
+    return texts.mapInArrow(describe_all, schema)
 
 
 def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
@@ -76,10 +79,8 @@ def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
 
 def _choose_boundary(prefixes: DataFrame) -> int:
     """Estimate the costs in bands of sizes, four to each doubling."""
-    length = F.size("prefix").cast("double")
-    subsets, scans = length * (length - 1) / 2, length + F.col("entries")
     bands = prefixes.groupBy(F.floor(4 * F.log2(F.col("size") + 1)).alias("band"))
-    costs = bands.agg(F.max("size"), F.sum(subsets), F.sum(scans)).drop("band")
+    costs = bands.agg(F.max("size"), F.sum("in_subsets"), F.sum("in_lists")).drop("band")
     return cheapest_boundary(costs.collect())
 
 
@@ -211,7 +212,7 @@ def _text_groups(
         prefixes = store(_prefixes(texts, shingle_words, percent, n_counters))
         boundary = boundary or _choose_boundary(prefixes)
         links = _links(texts, prefixes, shingle_words, percent, boundary, store)
-        sets = _with_group(texts.drop("text").join(prefixes.select("id", "size"), "id"), links)
+        sets = _with_group(prefixes.select("id", "doc_id", "digest", "size"), links)
         first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
         sets = materialize(sets.withColumn("own", first))
         leaders = sets.groupBy("group").agg(F.min("own").alias("leader"), F.count("*").alias("n"))
