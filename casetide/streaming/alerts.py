@@ -91,8 +91,8 @@ class SevereToDeath(StreamJob):
     """
 
     hours: int = 48
-    salts: int = 2
-    period_hours: int = 24
+    salts: int = 3
+    period_hours: int = 48
 
     # Format 3 keeps both sides of the join in one store per partition instead of four.
     settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
