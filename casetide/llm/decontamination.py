@@ -248,7 +248,8 @@ def find_contamination(
 
     Items that are null or have under ``shortest_item`` characters prove no leak and match nothing.
     Repeated items count once; items with the same text and other ids all match. Null and empty
-    documents are clean, as are all if the benchmark is empty. An empty table gives an empty result.
+    documents are clean, as are all if the benchmark is empty. Long texts are searched whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _with_matches(docs, benchmark, error_percent, shortest_item, shard_chars).select(
         "row.doc_id",

@@ -145,7 +145,8 @@ def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """The digest of a text under the `entropy_ranks` of a corpus.
 
     Equal texts have equal digests. That of a null or empty text is empty, and every other text has
-    one feature at least. Of equally rare windows, the leftmost wins.
+    one feature at least; a long text gets as many filters as it needs. Of equally rare windows, the
+    leftmost wins. As an expression, it is not affected by other rows or columns.
     """
 
     @F.arrow_udf("string")

@@ -135,7 +135,8 @@ def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS
 
     Each page is judged by itself and nothing is shuffled, so repeated rows give repeated results
     and null ids or URLs pass through. The text is empty if the page is null, empty or has no
-    article. Other columns are ignored. An empty table gives an empty result.
+    article. Long pages are read whole, and of two equally large parts the earlier is preferred.
+    Other columns are ignored. An empty table gives an empty result.
     """
 
     @F.arrow_udf("string")

@@ -236,7 +236,8 @@ def similar_groups(
 
     A null, empty or blank text has no shingles and links with nothing, not even its copies. Ids
     only label rows: repeated rows get the same result, and a component has a null id only if none
-    of its rows has another. An empty table gives an empty result.
+    of its rows has another. Long texts are compared whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     groups = _text_groups(docs, shingle_words, percent, boundary, n_counters)
     rows = docs.select(F.col("doc_id").cast("long"), _text_digest())

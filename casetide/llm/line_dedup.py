@@ -86,7 +86,8 @@ def report_boilerplate(
 
     Pages of a site with the same text, such as repeated rows, count as one page: copying an
     article does not make it boilerplate. Rows without a site form one site. A null or empty text
-    has no lines. An empty table gives an empty result.
+    has no lines, and a long one is read whole. Other columns are ignored. An empty table gives an
+    empty result.
     """
     return _with_kept_lines(docs, site, ratio, fewest_pages).select(
         "row.doc_id",

@@ -84,7 +84,8 @@ def plan_mix(
 
     The null source is a source like any other. Documents without words and sources without a
     weight are never taken. Repeated rows are drawn together and get equal copies. Ties in size are
-    broken by a hash of ``seed``, so reruns agree. An empty table gives an empty plan.
+    broken by a hash of ``seed``, so reruns agree. A document is taken whole however long it is,
+    other columns are ignored, and an empty table gives an empty plan.
     """
     drawn = _draw(docs, weights, share, most_repeats, seed)
     each_row = drawn.select("*", F.explode(F.sequence(F.lit(1), "n_rows")))
@@ -94,7 +95,7 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: float = 3, seed: int = 0
 ) -> DataFrame:
-    """The mix itself: each row of ``docs``, as often as `plan_mix` takes it."""
+    """The mix itself: each row of ``docs`` with all its columns, as often as `plan_mix` says."""
     drawn = _draw(docs, weights, share, most_repeats, seed)
     taken = drawn.where(F.col("copies") > 0).select("group", "key", "copies")
     rows = attach(docs, taken, [_source_group(), document_key()], "inner")

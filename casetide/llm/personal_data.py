@@ -196,7 +196,8 @@ def find_personal_data(
     A term is marked in the texts that hold an entity of which it discloses more than ``threshold``;
     a tie is not marked. They must occur together in ``fewest_texts`` different texts, because a few
     meetings may be chance, and copies or repeated rows are no further evidence. Texts without an
-    entity are never changed. A null text is empty. An empty table gives an empty result.
+    entity are never changed. A null text is empty, and a long one is searched whole. Other columns
+    are ignored. An empty table gives an empty result.
     """
     text = replace_spans(whole_text("row.text"), F.col("spans")).alias("text")
     return _with_spans(docs, threshold, fewest_texts).select("row.doc_id", "spans", text)

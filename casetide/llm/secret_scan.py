@@ -174,7 +174,8 @@ def scan_secrets(
     ``is_secret``. Values are left out, so that the report is no leak itself.
 
     A tie with ``threshold`` counts as a secret. Null and empty texts have no candidates, and a null
-    path says nothing. Repeated rows repeat their findings. An empty table gives an empty result.
+    path says nothing. Repeated rows repeat their findings. Long texts are searched whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     is_secret = (F.col("probability") >= threshold).alias("is_secret")
     scored = score_findings(secret_candidates(docs, path), model)

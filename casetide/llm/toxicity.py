@@ -310,7 +310,8 @@ def score_toxicity(
 
     A text is toxic if the probability of the last category is above ``threshold``; a tie is not.
     Null and empty texts hold no features and get the probabilities of a text with no telling
-    word. Repeated rows give repeated results, and an empty table an empty one.
+    word. Long texts are read whole, and other columns are ignored. Repeated rows give repeated
+    results, and an empty table an empty one.
     """
     scored = docs.select("doc_id", category_probabilities(F.col("text"), chain).alias("scores"))
     return scored.select(
