@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, and returns rows with the same columns.
 Every result is written to the shared folder and read from there, so a lost executor costs no more
 than the stage that is running.
+
+All stages read long texts whole, pass extra columns on whatever their names, accept nulls in any
+column, and leave an empty table empty. Repeated rows share their fate, until the third stage keeps
+one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
