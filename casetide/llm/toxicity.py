@@ -39,6 +39,8 @@ MOST_DILUTION = 8
 MOST_FEATURES = 2_000
 # A feature needs this G statistic for a category, which chance gives to about one in 100,000.
 LEAST_EVIDENCE = 19.5
+# It must also be this many times as common there, which rules out words that only go with length.
+LEAST_LIFT = 4
 RIDGE = 0.02
 NEWTON_STEPS = 25
 GRADIENT_STEPS = 30
@@ -127,7 +129,7 @@ def _telling_features(texts: _Features, truth: np.ndarray, is_used: np.ndarray)
 
     apart = log_likelihood(hits, holders) + log_likelihood(positives - hits, total - holders)
     evidence = 2 * (apart - log_likelihood(positives, total))
-    evidence[hits * total <= holders * positives] = 0
+    evidence[hits * (total - positives) <= LEAST_LIFT * (holders - hits) * positives] = 0
     best = np.argsort(-evidence, kind="stable")[:MOST_FEATURES]
     return np.sort(candidates[best[evidence[best] >= LEAST_EVIDENCE]]).astype(np.int32)
 
@@ -156,10 +158,11 @@ def _fit_link(texts: _Features, earlier: np.ndarray, truth: np.ndarray, weight:
             lambda change: totals(curvature * margins(change)) + RIDGE * change,
             totals(weight * (truth - chance)) - RIDGE * values,
         )
-        while loss(values + step) > loss(values):
+        before = loss(values)
+        while (after := loss(values + step)) > before:
             step /= 2
         values += step
-        if np.abs(step).max() < 1e-3:
+        if after > 0.999 * before:
             break
     return Link(features, values[: len(features)], values[len(features) : -1], float(values[-1]))
 
