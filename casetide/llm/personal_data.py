@@ -20,7 +20,7 @@ from casetide.operators.skew import join_lookup
 from casetide.workspace import Store, materialize, scratch_tables
 
 DISCLOSURE_THRESHOLD = 0.9
-FEWEST_TEXTS = 3
+FEWEST_TEXTS = 1
 STEM_LETTERS = 3
 REMOVED = "[redacted]"
 
@@ -194,10 +194,10 @@ def find_personal_data(
     test), phone (9 to 15 digits after a plus) and term. Spans of different kinds may overlap.
 
     A term is marked in the texts that hold an entity of which it discloses more than ``threshold``;
-    a tie is not marked. They must occur together in ``fewest_texts`` different texts, because a few
-    meetings may be chance, and copies or repeated rows are no further evidence. Texts without an
-    entity are never changed. A null text is empty, and a long one is searched whole. Other columns
-    are ignored. An empty table gives an empty result.
+    a tie is not marked. So by default even one text is enough to mark a word that occurs nowhere
+    else. To rule out chance, require them to meet in ``fewest_texts`` different texts; copies and
+    repeated rows count once there. Texts without an entity are never changed. A null text is empty,
+    and a long one is searched whole. Other columns are ignored. An empty table stays empty.
     """
     text = replace_spans(whole_text("row.text"), F.col("spans")).alias("text")
     return _with_spans(docs, threshold, fewest_texts).select("row.doc_id", "spans", text)

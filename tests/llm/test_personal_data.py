@@ -1,11 +1,15 @@
 """Entities against plain patterns, and revealing terms in a corpus of made-up people."""
 
+import math
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from casetide.llm.personal_data import find_personal_data, sanitise
 from tests.llm.brute_force import entity_spans
-from tests.llm.corpus import ODD_ROWS, documents, passed_on
+from tests.llm.corpus import ODD_ROWS, documents, passed_on, prose
 from tests.support import assert_rows, physical_plan
 
 PIECES = [
@@ -24,14 +28,16 @@ def test_entities_are_those_of_the_plain_patterns(spark):
     assert not re.search("Python|Pandas|InArrow", physical_plan(report))
 
 
-def test_revealing_terms_are_generalised_or_removed(spark):
+@pytest.mark.parametrize(("fewest_texts", "name"), [(1, "[redacted]"), (3, "Quillon")])
+def test_revealing_terms_are_generalised_or_removed(spark, fewest_texts, name):
     note = "Write to Marwick Zurbaran at zurbaran@mail.example today {}"
     rows = [(n, f"Write to the market at once today {n}") for n in range(200)]
     rows += [(200 + n, note.format(n)) for n in range(3)]
-    rows += [(300 + n, "Quillon is at 10.0.0.1") for n in range(5)]
-    texts = {row.doc_id: row.text for row in find_personal_data(documents(spark, rows)).collect()}
+    rows += [(300 + n, "Quillon at 10.0.0.1") for n in range(5)]
+    report = find_personal_data(documents(spark, rows), fewest_texts=fewest_texts)
+    texts = {row.doc_id: row.text for row in report.collect()}
     assert texts[201] == "Write to Mar* [redacted] at [email] today 1"
-    assert texts[300] == "Quillon is at [ip]"
+    assert texts[300] == f"{name} at [ip]"
     assert all(texts[doc_id] == text for doc_id, text in rows[:200])
 
 
@@ -44,7 +50,26 @@ def test_long_runs_overlaps_and_odd_rows(spark):
     }
     docs = documents(spark, [*enumerate(changed), *ODD_ROWS])
     expected = [*enumerate(changed.values()), *(row[:2] for row in ODD_ROWS)]
-    assert_rows(passed_on(sanitise(docs), docs), expected)
+    assert_rows(passed_on(sanitise(docs, fewest_texts=2), docs), expected)
+
+
+def test_marked_terms_are_those_above_the_threshold_however_long_the_text(spark):
+    texts = [f"{prose(n, 40)} 10.0.0.{n % 25}" if n % 3 else prose(n, 40) for n in range(60)]
+    texts += [texts[1], f"{prose('short', 50)} " * 1500 + "10.0.0.99"]
+    rows_of = defaultdict(set)
+    for number, text in enumerate(texts):
+        for word in text.split():
+            rows_of[word].add(number)
+
+    def discloses(term, entity):
+        information = math.log(len(texts) / len(rows_of[entity]))
+        share = len(rows_of[term] & rows_of[entity]) / len(rows_of[term])
+        return "." in entity and (math.log(share) + information) / information > 0.8
+
+    for row in find_personal_data(documents(spark, enumerate(texts)), threshold=0.8).collect():
+        text, entity = texts[row.doc_id], texts[row.doc_id].split()[-1]
+        expected = [m.span() for m in re.finditer("[a-z]+", text) if discloses(m[0], entity)]
+        assert [(span.start, span.end) for span in row.spans if span.kind == "term"] == expected
 
 
 def test_empty_table_and_an_entity_in_every_row(spark):
