@@ -158,6 +158,12 @@ def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     return digest(F.coalesce(text, F.lit("")))
 
 
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, and the `fingerprint` of its text under the ranks of this corpus."""
+    digest = fingerprint(F.col("text"), entropy_ranks(docs))
+    return docs.select("doc_id", digest.alias("fingerprint"))
+
+
 def _compare(one: bytes, other: bytes) -> float:
     if one == other or not one or not other:
         return float(one == other)

@@ -12,6 +12,7 @@ so no link is lost that could change a group.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -180,39 +181,62 @@ def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
     return join_lookup(rows, components, ["id"]).withColumn("group", F.coalesce("group", "id"))
 
 
-def _links(
-    texts: DataFrame,
-    prefixes: DataFrame,
-    shingle_words: int,
-    percent: int,
-    boundary: int,
-    store: Store,
-) -> DataFrame:
-    """Enough pairs of similar sets to connect all that are similar."""
-    entries = store(_shared_entries(_bucket_entries(prefixes, percent, boundary)))
-    with_pivots = store(_voted_pairs(_meet_pivots(entries), percent, boundary))
-    first_links = store(_similar(with_pivots, texts, shingle_words, percent))
-    across = _voted_pairs(_meet_other_groups(_with_group(entries, first_links)), percent, boundary)
-    untried = store(across.join(with_pivots, ["one", "other"], "anti"))
-    return first_links.union(store(_similar(untried, texts, shingle_words, percent)))
+@dataclass
+class _SetIndex:
+    """The stored tables of a corpus: its distinct texts, their prefixes and the shared buckets."""
+
+    docs: DataFrame
+    shingle_words: int
+    percent: int
+    boundary: int | None
+    n_counters: int
+    store: Store
+
+    def __post_init__(self) -> None:
+        if not 50 < self.percent <= 100:
+            raise ValueError("percent must be from 51 to 100")
+        self.texts = self.store(
+            self.docs.groupBy(_text_digest())
+            .agg(F.min("doc_id").cast("long").alias("doc_id"), F.first(whole_text()).alias("text"))
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        self.prefixes = self.store(
+            _prefixes(self.texts, self.shingle_words, self.percent, self.n_counters)
+        )
+        self.boundary = self.boundary or _choose_boundary(self.prefixes)
+        entries = _bucket_entries(self.prefixes, self.percent, self.boundary)
+        self.entries = self.store(_shared_entries(entries))
+
+    def candidates(self, met: DataFrame) -> DataFrame:
+        """The pairs that met often and early enough to be similar."""
+        return _voted_pairs(met, self.percent, self.boundary)
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The stored ``pairs`` that are similar."""
+        return self.store(_similar(pairs, self.texts, self.shingle_words, self.percent))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough pairs of similar sets to connect all that are similar."""
+        with_pivots = self.store(self.candidates(_meet_pivots(self.entries)))
+        first_links = self.verified(with_pivots)
+        across = self.candidates(_meet_other_groups(_with_group(self.entries, first_links)))
+        untried = self.store(across.join(with_pivots, ["one", "other"], "anti"))
+        return first_links.union(self.verified(untried))
+
+    def all_links(self) -> DataFrame:
+        """Every pair of similar sets."""
+        met = _meet_other_groups(self.entries.withColumn("group", F.col("id")))
+        return self.verified(self.store(self.candidates(met)))
 
 
 def _text_groups(
     docs: DataFrame, shingle_words: int, percent: int, boundary: int | None, n_counters: int
 ) -> DataFrame:
     """For each distinct text: ``digest``, ``size``, and its group's ``leader``."""
-    if not 50 < percent <= 100:
-        raise ValueError("percent must be from 51 to 100")
     with scratch_tables(docs.sparkSession, "similar") as store:
-        texts = store(
-            docs.groupBy(_text_digest())
-            .agg(F.min("doc_id").cast("long").alias("doc_id"), F.first(whole_text()).alias("text"))
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        prefixes = store(_prefixes(texts, shingle_words, percent, n_counters))
-        boundary = boundary or _choose_boundary(prefixes)
-        links = _links(texts, prefixes, shingle_words, percent, boundary, store)
-        sets = _with_group(prefixes.select("id", "doc_id", "digest", "size"), links)
+        index = _SetIndex(docs, shingle_words, percent, boundary, n_counters, store)
+        links = index.connecting_links()
+        sets = _with_group(index.prefixes.select("id", "doc_id", "digest", "size"), links)
         first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
         sets = materialize(sets.withColumn("own", first))
         leaders = sets.groupBy("group").agg(F.min("own").alias("leader"), F.count("*").alias("n"))
@@ -248,6 +272,23 @@ def similar_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
+    """Every link between two different texts, as the least ids ``doc_id`` <= ``other_id`` of each.
+
+    Copies are not expanded, but ``n`` near copies have up to ``n * (n - 1) / 2`` links; where the
+    groups are enough, use `similar_groups`, which treats odd rows in the same way.
+    """
+    with scratch_tables(docs.sparkSession, "similar") as store:
+        index = _SetIndex(docs, shingle_words, percent, None, COUNTERS, store)
+        links, labels = index.all_links(), index.prefixes.select("id", "doc_id")
+        for side in ("one", "other"):
+            links = links.join(labels.toDF(side, f"{side}_id"), side)
+        ids = F.array_sort(F.array("one_id", "other_id"))
+        return materialize(links.select(ids[0].alias("doc_id"), ids[1].alias("other_id")))
+
+
 def drop_similar(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:

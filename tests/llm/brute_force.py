@@ -30,14 +30,18 @@ def kept_words(rows: list[tuple], window: int) -> dict[tuple, list[str]]:
     return kept
 
 
+def shingles_of(text: str | None, length: int) -> set[str]:
+    """The runs of ``length`` words, or all words if they are fewer, with A to Z in lower case."""
+    words = words_of((text or "").encode().lower().decode())
+    starts = range(max(len(words) - length + 1, bool(words)))
+    return {" ".join(words[start : start + length]) for start in starts}
+
+
 def jaccard_components(rows: list[tuple], length: int, percent: int) -> list[tuple]:
     """Id, number of shingles and least connected id of each row, by comparing all pairs."""
-    sets, holders = [], defaultdict(set)
-    for number, row in enumerate(rows):
-        words = words_of((row[1] or "").encode().lower().decode())
-        starts = range(max(len(words) - length + 1, bool(words)))
-        sets.append({" ".join(words[start : start + length]) for start in starts})
-        for shingle in sets[-1]:
+    sets, holders = [shingles_of(row[1], length) for row in rows], defaultdict(set)
+    for number, shingles in enumerate(sets):
+        for shingle in shingles:
             holders[shingle].add(number)
     groups = [{number} for number in range(len(rows))]
     for one, shingles in enumerate(sets):

@@ -74,6 +74,5 @@ def test_likeness_follows_the_shared_part(spark, ranks):
 
 def test_empty_table_still_gives_a_ranking(spark):
     empty = documents(spark, [])
-    ranks = entropy_ranks(empty)
-    assert ranks.tolist() == list(range(1024))
-    assert empty.select(fingerprint(F.col("text"), ranks)).collect() == []
+    assert entropy_ranks(empty).tolist() == list(range(1024))
+    assert fingerprints.fingerprint_documents(empty).collect() == []

@@ -1,12 +1,13 @@
 """The similarity join against comparing all pairs, wherever the boundary between sizes lies."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from casetide.llm import jaccard_join
-from casetide.llm.jaccard_join import cheapest_boundary, drop_similar, similar_groups
-from tests.llm.brute_force import jaccard_components
+from casetide.llm.jaccard_join import cheapest_boundary, drop_similar, similar_groups, similar_pairs
+from tests.llm.brute_force import jaccard_components, shingles_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, passed_on, prose
 from tests.support import assert_rows
 
@@ -35,6 +36,18 @@ def test_groups_are_those_of_all_links(spark, words, percent, boundary, n_counte
     assert_rows(found, jaccard_components(rows, words, percent))
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    rows = [row[:2] for row in corpus() if row[0] is not None]
+    least_ids = {text: doc_id for doc_id, text in reversed(rows)}
+    sets = [(doc_id, shingles_of(text, 5)) for text, doc_id in least_ids.items()]
+    expected = [
+        (min(one_id, other_id), max(one_id, other_id))
+        for (one_id, one), (other_id, other) in combinations(sets, 2)
+        if one and 100 * len(one & other) >= 80 * len(one | other)
+    ]
+    assert_rows(similar_pairs(documents(spark, rows)), expected)
+
+
 def test_tie_links_and_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
     similar, compared = jaccard_join._similar, []
 

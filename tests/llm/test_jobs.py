@@ -1,5 +1,8 @@
 """The ready-made jobs on the sample corpus, and the pipeline stage by stage."""
 
+import html
+import re
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -50,6 +53,50 @@ def test_personal_data_spans(spark, sample_dir, rows):
         assert found[doc_id].spans.partition(",term:")[0] == listed
 
 
+def test_boilerplate_lines(spark, sample_dir):
+    docs = jobs.read_table(spark, sample_dir, "documents").collect()
+    pages = {(row.source, row.text) for row in docs}
+    totals = Counter(source for source, _ in pages)
+    holders = Counter(
+        (source, line) for source, text in pages for line in set(map(str.strip, text.split("\n")))
+    )
+    frequent = {key for key, n in holders.items() if key[1] and n > max(2, totals[key[0]] / 100)}
+    expected = [
+        (doc_id, "\n".join(x for x in text.split("\n") if (source, x.strip()) not in frequent))
+        for doc_id, text, _, source, _ in docs
+    ]
+    assert frequent
+    assert_rows(jobs.boilerplate_lines(spark, sample_dir).select("doc_id", "text"), expected)
+
+
+def test_benchmark_leaks(spark, sample_dir, rows):
+    items = jobs.read_table(spark, sample_dir, "benchmark").collect()
+    verbatim = {(doc_id, i) for doc_id, text in rows for i, item in items if item in text}
+    leaks = jobs.benchmark_leaks(spark, sample_dir).collect()
+    found = {(row.doc_id, match.item_id) for row in leaks for match in row.matches}
+    assert verbatim and verbatim <= found and len(found) <= 1.1 * len(verbatim)
+
+
+def test_page_articles(spark, sample_dir):
+    def marked_article(page):
+        blocks = re.split("</?p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
+
+    pages = jobs.read_table(spark, sample_dir, "pages").collect()
+    expected = [(page.page_id, marked_article(page.html)) for page in pages]
+    assert_rows(jobs.page_articles(spark, sample_dir).select("page_id", "text"), expected)
+
+
+def test_source_mix(spark, sample_dir, rows):
+    plan = jobs.source_mix(spark, sample_dir).toArrow().to_pandas()
+    assert dict(zip(plan.doc_id, plan["size"])) == {i: len(words_of(text)) for i, text in rows}
+    sources = plan.groupby("source").agg({"target": "first", "taken": "sum", "size": "max"})
+    assert sources.target.sum() == pytest.approx(plan["size"].sum())
+    assert ((sources.taken - sources.target).abs() <= sources["size"]).all()
+    assert (plan.taken <= 3 * plan["size"]).all()
+
+
 def write_corpus(spark, folder, docs, labels, items):
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
