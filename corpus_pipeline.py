@@ -9,6 +9,8 @@ column, and leave an empty table empty. Repeated rows share their fate, until th
 one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.llm.decontamination import drop_contaminated
@@ -17,6 +19,7 @@ from casetide.llm.jobs import SOURCE_WEIGHTS, read_table, toxicity_chain
 from casetide.llm.line_dedup import drop_boilerplate
 from casetide.llm.mixing import mix_sources, rotating_weights
 from casetide.llm.toxicity import drop_toxic
+from casetide.session import build_session
 from casetide.sources.tables import store_table
 from casetide.workspace import new_folder
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the new Parquet table for the mix")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
