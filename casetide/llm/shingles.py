@@ -35,7 +35,7 @@ def shingle_counters(texts: DataFrame, shingle_words: int, size: int) -> np.ndar
     """Count the shingles of all texts into ``size`` counters, a power of two, by their low bits.
 
     A counter is an upper bound on the number of texts that hold any of its shingles. Tasks
-    exchange their counters in slices, so that the driver receives just one array.
+    add up their counters slice by slice, so that just one array is collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
