@@ -182,6 +182,7 @@ class ConsoleMonitor(StreamJob):
         return writers
 
     def result(self) -> DataFrame:
+        """A table without rows or columns, since nothing is stored."""
         return self.spark.range(0).drop("id")
 
 

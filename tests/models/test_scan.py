@@ -136,3 +136,8 @@ def test_screen_loses_none_of_the_strongest_replicates(cases_per_cell, monkeypat
 
 def test_national_wave_alone_is_no_cluster(spark):
     assert scanned(spark, GRID, background(GRID)) == []
+
+
+def test_single_municipality_is_no_cluster(spark):
+    alone = {"11": (0.0, 0.0)}
+    assert scanned(spark, alone, background(alone)) == []

@@ -25,6 +25,19 @@ def test_reports_too_old_to_match_leave_the_join(spark, tmp_path):
     assert_rows(job.result().select("death_offset", "warning_offset"), [(1, 0), (3, 2)])
 
 
+def test_pairs_meet_once_across_periods_and_cells(spark, tmp_path):
+    reports = [(hour, state) for hour in range(0, 130, 8) for state in ("Grave", "Fallecido")]
+    job = SevereToDeath(spark, str(tmp_path), salts=2, period_hours=7)
+    send(job, messages((minute(60 * hour), payload(estado=state)) for hour, state in reports))
+    expected = [
+        (death, warning)
+        for death in range(1, len(reports), 2)
+        for warning in range(0, len(reports), 2)
+        if 0 <= reports[death][0] - reports[warning][0] <= 48
+    ]
+    assert_rows(job.result().select("death_offset", "warning_offset"), expected)
+
+
 def test_closed_session_leaves_the_state_but_not_the_result(spark, tmp_path):
     sent = messages((minute(at), payload()) for at in (0, 10, A_WEEK))
     job = ReportingSessions(spark, str(tmp_path))

@@ -6,7 +6,7 @@ import pytest
 
 from casetide.session import temporary_settings
 from casetide.sources import folders
-from casetide.workspace import materialize, new_folder, shared_folder
+from casetide.workspace import materialize, new_folder, scratch_tables, shared_folder
 
 
 def test_intermediate_results_lie_in_the_configured_folder(spark):
@@ -20,6 +20,14 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    pattern = f"{shared_folder(spark)}/casetide/trial-*"
+    with scratch_tables(spark, "trial") as store:
+        kept = materialize(store(spark.range(9).groupBy("id").count()))
+        assert folders.matching(spark, pattern)
+    assert not folders.matching(spark, pattern) and kept.count() == 9
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
