@@ -7,6 +7,7 @@ them, ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and ``pages`` (p
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.columns import any_of
 from casetide.llm import toxicity
 from casetide.llm.decontamination import find_contamination
 from casetide.llm.html_extraction import extract_main_text
@@ -14,6 +15,7 @@ from casetide.llm.jaccard_join import similar_groups
 from casetide.llm.line_dedup import report_boilerplate
 from casetide.llm.mixing import plan_mix, rotating_weights
 from casetide.llm.personal_data import PATTERNS, find_personal_data
+from casetide.llm.spans import let
 from casetide.llm.substring_dedup import report_repeats
 from casetide.sources.tables import input_path
 
@@ -51,11 +53,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, chain)
 
 
+def _single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space. Most texts can be spared the slower pattern."""
+
+    def collapsed(flat: Column) -> Column:
+        is_uneven = any_of(flat.contains(spacing) for spacing in ("  ", *"\t\v\f\r"))
+        return F.when(is_uneven, F.regexp_replace(flat, r"\s\s+|[\t-\r]", " ")).otherwise(flat)
+
+    return F.trim(let(F.replace(text, F.lit("\n"), F.lit(" ")), collapsed))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document repeats from earlier text, and digest those it keeps."""
     report = report_repeats(read_table(spark, data_dir, "documents"))
-    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return report.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(_single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return report.select("doc_id", "n_words", "n_removed", digest)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casetide.llm.documents import attach, document_key, keyed_texts, whole_text, with_new_text
+from casetide.llm.documents import document_key, keyed_texts, whole_text, with_new_text
 from casetide.llm.suffix_automaton import SuffixAutomaton
 from casetide.llm.words import as_bytes, gram_hashes, sliding_minimum, split_words, text_chunks
-from casetide.operators.skew import join_lookup
 from casetide.workspace import materialize, scratch_tables
 
 WINDOW = 20
@@ -40,7 +39,7 @@ BROADCAST_PASSAGES = 6_000
 BROADCAST_SHARDS = 16
 # An anchor with more passages than this is split by window, which bounds the other shards.
 SHARD_PASSAGES = 8_000
-SALTS = 1_024
+SALTS = 256
 ROWS_PER_BATCH = 10_000
 
 # The place of a passage. Documents without an id come last.
@@ -107,11 +106,12 @@ def _candidates(passages: DataFrame, shard_passages: int) -> DataFrame:
     return passages.join(materialize(repeated).hint("shuffle_hash"), "anchor")
 
 
-def _beside_texts(texts: DataFrame, passages: DataFrame) -> DataFrame:
+def _beside_texts(texts: DataFrame, passages: DataFrame, are_few: bool = False) -> DataFrame:
     """Each text that has any of the passages, with their fields as arrays."""
     fields = ["start", "windows", "anchor", "crowded"]
     listed = passages.groupBy(*PLACE[:3]).agg(F.collect_set(F.struct(*fields)).alias("passages"))
-    return join_lookup(texts, listed, PLACE[:3], "inner").select(
+    listed = F.broadcast(listed) if are_few else listed.hint("merge")
+    return texts.join(listed, list(PLACE[:3])).select(
         *PLACE[:3], F.col("text").cast("binary"), *(f"passages.{name}" for name in fields)
     )
 
@@ -126,7 +126,7 @@ def _read_passages(rows: Iterable[tuple], window: int) -> Iterator[tuple]:
 
 
 def _broadcast_shards(texts: DataFrame, candidates: DataFrame, window: int, most: int) -> Broadcast:
-    """Automata of the first occurrences of the ``most`` repeated passages, by shard number."""
+    """Shards of the first occurrences of the ``most`` repeated passages: anchors and automaton."""
     first = F.min(F.struct(*PLACE, "windows", "crowded")).alias("first")
     popular = (
         candidates.groupBy("anchor", "variant")
@@ -138,21 +138,26 @@ def _broadcast_shards(texts: DataFrame, candidates: DataFrame, window: int, most
 
     def fetch(rows: Iterator[tuple]) -> Iterator[tuple]:
         for place, words, anchor, _ in _read_passages(rows, window):
-            yield anchor % BROADCAST_SHARDS, *place, b" ".join(words)
+            yield anchor % BROADCAST_SHARDS, anchor, *place, b" ".join(words)
 
     def build(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, passages in groupby(rows, itemgetter(0)):
-            automaton = SuffixAutomaton.empty()
-            for _, *place, text in passages:
+        for _, passages in groupby(rows, itemgetter(0)):
+            anchors, automaton = set(), SuffixAutomaton.empty()
+            for _, anchor, *place, text in passages:
+                anchors.add(anchor)
                 automaton.add(text.split(), tuple(place))
-            yield shard, pickle.dumps(tuple(automaton))
+            yield (pickle.dumps((anchors, *automaton)),)
 
-    schema = f"shard int, {PLACE_TYPES}, text binary"
-    reference = _map_rows(_beside_texts(texts, popular), fetch, schema).distinct()
+    schema = f"shard int, anchor long, {PLACE_TYPES}, text binary"
+    reference = _map_rows(_beside_texts(texts, popular, are_few=True), fetch, schema).distinct()
     in_shards = reference.repartition("shard").sortWithinPartitions("shard", *PLACE)
-    built = _map_rows(in_shards, build, "shard int, automaton binary").collect()
-    automata = {shard: pickle.loads(automaton) for shard, automaton in built}
-    return texts.sparkSession.sparkContext.broadcast(automata)
+    built = _map_rows(in_shards, build, "shard binary").collect()
+    return texts.sparkSession.sparkContext.broadcast([pickle.loads(row.shard) for row in built])
+
+
+def _is_whole(lengths: list[int], window: int) -> bool:
+    """Whether matching statistics show every window of a passage to be a repeat."""
+    return min(lengths[window - 1 :]) >= window
 
 
 def _stream_broadcast_shards(beside: DataFrame, shards: Broadcast, window: int) -> DataFrame:
@@ -162,13 +167,12 @@ def _stream_broadcast_shards(beside: DataFrame, shards: Broadcast, window: int)
     """
 
     def stream(rows: Iterator[tuple]) -> Iterator[tuple]:
-        automata = {shard: SuffixAutomaton(*lists) for shard, lists in shards.value.items()}
-        nothing = SuffixAutomaton.empty()
+        automaton_of = {}
+        for anchors, *lists in shards.value:
+            automaton_of |= dict.fromkeys(anchors, SuffixAutomaton(*lists))
         for place, words, anchor, crowded in _read_passages(rows, window):
-            automaton = automata.get(anchor % BROADCAST_SHARDS, nothing)
-            matched = islice(automaton.matching_statistics(words, place), window - 1, None)
-            *document, start = place
-            if all(length >= window for length in matched):
+            automaton, (*document, start) = automaton_of.get(anchor), place
+            if automaton and _is_whole(list(automaton.matching_statistics(words, place)), window):
                 yield *place, start + len(words), None, False, None
             elif not crowded:
                 yield *place, start + len(words), anchor, False, b" ".join(words)
@@ -209,20 +213,27 @@ def _matched_spans(lengths: Iterable[int], window: int) -> list[list[int]]:
 
 
 def _stream_own_shards(passages: DataFrame, window: int) -> DataFrame:
-    """The spans of each passage that match the earlier passages of its anchor."""
+    """The spans of each passage that match the earlier passages of its anchor.
+
+    A passage that the shard has met before matches whole, and is not streamed again.
+    """
 
     def stream(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, shard in groupby(rows, itemgetter(0, 1)):
-            distinct = (row for row, _ in groupby(shard))
-            automaton, novel = SuffixAutomaton.empty(), next(distinct)[-1].split()
-            for turn, (_, _, *document, start, text) in enumerate(distinct, 1):
-                # A passage is added only if it has a new window and another passage follows.
-                automaton.add(novel, turn - 1)
-                words = text.split()
-                lengths = list(automaton.matching_statistics(words, turn))
-                novel = words if min(lengths[window - 1 :]) < window else ()
-                for first, end in _matched_spans(lengths, window):
-                    yield *document, start + first, start + end
+            automaton, known, novel = SuffixAutomaton.empty(), set(), b""
+            for turn, ((_, _, *document, start, text), _) in enumerate(groupby(shard)):
+                if text in known:
+                    yield *document, start, start + text.count(b" ") + 1
+                elif not known:
+                    novel = text
+                else:
+                    # A passage is added only if it has a new window and a different one follows.
+                    automaton.add(novel.split(), turn - 1)
+                    lengths = list(automaton.matching_statistics(text.split(), turn))
+                    novel = b"" if _is_whole(lengths, window) else text
+                    for first, end in _matched_spans(lengths, window):
+                        yield *document, start + first, start + end
+                known.add(text)
 
     in_shards = _salted(passages).repartition("anchor", "salt")
     in_order = in_shards.sortWithinPartitions("anchor", "salt", *PLACE)
@@ -279,7 +290,8 @@ def _with_cut(docs: DataFrame, window: int, bounds: dict[str, int]) -> DataFrame
         ]
         return pa.array(results, result_type)
 
-    rows = attach(docs, repeated_spans(docs, window, **bounds), [document_key()], "left")
+    packed = docs.select(F.struct("*").alias("row"), document_key())
+    rows = packed.join(repeated_spans(docs, window, **bounds).hint("merge"), "key", "left")
     return rows.select("row", cut(whole_text("row.text"), "spans.start", "spans.end").alias("cut"))
 
 
