@@ -305,7 +305,8 @@ def report_repeats(docs: DataFrame, window: int = WINDOW, **bounds: int) -> Data
 
     Null ids come last, and different texts under one id are ordered by their hashes. Repeated rows
     are one document and do not remove each other. A null text is empty, and a text shorter than a
-    window stays whole. An empty table gives an empty result.
+    window stays whole. Long texts are searched whole, other columns are ignored, and an empty table
+    gives an empty result.
     """
     return _with_cut(docs, window, bounds).select("row.doc_id", "cut.*")
 
