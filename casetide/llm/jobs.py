@@ -29,8 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> dict[str, toxicity.Link]:
     """Fit the kinds of abuse, and then toxicity as a whole, to the labelled documents."""
-    sample = toxicity.labelled_sample(docs, labels, ["toxic"])
-    return toxicity.fit_chain(toxicity.with_abuse_kinds(sample))
+    return toxicity.train_chain(docs, labels, ["toxic"], toxicity.ABUSE_KINDS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

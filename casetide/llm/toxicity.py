@@ -7,6 +7,7 @@ text is scored by models that never saw it, so they are no more certain than the
 Only the fitting works on a sample, whose size is bounded. Scoring is one pass with no shuffle.
 """
 
+import pickle
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from casetide.llm.documents import document_key, keyed_texts, whole_text
 from casetide.llm.words import hash_strings, scramble, split_words, text_chunks
@@ -45,6 +47,10 @@ RIDGE = 0.02
 NEWTON_STEPS = 25
 GRADIENT_STEPS = 30
 
+CHOSEN_SCHEMA = pa.schema(
+    {"content": pa.int64(), "marks": pa.list_(pa.bool_()), "weight": pa.float64()}
+)
+
 
 class Link(NamedTuple):
     """The model of one category: weights for some features, then for the earlier categories."""
@@ -188,6 +194,22 @@ class Sample(NamedTuple):
     weights: np.ndarray
     contents: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table, categories: Sequence[str]) -> "Sample":
+        """The rows of a `labelled_sample`, in a repeatable order."""
+        table = table.sort_by("content")
+        rows = np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["values"]))
+        features, values, marks = (
+            pc.list_flatten(table[name]).to_numpy() for name in ("features", "values", "marks")
+        )
+        weights = table["weight"].to_numpy()
+        return cls(
+            _Features(len(table), rows, features, values),
+            dict(zip(categories, marks.reshape(-1, len(categories)).T)),
+            weights * len(weights) / max(weights.sum(), 1),
+            table["content"].to_numpy(),
+        )
+
 
 def labelled_sample(
     docs: DataFrame,
@@ -195,7 +217,7 @@ def labelled_sample(
     categories: Sequence[str],
     most_rows: int = SAMPLE_ROWS,
     most_chars: int = SAMPLE_CHARS,
-) -> Sample:
+) -> DataFrame:
     """Draw at most ``most_rows`` distinct labelled texts, of ``most_chars`` characters in all.
 
     ``labels`` has ``doc_id`` and a column of 0 or 1 for each category. Half of both bounds goes to
@@ -210,7 +232,7 @@ def labelled_sample(
         .groupBy(F.col("key.content").alias("content"), "chars")
         .agg(F.array(*(F.max(F.col("marks")[n]) for n in range(len(marks)))).alias("marks"))
     )
-    labelled, chosen = materialize(labelled), {}
+    labelled, chosen = materialize(labelled), []
     for verdict in (False, True):
         group = labelled.where(F.element_at("marks", -1) == verdict)
         room, taken = most_chars // 2, []
@@ -219,39 +241,27 @@ def labelled_sample(
                 room -= row.chars
                 taken.append(row)
         weight = group.count() / max(len(taken), 1)
-        chosen |= {row.content: (row.marks, weight) for row in taken}
+        chosen += [{"content": row.content, "marks": row.marks, "weight": weight} for row in taken]
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             found = _text_features(chunk["text"])
             bounds = found.rows.searchsorted(np.arange(len(chunk) + 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(bounds, part) for part in found[2:])
-            yield pa.record_batch([chunk["content"], *lists], ["content", "features", "values"])
+            features, values = (pa.ListArray.from_arrays(bounds, part) for part in found[2:])
+            described = chunk.select(CHOSEN_SCHEMA.names).append_column("features", features)
+            yield described.append_column("values", values)
 
-    wanted = docs.sparkSession.createDataFrame(pa.table({"content": pa.array(chosen, pa.int64())}))
-    table = (
+    wanted = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, CHOSEN_SCHEMA))
+    return (
         keyed_texts(docs)
         .select("key.content", "text")
         .join(F.broadcast(wanted), "content")
         .dropDuplicates(["content"])
-        .mapInArrow(featurize, "content long, features array<int>, values array<float>")
-        .toArrow()
-        .sort_by("content")
-    )
-    contents = table["content"].to_numpy()
-    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["features"]))
-    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
-    truth = np.array([chosen[content][0] for content in contents], bool).reshape(-1, len(marks))
-    weights = np.array([chosen[content][1] for content in contents])
-    return Sample(
-        _Features(len(table), rows, *entries),
-        dict(zip(categories, truth.T)),
-        weights * len(weights) / max(weights.sum(), 1),
-        contents,
+        .mapInArrow(featurize, f"{wanted.schema.toDDL()}, features array<int>, values array<float>")
     )
 
 
-def with_abuse_kinds(sample: Sample, kinds: Mapping[str, Collection[str]] = ABUSE_KINDS) -> Sample:
+def with_abuse_kinds(sample: Sample, kinds: Mapping[str, Collection[str]]) -> Sample:
     """Refine labels that only say whether a text is toxic into categories, put before them.
 
     A toxic text is of each kind whose words it holds, and of `OTHER_KIND` if it holds none.
@@ -287,6 +297,34 @@ def fit_chain(sample: Sample, folds: int = FOLDS) -> dict[str, Link]:
     return chain
 
 
+def train_chain(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    kinds: Mapping[str, Collection[str]] | None = None,
+    **bounds: int,
+) -> dict[str, Link]:
+    """Fit a chain to a `labelled_sample` with the given ``bounds``, refined by any ``kinds``.
+
+    The sample is fitted in a task, and only the weights are collected.
+    """
+    drawn = labelled_sample(docs, labels, categories, **bounds)
+    schema = to_arrow_schema(drawn.schema)
+
+    def fitted(batches: list[pa.RecordBatch]) -> bytes:
+        table = pa.Table.from_batches(batches) if batches else schema.empty_table()
+        sample = Sample.of(table, categories)
+        chain = fit_chain(with_abuse_kinds(sample, kinds) if kinds else sample)
+        return pickle.dumps({category: tuple(link) for category, link in chain.items()})
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"chain": [fitted(list(batches))]})
+
+    rows = drawn.repartition(1).mapInArrow(fit_in_task, "chain binary").collect()
+    chain = pickle.loads(rows[0].chain if rows else fitted([]))
+    return {category: Link(*link) for category, link in chain.items()}
+
+
 def category_probabilities(text: Column, chain: Mapping[str, Link]) -> Column:
     """An array with the probability of each category of the chain, in order."""
     links = list(chain.values())

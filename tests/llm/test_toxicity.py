@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm import toxicity
 from casetide.llm.jobs import read_table, toxicity_chain
-from casetide.llm.toxicity import drop_toxic, fit_chain, labelled_sample, score_toxicity
+from casetide.llm.toxicity import Sample, drop_toxic, fit_chain, labelled_sample, score_toxicity
 from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, documents, passed_on, prose
 from tests.support import assert_rows
@@ -18,11 +18,15 @@ ROWS = [(n, prose(n, 30) + ENDINGS.get(n % 10, "")) for n in range(500)]
 LABELS = [(n, int(n % 10 == 0), int(n % 10 == 1), int(n % 10 < 2)) for n in range(400)]
 
 
+def drawn(docs, labels, categories, **bounds):
+    return Sample.of(labelled_sample(docs, labels, categories, **bounds).toArrow(), categories)
+
+
 @pytest.fixture(scope="module")
 def sample(spark):
     odd_labels = [(None, 1, 1, 1), (405, None, None, None), (0, 0, 0, 0), (777, 1, 1, 1)]
     labels = frame(spark, LABELS_SCHEMA, LABELS + LABELS[:9] + odd_labels)
-    return labelled_sample(documents(spark, ROWS + ROWS[:9] + ODD_ROWS), labels, CATEGORIES)
+    return drawn(documents(spark, ROWS + ROWS[:9] + ODD_ROWS), labels, CATEGORIES)
 
 
 def test_each_category_is_told_apart_on_unlabelled_texts(spark, sample):
@@ -50,10 +54,10 @@ def test_later_models_learn_from_probabilities_out_of_fold(sample, monkeypatch):
 
 def test_sample_keeps_to_its_bounds_and_weights_restore_the_proportion(spark):
     docs, labels = documents(spark, ROWS), frame(spark, LABELS_SCHEMA, LABELS)
-    by_rows = labelled_sample(docs, labels, ["toxic"], most_rows=60)
+    by_rows = drawn(docs, labels, ["toxic"], most_rows=60)
     assert by_rows.texts.n_rows == 60
     assert np.average(by_rows.labels["toxic"], weights=by_rows.weights) == pytest.approx(0.2)
-    assert labelled_sample(docs, labels, ["toxic"], most_chars=1000).texts.n_rows == 4
+    assert drawn(docs, labels, ["toxic"], most_chars=1000).texts.n_rows == 4
 
 
 def test_toxic_rows_go_and_odd_rows_stay(spark, sample):
