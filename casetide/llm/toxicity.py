@@ -41,8 +41,9 @@ MOST_DILUTION = 8
 MOST_FEATURES = 2_000
 # A feature needs this G statistic for a category, which chance gives to about one in 100,000.
 LEAST_EVIDENCE = 19.5
-# It must also be this many times as common there, which rules out words that only go with length.
+# It must also be used this many times as often there, and by this many of the category's texts.
 LEAST_LIFT = 4
+FEWEST_TEXTS = 3
 RIDGE = 0.02
 NEWTON_STEPS = 25
 GRADIENT_STEPS = 30
@@ -122,20 +123,23 @@ def _predict(link: Link, texts: _Features, earlier: np.ndarray) -> np.ndarray:
 
 
 def _telling_features(texts: _Features, truth: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-    """The features that are significantly more common in the category than outside it."""
-    positives, total = (truth & is_used).sum(), is_used.sum()
-    inside = np.bincount(texts.features[(truth & is_used)[texts.rows]])
-    candidates = np.flatnonzero(inside > 1)
-    hits = inside[candidates]
-    holders = np.bincount(texts.features[is_used[texts.rows]])[candidates]
-
-    def log_likelihood(successes, trials):
-        counts = np.array([successes, trials - successes], float)
-        return (counts * np.log(np.maximum(counts, 1) / np.maximum(trials, 1))).sum(axis=0)
-
-    apart = log_likelihood(hits, holders) + log_likelihood(positives - hits, total - holders)
-    evidence = 2 * (apart - log_likelihood(positives, total))
-    evidence[hits * (total - positives) <= LEAST_LIFT * (holders - hits) * positives] = 0
+    """The features that the category uses at a significantly higher rate (Dunning, 1993).
+
+    Uses are counted, not texts. Abuse tends to recur within a text, so a few labelled texts can
+    establish it, and a word that only goes with length has the same rate on both sides.
+    """
+    inside, outside = ((side & is_used)[texts.rows] for side in (truth, ~truth))
+    candidates = np.flatnonzero(np.bincount(texts.features[inside]) >= FEWEST_TEXTS)
+    uses = np.array(
+        [
+            np.bincount(texts.features[side], texts.values[side], 1 << FEATURE_BITS)[candidates]
+            for side in (inside, outside)
+        ]
+    )
+    totals = np.array([[max(texts.values[side].sum(dtype=float), 1)] for side in (inside, outside)])
+    rates, pooled_rate = uses / totals, uses.sum(axis=0) / totals.sum()
+    evidence = 2 * (uses * np.log(np.where(uses > 0, rates / pooled_rate, 1))).sum(axis=0)
+    evidence[rates[0] <= LEAST_LIFT * rates[1]] = 0
     best = np.argsort(-evidence, kind="stable")[:MOST_FEATURES]
     return np.sort(candidates[best[evidence[best] >= LEAST_EVIDENCE]]).astype(np.int32)
 

@@ -52,6 +52,15 @@ def test_later_models_learn_from_probabilities_out_of_fold(sample, monkeypatch):
     assert in_one_fold.any() and not seen[-1][in_one_fold].any() and seen[-1].any()
 
 
+def test_four_texts_teach_a_recurring_stem_but_one_text_teaches_nothing(spark):
+    rows = [(n, f"{prose(n, 30)} grumpish grumpard grumpling") for n in range(500, 504)]
+    rows += [(504, "idiot " + "weather " * 150)]
+    labels = frame(spark, LABELS_SCHEMA, LABELS + [(n, 1, 0, 1) for n, _ in rows])
+    chain = fit_chain(drawn(documents(spark, ROWS + rows), labels, ["toxic"]))
+    unseen = documents(spark, [(1, f"{prose('new', 30)} grumpster grumpy"), (2, "weather " * 9)])
+    assert_rows(score_toxicity(unseen, chain).select("doc_id", "is_toxic"), [(1, True), (2, False)])
+
+
 def test_sample_keeps_to_its_bounds_and_weights_restore_the_proportion(spark):
     docs, labels = documents(spark, ROWS), frame(spark, LABELS_SCHEMA, LABELS)
     by_rows = drawn(docs, labels, ["toxic"], most_rows=60)
