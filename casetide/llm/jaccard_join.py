@@ -8,7 +8,8 @@ is the one with the least estimated cost. A subset or a list is a *bucket* of se
 
 The pairs of a bucket are never all listed. Its sets are first compared with one of them, which
 joins up near copies in linear work. Then only sets that are still in different groups are compared,
-so no link is lost that could change a group.
+so no link is lost that could change a group. Sets that fill in one template share buckets too, but
+reach them too late in their prefixes to be similar, and never meet.
 """
 
 from collections.abc import Iterator, Sequence
@@ -133,25 +134,37 @@ def _meet_pivots(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, entries.groupBy("bucket").agg(pivot), ["bucket"], "inner")
 
 
-def _meet_other_groups(entries: DataFrame) -> DataFrame:
-    """Let the entries of a bucket meet once if they are in different groups.
+def _meet_other_groups(entries: DataFrame, percent: int) -> DataFrame:
+    """Let the entries of a bucket meet once if they are in different groups and one is *early*.
 
-    Only those outside the bucket's largest group act as partners, so that it never meets itself.
+    An early entry has enough shingles left to be similar to a set of its own size, as the smaller
+    set of a similar pair must. Only entries outside the bucket's largest group act as partners, so
+    that it never meets itself. Earliness is part of the join key, so late entries are never paired.
     """
+    size, early = F.col("size"), F.col("early")
+    timed = entries.withColumn(
+        "early", (size - F.col("skipped")) * (100 + percent) >= 2 * size * percent
+    )
     largest = (
-        entries.groupBy("bucket", "group")
-        .count()
+        timed.groupBy("bucket", "group")
+        .agg(F.count("*").alias("members"), F.max(early).alias("early"))
         .groupBy("bucket")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
-        .drop("groups")
+        .agg(
+            F.max_by("group", "members").alias("largest"),
+            ((F.count("*") > 1) & F.max(early)).alias("can_link"),
+        )
+        .where("can_link")
+        .drop("can_link")
     )
-    mixed = materialize(join_lookup(entries, largest, ["bucket"], "inner"))
-    in_largest = F.col("group") == F.col("largest")
+    mixed = materialize(join_lookup(timed, largest, ["bucket"], "inner"))
+    group, other = F.col("group"), F.col("partner.group")
+    in_largest = group == F.col("largest")
     partner = F.struct("skipped", "id", "size", "group").alias("partner")
-    partners = mixed.where(~in_largest).select("bucket", partner)
-    met = join_lookup(mixed, partners, ["bucket"], "inner")
-    return met.where(in_largest | (F.col("group") < F.col("partner.group")))
+    partners = mixed.where(~in_largest).select("bucket", early.alias("early_partner"), partner)
+    sought = F.when(in_largest & early, F.lit([True, False])).otherwise(F.lit([True]))
+    seekers = mixed.withColumn("early_partner", F.explode(sought))
+    met = join_lookup(seekers, partners, ["bucket", "early_partner"], "inner")
+    return met.where(F.when(early & ~in_largest, group < other).otherwise(group != other))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -219,13 +232,14 @@ class _SetIndex:
         """Enough pairs of similar sets to connect all that are similar."""
         with_pivots = self.store(self.candidates(_meet_pivots(self.entries)))
         first_links = self.verified(with_pivots)
-        across = self.candidates(_meet_other_groups(_with_group(self.entries, first_links)))
+        grouped = _with_group(self.entries, first_links)
+        across = self.candidates(_meet_other_groups(grouped, self.percent))
         untried = self.store(across.join(with_pivots, ["one", "other"], "anti"))
         return first_links.union(self.verified(untried))
 
     def all_links(self) -> DataFrame:
         """Every pair of similar sets."""
-        met = _meet_other_groups(self.entries.withColumn("group", F.col("id")))
+        met = _meet_other_groups(self.entries.withColumn("group", F.col("id")), self.percent)
         return self.verified(self.store(self.candidates(met)))
 
 

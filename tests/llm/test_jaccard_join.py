@@ -64,6 +64,22 @@ def test_tie_links_and_near_copies_are_not_compared_in_all_pairs(spark, monkeypa
     assert sum(compared) < 5 * len(rows)
 
 
+def test_pages_of_one_template_do_not_meet_each_other(spark, monkeypatch):
+    voted_pairs, meetings = jaccard_join._voted_pairs, []
+
+    def counted(met, *arguments):
+        meetings.append(met.count())
+        return voted_pairs(met, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_voted_pairs", counted)
+    rows = [(n, f"{prose('template', 180)} {prose(n, 22)}") for n in range(1000)]
+    rows += [(1000, edited(rows[7][1], 7, 1))]
+    found = similar_groups(documents(spark, rows), 4, 85, boundary=1)
+    expected = [*((n, n) for n in range(1000)), (1000, 7)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert sum(meetings) < 30 * len(rows)
+
+
 def test_boundary_has_the_least_total_cost():
     assert cheapest_boundary([(40, 90, 30), (5, 1, 4), (10, 6, 5), (20, 10, 50)]) == 20
     assert cheapest_boundary([(0, 0, 0), (9, 7, 3)]) == cheapest_boundary([]) == 1
