@@ -27,6 +27,10 @@ LAST_UPDATE = {
     "last_file_id": "bigint",
     "last_line_no": "bigint",
 }
+EDITION_SCHEMA = (
+    "exported_at timestamp_ntz, anio int, mes int, cases bigint, deaths bigint, "
+    "case_change bigint, death_change bigint"
+)
 
 
 def _identified(cases: DataFrame) -> DataFrame:
@@ -209,6 +213,31 @@ def monthly_editions(clean: DataFrame, extracts: DataFrame, exports: DataFrame)
     No edition is counted afresh: an update takes its case out of the month it was in and puts it
     into the month it is in now, and the editions are the running sums of those moves.
     """
+    return _summed_editions(_monthly_changes(clean, extracts), exports)
+
+
+def editions_after(
+    edition: DataFrame, clean: DataFrame, extracts: DataFrame, exports: DataFrame
+) -> DataFrame:
+    """The `monthly_editions` that follow a known ``edition`` of the same list and extracts.
+
+    They start from its totals, so only the cases that later exports touch are shuffled.
+    """
+    is_later = F.col("exported_at") > edition.select(F.max("exported_at")).scalar()
+    touched = materialize(extracts.where(is_later).select(CASE_ID).distinct())
+    listed, updates = (join_lookup(rows, touched, [CASE_ID], "semi") for rows in (clean, extracts))
+    start = edition.select(
+        F.make_date("anio", "mes", F.lit(1)).alias("month"),
+        F.col("cases").alias("case_change"),
+        F.col("deaths").alias("death_change"),
+    )
+    moves = _monthly_changes(listed, updates).where(is_later)
+    changes = moves.unionByName(start, allowMissingColumns=True)
+    return _summed_editions(changes, exports.where(is_later))
+
+
+def _summed_editions(changes: DataFrame, exports: DataFrame) -> DataFrame:
+    """Sum monthly ``changes`` up to each export. Those without an export time come before all."""
     editions = materialize(
         exports.select("exported_at")
         .distinct()
@@ -216,8 +245,7 @@ def monthly_editions(clean: DataFrame, extracts: DataFrame, exports: DataFrame)
     )
     so_far = Window.partitionBy("month").orderBy("changed_in")
     totals = (
-        _monthly_changes(clean, extracts)
-        .join(editions, "exported_at", "left")
+        changes.join(editions, "exported_at", "left")
         .withColumn("changed_in", F.coalesce("edition", F.lit(0)))
         .withColumns(
             {

@@ -43,9 +43,9 @@ def incremental_monthly_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store an edition of the monthly case and death report for each export, and return all."""
-    editions = revisions.monthly_editions(
+    return upkeep.add_editions(
         clean_list(spark, data_dir),
         clean_extracts(spark, data_dir),
         read_input(spark, data_dir, "case_file_lines"),
+        f"{output_folder(spark, output_dir)}/monthly_editions",
     )
-    return upkeep.add_editions(editions, f"{output_folder(spark, output_dir)}/monthly_editions")

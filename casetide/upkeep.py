@@ -1,10 +1,18 @@
 """Bringing stored tables up to date. Each step can be stopped at any point and run again."""
 
-from pyspark.sql import DataFrame
-
-from casetide.operators.revisions import merge_changes, starting_table
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from casetide.operators.revisions import (
+    EDITION_SCHEMA,
+    editions_after,
+    merge_changes,
+    monthly_editions,
+    starting_table,
+)
 from casetide.schemas import CASE_ID
 from casetide.sources.versioned import VersionedTable
+from casetide.workspace import materialize
 
 
 def merge_extracts(clean: DataFrame, extracts: DataFrame, path: str) -> DataFrame:
@@ -21,13 +29,31 @@ def merge_extracts(clean: DataFrame, extracts: DataFrame, path: str) -> DataFram
     return table.read()
 
 
-def add_editions(editions: DataFrame, path: str) -> DataFrame:
-    """Store the monthly ``editions`` that the table at ``path`` lacks, and return the table.
+def _starting_edition(stored: DataFrame, due: DataFrame, missing: DataFrame) -> DataFrame:
+    """The last stored edition before all ``missing`` ones that no line has come too late for."""
+    time = F.col("exported_at")
+    complete = stored.join(due, ["exported_at", "lines_so_far"], "semi")
+    earlier = complete.where(time < missing.select(F.min(time)).scalar())
+    return materialize(earlier.where(time == earlier.select(F.max(time)).scalar()))
+
 
-    An edition that has been published is never written again.
+def add_editions(clean: DataFrame, extracts: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Store the `monthly_editions` that the table at ``path`` lacks, and return the table.
+
+    ``lines`` has the ``exported_at`` of every exported line, and ``clean`` is the same list in each
+    run. A published edition is never written again. New ones continue from the last of them, unless
+    lines exported by then have arrived since; they then continue from an earlier one, or the list.
     """
-    keys = ("exported_at", "anio", "mes")
-    table = VersionedTable(editions.sparkSession, path, editions.schema.toDDL(), keys)
-    published = table.read().select("exported_at").distinct()
-    table.merge(editions.join(published, "exported_at", "anti"), table.next_version())
-    return table.read()
+    schema, keys = f"{EDITION_SCHEMA}, lines_so_far bigint", ("exported_at", "anio", "mes")
+    table = VersionedTable(clean.sparkSession, path, schema, keys)
+    so_far = F.sum("count").over(Window.orderBy("exported_at")).alias("lines_so_far")
+    due = materialize(lines.groupBy("exported_at").count().select("exported_at", so_far))
+    missing = materialize(due.join(table.read(), "exported_at", "anti"))
+    if not missing.isEmpty():
+        start = _starting_edition(table.read(), due, missing)
+        if start.isEmpty():
+            editions = monthly_editions(clean, extracts, due)
+        else:
+            editions = editions_after(start, clean, extracts, due)
+        table.merge(editions.join(missing, "exported_at"), table.next_version())
+    return table.read().drop("lines_so_far")

@@ -1,5 +1,7 @@
 """Stored tables that are brought up to date over several runs."""
 
+from functools import reduce
+
 import pytest
 
 from casetide import upkeep
@@ -31,8 +33,7 @@ def test_extracts_can_be_merged_in_any_order_and_again(spark, tmp_path, order):
 
 def test_corrected_date_moves_a_case_and_published_editions_stay(spark, tmp_path):
     def publish(listed, extracts):
-        editions = monthly_editions(clean_frame(spark, listed), extracts, extracts)
-        stored = upkeep.add_editions(editions, str(tmp_path))
+        stored = upkeep.add_editions(clean_frame(spark, listed), extracts, extracts, str(tmp_path))
         return stored.select("exported_at", "mes", "cases", "case_change")
 
     moved = extract(spark, 1, clean_case(fecha_reporte=day(40)))
@@ -40,3 +41,37 @@ def test_corrected_date_moves_a_case_and_published_editions_stay(spark, tmp_path
     assert_rows(publish([clean_case()], moved), first_edition)
     added = extract(spark, 2, clean_case(id_de_caso="2", fecha_reporte=day(41)))
     assert_rows(publish([], moved.union(added)), [*first_edition, (minute(2), 4, 2, 1)])
+
+
+@pytest.fixture(scope="module")
+def listed(spark):
+    return clean_frame(spark, [clean_case(id_de_caso=case_id) for case_id in "abc"])
+
+
+def exported(spark, *file_ids):
+    cases = {
+        1: clean_case(id_de_caso="a", fecha_reporte=day(40), recuperado="Fallecido"),
+        2: clean_case(id_de_caso="d", fecha_reporte=day(70)),
+        3: clean_case(id_de_caso="a", fecha_reporte=day(100)),
+        4: clean_case(id_de_caso="b", recuperado="Fallecido"),
+    }
+    files = (extract(spark, file_id, cases[file_id]) for file_id in file_ids)
+    return reduce(lambda some, more: some.union(more), files)
+
+
+def test_new_editions_continue_from_the_last_one(spark, listed, tmp_path, monkeypatch):
+    first, every = exported(spark, 1), exported(spark, 1, 2, 3, 4)
+    upkeep.add_editions(listed, first, first, str(tmp_path))
+    monkeypatch.delattr(upkeep, "monthly_editions")
+    expected = monthly_editions(listed, every, every).collect()
+    assert_rows(upkeep.add_editions(listed, every, every, str(tmp_path)), expected)
+    monkeypatch.delattr(upkeep, "editions_after")
+    assert_rows(upkeep.add_editions(listed, every, every, str(tmp_path)), expected)
+
+
+def test_late_export_counts_in_all_editions_published_after_it(spark, listed, tmp_path):
+    for file_ids in [(1, 3), (1, 2, 3), (1, 2, 3, 4)]:
+        extracts = exported(spark, *file_ids)
+        stored = upkeep.add_editions(listed, extracts, extracts, str(tmp_path))
+    totals = [(minute(1), 3), (minute(2), 4), (minute(3), 3), (minute(4), 4)]
+    assert_rows(stored.groupBy("exported_at").sum("cases"), totals)
