@@ -53,27 +53,37 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Block(NamedTuple):
     """A run of text between two block boundaries.
 
-    Elements are numbered as they open. ``container`` has the numbers of the element that holds this
-    block and its siblings, and of all elements within that. ``furniture`` is the number of the
-    innermost element around the block that is marked as furniture, or 0.
+    Elements are numbered as they open. ``container`` is the element that holds this block and its
+    siblings. ``article`` is the innermost ``<article>`` around it and ``furniture`` the innermost
+    element that is marked as furniture; either is 0 if there is none.
     """
 
     text: str
     link_density: float
     tag: str
-    container: range
+    container: int
     in_article: bool
+    article: int
     furniture: int
 
 
+class Page(NamedTuple):
+    """The blocks of a page, and the places of those in each element, in the order these end."""
+
+    blocks: list[Block]
+    elements: list[range]
+
+
 class _Element(NamedTuple):
     """An open element, with all that it inherits. ``block`` is the depth of its block element."""
 
     tag: str = ""
     number: int = 0
+    blocks_before: int = 0
     block: int = 0
     in_link: bool = False
     in_article: bool = False
+    article: int = 0
     header: int = 0
     furniture: int = 0
     is_unseen: bool = False
@@ -96,7 +106,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.open, self.open_tags, self.opened = [_Element()], Counter(), 0
-        self.last_inside: dict[int, int] = {}
+        self.elements: list[range] = []
         self.parts: list[str] = []
         self.link_chars, self.after_break = 0, False
 
@@ -105,15 +115,15 @@ class _BlockParser(HTMLParser):
             depth = self.open[-1].block
             element = self.open[depth]
             container = self.open[depth - 1] if element.tag in TEXT_TAGS else element
-            first = 0 if container.tag in ("html", "body") else container.number
             is_title = element.in_article and element.tag in HEADING_TAGS
             self.blocks.append(
                 Block(
                     " ".join(words),
                     self.link_chars / sum(map(len, words)),
                     element.tag,
-                    range(first, first),
+                    container.number,
                     element.in_article,
+                    element.article,
                     max(element.furniture, 0 if is_title else element.header),
                 )
             )
@@ -125,7 +135,7 @@ class _BlockParser(HTMLParser):
         while len(self.open) > depth:
             closed = self.open.pop()
             self.open_tags[closed.tag] -= 1
-            self.last_inside[closed.number] = self.opened
+            self.elements.append(range(closed.blocks_before, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -154,9 +164,11 @@ class _BlockParser(HTMLParser):
         return _Element(
             tag,
             self.opened,
+            len(self.blocks),
             len(self.open) if is_block else parent.block,
             parent.in_link or (tag == "a" and "href" in attributes),
             parent.in_article or is_article,
+            self.opened if tag == "article" else parent.article,
             self.opened if "header" in names else inherited.header,
             self.opened if names - {"header"} else inherited.furniture,
             parent.is_unseen or tag in UNSEEN_TAGS or bool(is_hidden),
@@ -185,13 +197,10 @@ class _BlockParser(HTMLParser):
             self.rawdata = ""
         super().close()
         self.end_block()
-        for place, block in enumerate(self.blocks):
-            first = block.container.start
-            whole = range(first, self.last_inside.get(first, self.opened) + 1)
-            self.blocks[place] = block._replace(container=whole)
+        self._close_from(1)
 
 
-def page_blocks(html: str) -> list[Block]:
+def parse_page(html: str) -> Page:
     """The visible blocks of a page in order, however broken its markup is.
 
     Character references are decoded, and white space within a block becomes one space. One line
@@ -200,4 +209,4 @@ def page_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     parser.feed(LONG_REFERENCE.sub(r"&#\1", MARKED_SECTION.sub("<!", html)))
     parser.close()
-    return parser.blocks
+    return Page(parser.blocks, parser.elements)

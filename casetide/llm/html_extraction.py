@@ -6,11 +6,10 @@ inherit the label of their nearest decided neighbours.
 
 Markup counts as evidence where a page has it: blocks marked as menus, adverts or comments are
 dropped, and the edges of the article count as kept neighbours. That is an element marked as such,
-or else one that holds both the headline and more text than any other.
+or else the innermost one that opens with the headline and holds the bulk of the text.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.documents import whole_text
-from casetide.llm.html_blocks import HEADING_TAGS, TEXT_TAGS, Block, page_blocks
+from casetide.llm.html_blocks import HEADING_TAGS, TEXT_TAGS, Block, parse_page
+from casetide.llm.html_outline import SHORT_CHARS, outlined_blocks
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -35,7 +35,6 @@ STOP_WORDS = frozenset(
 )
 PUNCTUATION = ".,;:!?\"'()«»“”¿¡"
 
-SHORT_CHARS = 70
 LONG_CHARS = 200
 FEW_STOP_WORDS = 0.10
 MANY_STOP_WORDS = 0.15
@@ -88,33 +87,9 @@ def _inherit(judged: Sequence[tuple[Block, str]], undecided: str, edge: str) ->
         yield block, label
 
 
-def _headed_part(blocks: Sequence[Block], part_of: Callable[[Block], Hashable]) -> Hashable:
-    """The part of a page that has the most text outside links, if it has a headline too."""
-    chars = Counter()
-    for block in blocks:
-        if block.tag != "h1":
-            chars[part_of(block)] += len(block.text) * (1 - block.link_density)
-    largest = max(chars, key=chars.get, default=None)
-    is_headed = any(block.tag == "h1" and part_of(block) == largest for block in blocks)
-    return largest if is_headed and chars[largest] >= SHORT_CHARS else None
-
-
-def _checked_markup(blocks: list[Block]) -> list[Block]:
-    """Where no article is marked, see through a wrapper that looks like furniture, and mark one."""
-    if any(block.in_article and not block.furniture for block in blocks):
-        return blocks
-    if wrapper := _headed_part(blocks, lambda block: block.furniture):
-        blocks = [b._replace(furniture=0) if b.furniture == wrapper else b for b in blocks]
-    content = [block for block in blocks if not block.furniture]
-    article = _headed_part(content, lambda block: block.container)
-    if not article or not article.start:
-        return blocks
-    return [b._replace(in_article=True) if b.container.start in article else b for b in blocks]
-
-
 def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     """The blocks of a page's article, in page order, one to a line."""
-    blocks = _checked_markup(page_blocks(html))
+    blocks = outlined_blocks(parse_page(html))
     judged = [(block, _judge_alone(block, stop_words)) for block in blocks]
     inside = {label for block, label in judged if block.in_article} - {BAD}
     outside = {label for block, label in judged if not block.in_article}

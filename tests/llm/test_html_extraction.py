@@ -42,6 +42,34 @@ def test_element_with_the_headline_and_most_text_is_the_article(wrapper):
     assert main_text(page).split("\n") == ["Flood", FIRST, SECOND, "One", "Two"]
 
 
+STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>The end.</p>"
+REMARKS = f"<div><div>A reader</div><p>{OTHER}</p></div>" * 3
+LAYOUTS = {
+    "article in main": f"<main><article><h1>Flood</h1>{STORY}</article>{REMARKS}</main>",
+    "nested articles": f"<article><h1>Flood</h1>{STORY}<article>{OTHER}</article></article>",
+    "teasers": f"<article><h1>Flood</h1>{STORY}</article><article><h2>Next</h2>{OTHER}</article>",
+    "only divs": f"<div><h1>Flood</h1>{STORY.replace('p>', 'div>')}</div>{REMARKS}",
+    "title apart": f"<div><div><h1>Flood</h1></div><div>{STORY}</div></div>{REMARKS}",
+    "table": f"<table><tr><td><h2>Flood</h2>{FIRST}<br><br>{SECOND}<br><br>The end.<td>{OTHER}",
+    "flat": f"<h1>Flood</h1>{STORY}{LINKS}{REMARKS}",
+    "headed comments": f"<div><h1>Flood</h1>{STORY}<h3>3 Comments</h3>{REMARKS}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unnamed_notices_and_comments_are_left_out(layout):
+    page = f"<body><div>{OTHER}</div>{LINKS}{LAYOUTS[layout]}<div>All rights reserved</div>"
+    assert main_text(page).split("\n") == ["Flood", FIRST, SECOND, "The end."]
+
+
+def test_sections_and_a_count_of_comments_do_not_cut_the_article():
+    sections = f"<div><h2>One</h2>{STORY}</div><div><h2>Two</h2><p>{OTHER}</p></div>"
+    expected = ["One", FIRST, SECOND, "The end.", "Two", OTHER]
+    assert main_text(LINKS + sections).split("\n") == expected
+    counted = f"<p>{OTHER}</p><article><h1>Flood</h1><h4>3 comments</h4>{STORY}</article>"
+    assert main_text(counted).endswith(f"{FIRST}\n{SECOND}\nThe end.")
+
+
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
