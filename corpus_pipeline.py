@@ -20,6 +20,7 @@ from casetide.llm.line_dedup import drop_boilerplate
 from casetide.llm.mixing import mix_sources, rotating_weights
 from casetide.llm.toxicity import drop_toxic
 from casetide.session import build_session
+from casetide.sources import folders
 from casetide.sources.tables import store_table
 from casetide.workspace import new_folder
 
@@ -59,10 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. An empty table stays empty throughout."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    """Apply all stages to the folder's documents. An empty table stays empty throughout.
+
+    A stage's table is removed once the next is written, so at most two exist at a time.
+    """
+    docs, folder, previous = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus"), ""
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if previous:
+            folders.remove(spark, f"{folder}/{previous}")
+        previous = name
     return docs
 
 

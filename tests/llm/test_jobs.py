@@ -130,7 +130,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [taken.count(0), taken.count(1)] == pytest.approx([33.3, 66.7], abs=1.5)
 
 
-def test_pipeline_runs_on_empty_tables(spark, tmp_path):
+def test_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(tmp_path / "stages"))
     docs = documents(spark, [])
     folder = write_corpus(spark, tmp_path, docs, [], [])
     assert passed_on(corpus_pipeline.run(spark, folder), docs) == []
+    assert [table.name for table in (tmp_path / "stages").iterdir()] == ["source_mixing"]
