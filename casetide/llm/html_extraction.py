@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm.documents import whole_text
 from casetide.llm.html_blocks import HEADING_TAGS, TEXT_TAGS, Block, parse_page
-from casetide.llm.html_outline import SHORT_CHARS, outlined_blocks
+from casetide.llm.html_outline import MOSTLY_LINKS, SHORT_CHARS, outlined_blocks
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -39,7 +39,6 @@ LONG_CHARS = 200
 FEW_STOP_WORDS = 0.10
 MANY_STOP_WORDS = 0.15
 MANY_LINKS = 0.25
-MOSTLY_LINKS = 0.5
 
 GOOD, NEAR_GOOD, UNSURE, BAD = "good", "near good", "unsure", "bad"
 

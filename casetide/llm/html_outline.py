@@ -9,6 +9,7 @@ from itertools import accumulate
 from casetide.llm.html_blocks import HEADING_TAGS, Block, Page
 
 SHORT_CHARS = 70
+MOSTLY_LINKS = 0.5
 # The usual headings of reader comments in English, French, German and Spanish.
 COMMENTS_HEADING = re.compile(
     r"(\d+ )?((readers?|user) )?(comments|commentaires|(leser)?kommentare|comentarios)[ (\d):]*"
@@ -61,36 +62,55 @@ def _own_articles(blocks: list[Block]) -> list[Block]:
 
 
 def _run_under(blocks: list[Block], headline: int) -> range:
-    """A headline that has no element of its own, up to its last sibling and any prose after it."""
+    """A headline and its siblings, and any prose that follows them before the next links."""
     container = blocks[headline].container
     stop = 1 + max(place for place, block in enumerate(blocks) if block.container == container)
     for place, block in enumerate(blocks[stop:], stop):
-        if not block.furniture and _prose_chars(block) >= SHORT_CHARS:
-            stop = place + 1
-        elif block.tag not in HEADING_TAGS:
+        if block.furniture:
+            continue
+        if block.link_density > MOSTLY_LINKS:
             break
+        if _prose_chars(block) >= SHORT_CHARS:
+            stop = place + 1
     return range(headline, stop)
 
 
+def _unbroken_prose(chars: list[int]) -> list[int]:
+    """From each place on, and from the end, the characters up to the next short block."""
+    runs = accumulate(chars[::-1], lambda run, n: run + n if n >= SHORT_CHARS else 0, initial=0)
+    return list(runs)[::-1]
+
+
 def _headed_element(blocks: list[Block], elements: list[range]) -> range:
     """The innermost element that opens with a headline and has as much prose as any container.
 
-    Without an ``<h1>`` the headline is an ``<h2>``. The element must then hold all of those, since
-    it would otherwise be one section among several.
+    The headline is an ``<h1>``, or else an ``<h2>``. Parts of an article are passed over: a section
+    with others of its rank outside it, and a title with one paragraph that more prose follows.
     """
     content = [block for block in blocks if not block.furniture]
-    needed = max([SHORT_CHARS, *_chars_by(content, "container").values()])
     rank = "h1" if any(block.tag == "h1" for block in content) else "h2"
     headlines = [place for place, b in enumerate(blocks) if b.tag == rank and not b.furniture]
-    before = list(accumulate((0 if b.furniture else _prose_chars(b) for b in blocks), initial=0))
-    for element in [*elements, *(_run_under(blocks, place) for place in headlines[:1])]:
-        first, end = (bisect_left(headlines, place) for place in (element.start, element.stop))
-        if first < end and (rank == "h1" or end - first == len(headlines)):
-            above = before[headlines[first]] - before[element.start]
-            held = before[element.stop] - before[element.start]
-            if above < SHORT_CHARS and held >= needed and len(element) < len(blocks):
-                return element
-    return range(0)
+    if not headlines:
+        return range(0)
+    containers = _chars_by(content, "container")
+    needed = max(SHORT_CHARS, *containers.values())
+    if containers[blocks[headlines[0]].container] == needed:
+        elements = [*elements, _run_under(blocks, headlines[0])]
+    chars = [0 if block.furniture else _prose_chars(block) for block in blocks]
+    before, ahead = list(accumulate(chars, initial=0)), _unbroken_prose(chars)
+    # An <h1> that no prose follows is usually the name of the site.
+    sections = [place for place in headlines if rank == "h2" or ahead[place + 1]]
+
+    def is_article(element: range) -> bool:
+        headline = headlines[min(bisect_left(headlines, element.start), len(headlines) - 1)]
+        opens = headline in element and before[headline] - before[element.start] < SHORT_CHARS
+        held = before[element.stop] - before[element.start]
+        is_lead = element.stop == headline + 2 and ahead[element.stop] > held
+        is_section = any(place not in element for place in sections[:1] + sections[-1:])
+        return opens and held >= needed and not is_lead and not is_section
+
+    parts = (element for element in elements if len(element) < len(blocks))
+    return next(filter(is_article, parts), range(0))
 
 
 def outlined_blocks(page: Page) -> list[Block]:

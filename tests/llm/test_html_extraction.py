@@ -62,6 +62,20 @@ def test_unnamed_notices_and_comments_are_left_out(layout):
     assert main_text(page).split("\n") == ["Flood", FIRST, SECOND, "The end."]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div><h1>One</h1>{STORY}</div><div><h1>Two</h1><p>{OTHER}</p></div>",
+        f"<div><h1>Flood</h1></div><div>{FIRST}</div><div>So.</div><div>{SECOND}<div>{OTHER}",
+        f"<div><div><h1>Flood</h1><p>{SECOND}</p></div><div>{FIRST}</div><div>{OTHER}</div></div>",
+        f"<h1>Flood</h1>{STORY}<div><ul><li>One<li>Two</ul><p>{OTHER}</p></div>",
+    ],
+    ids=["two headlines", "title alone", "lead beside the title", "prose after a list"],
+)
+def test_part_of_an_article_is_not_taken_for_the_whole(body):
+    assert {FIRST, SECOND, OTHER} <= set(main_text(LINKS + body + LINKS).split("\n"))
+
+
 def test_sections_and_a_count_of_comments_do_not_cut_the_article():
     sections = f"<div><h2>One</h2>{STORY}</div><div><h2>Two</h2><p>{OTHER}</p></div>"
     expected = ["One", FIRST, SECOND, "The end.", "Two", OTHER]
