@@ -3,14 +3,16 @@
 This is the model of Fellegi and Sunter (1969), fitted by expectation maximisation. Every field is
 evidence, the place and the notification date included, and a missing value is evidence of nothing.
 
-There is one blocking pass for each way of leaving out a few of the fields, so no single field can
-lose a link. A block gives a candidate if it holds one record of each side; a larger block cannot
-tell its records apart, and lists no pairs. How often strangers agree is counted from the sizes of
-groups. The work is therefore linear in the records, however many of them are alike.
+A pair's *pattern* is the fields in which it agrees and those in which it differs. Records are
+blocked on the agreeing fields of every pattern that the model accepts, whatever its gaps and slips.
+A block gives a candidate if it holds one record of each side. How often strangers agree is counted
+from the sizes of groups. The work is therefore linear in the records, however many are alike.
 """
 
+from collections import Counter
 from collections.abc import Iterable
-from itertools import combinations
+from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -38,17 +40,18 @@ FIELD_GROUPS = (
     ("tipo_contagio",),
 )
 FIELDS = tuple(name for group in FIELD_GROUPS for name in group)
-LEFT_OUT_FIELDS = 2
 
-# A set of fields is written as a number, whose bit i stands for field i.
-_ALL_FIELDS = 2 ** len(FIELDS) - 1
+# The first fit needs some slips to learn from. The model then decides how far the search goes.
+_FIRST_FIT_SLIPS = 2
 _EM_ITERATIONS = 200
 
 
 def _as_set(names: Iterable[str]) -> int:
+    """A set of fields is written as a number, whose bit i stands for field i."""
     return sum(1 << FIELDS.index(name) for name in names)
 
 
+@cache
 def _subsets(fields: int) -> list[int]:
     return [subset for subset in range(fields + 1) if subset & fields == subset]
 
@@ -57,6 +60,14 @@ def _holds(fields: str, name: str) -> Column:
     return F.getbit(fields, F.lit(FIELDS.index(name))) == 1
 
 
+def _within(fields: str, others: str) -> Column:
+    return F.col(fields).bitwiseAND(F.col(others)) == F.col(fields)
+
+
+def _each(field_sets: Iterable[int]) -> Column:
+    return F.explode(F.lit(np.array(sorted(field_sets), dtype=np.int32)))
+
+
 def _first_versions(raw: DataFrame, order: tuple[str, ...], is_event: bool) -> DataFrame:
     """Each id's first record, even if cleaning would drop it. An unknown label is missing."""
     labels = {name: LENIENT_RULES.vocabularies[name].fallback for name in ("sexo", "tipo_contagio")}
@@ -84,84 +95,90 @@ def _with_standard_places(records: DataFrame, municipalities: DataFrame) -> Data
     return join_lookup(keyed.drop(*FIELD_GROUPS[0]), standard, ["written"]).drop("written")
 
 
-def _blocks(records: DataFrame, field_sets: list[int], *aggregates: Column) -> DataFrame:
-    """For each set of ``fields``, the records that have the same values or gaps in them."""
+class Pattern(NamedTuple):
+    """The fields in which a pair agrees and differs; in the rest, a side has a gap."""
+
+    agreeing: int
+    differing: int
+
+    @property
+    def compared(self) -> int:
+        """The fields that both sides have."""
+        return self.agreeing | self.differing
+
+    def among_strangers(self, alike: Counter[tuple[int, int]]) -> float:
+        """Its chance for two unrelated records, by inclusion and exclusion within each group."""
+        chance = 1.0
+        for group in map(_as_set, FIELD_GROUPS):
+            compared = self.compared & group
+            pairs = sum(
+                (-1) ** also.bit_count() * alike[self.agreeing & group | also, compared]
+                for also in _subsets(self.differing & group)
+            )
+            chance *= pairs / alike[0, compared]
+        return chance
+
+
+def _in_blocks(records: DataFrame, fields: Column) -> DataFrame:
+    """Each record's ``block`` for each set of ``fields`` in which it has no gap."""
     values = (F.when(_holds("fields", name), F.col(name)) for name in FIELDS)
-    is_event = F.col("is_event")
-    sides = [F.count_if(is_event).alias("events"), F.count_if(~is_event).alias("entries")]
+    block = F.xxhash64("fields", *values).alias("block")
     return (
-        records.withColumn("fields", F.explode(F.lit(np.array(field_sets, dtype=np.int32))))
-        .groupBy("fields", F.xxhash64(*values).alias("values"))
-        .agg(*sides, *aggregates)
+        records.withColumn("fields", fields)
+        .where(_within("fields", "present"))
+        .select("record", "is_event", "present", "fields", block)
     )
 
 
-def _chances_to_agree(records: DataFrame) -> tuple[dict[int, float], float]:
-    """How often two records agree on each part of a group, if both have it; and all pairs."""
-    parts = sorted({part for group in FIELD_GROUPS for part in _subsets(_as_set(group))})
-    is_whole = F.first(F.col("present").bitwiseAND(F.col("fields")) == F.col("fields"))
-    events, entries = F.col("events").cast("double"), F.col("entries")
+def _pairs_alike(records: DataFrame) -> Counter[tuple[int, int]]:
+    """For two parts of a group, how many pairs agree on the first and have all of the second."""
+    parts = {part for group in FIELD_GROUPS for part in _subsets(_as_set(group))}
+    is_event = F.col("is_event")
     counted = (
-        _blocks(records, parts, is_whole.alias("is_whole"))
-        .where("is_whole")
-        .groupBy("fields")
-        .agg(F.sum(events * entries), F.sum(events) * F.sum(entries))
+        _in_blocks(records, _each(parts))
+        .groupBy("fields", "block", "present")
+        .agg(F.count_if(is_event).alias("events"), F.count_if(~is_event).alias("entries"))
+        .withColumn("compared", _each(parts))
+        .where(_within("fields", "compared") & _within("compared", "present"))
+        .groupBy("fields", "compared", "block")
+        .agg((F.sum("events").cast("decimal(19)") * F.sum("entries")).alias("pairs"))
+        .groupBy("fields", "compared")
+        .sum("pairs")
         .collect()
     )
-    chances = {fields: agreeing / pairs for fields, agreeing, pairs in counted if pairs}
-    return chances, max((pairs for _, _, pairs in counted), default=0)
+    return Counter({(fields, compared): int(pairs) for fields, compared, pairs in counted})
 
 
-def _candidates(records: DataFrame, left_out: int) -> DataFrame:
+def _candidates(records: DataFrame, patterns: set[Pattern]) -> DataFrame:
     """The pairs that have a block to themselves, with the fields ``agreeing`` and ``differing``."""
-    passes = [
-        _ALL_FIELDS - _as_set(names)
-        for count in range(left_out + 1)
-        for names in combinations(FIELDS, count)
-    ]
+    passes = {p.agreeing | also for p in patterns for also in _subsets(p.differing)}
     sides = {"event": F.col("is_event"), "entry": ~F.col("is_event")}
     members = (F.min(F.when(side, F.col("record"))).alias(name) for name, side in sides.items())
+    is_lone = (F.count_if(sides["event"]) == 1) & (F.count_if(sides["entry"]) == 1)
     # A pair turns up in every pass that leaves out its faults; together they give all it shares.
     same, present = F.bit_or("fields"), F.min("present")
     return (
-        _blocks(records, passes, *members, F.bit_and("present").alias("present"))
-        .where((F.col("events") == 1) & (F.col("entries") == 1))
+        _in_blocks(records, _each(passes))
+        .groupBy("fields", "block")
+        .agg(*members, F.bit_and("present").alias("present"), is_lone.alias("is_lone"))
+        .where("is_lone")
         .groupBy(*sides)
-        .agg(
-            present.bitwiseAND(same).alias("agreeing"),
-            present.bitwiseAND(F.bitwise_not(same)).alias("differing"),
-        )
+        .agg(same.alias("agreeing"), (present - same).alias("differing"))
     )
 
 
-class Pattern(NamedTuple):
-    """The fields in which ``pairs`` candidates agree and differ; in the rest, a side has a gap."""
-
-    agreeing: int
-    differing: int
-    pairs: int
-
-    def among_strangers(self, chances: dict[int, float]) -> float:
-        """Its chance for two unrelated records, by inclusion and exclusion within each group."""
-        chance = 1.0
-        for group in map(_as_set, FIELD_GROUPS):
-            chance *= sum(
-                (-1) ** also.bit_count() * chances[self.agreeing & group | also]
-                for also in _subsets(self.differing & group)
-            )
-        return max(chance, 1e-300)
-
-
 def weigh_patterns(
-    patterns: list[Pattern], chances: dict[int, float], all_pairs: float
+    chances: dict[Pattern, float], candidates: Counter[Pattern], all_pairs: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each pattern, its evidence for a match in bits, and the chance that it is one.
+    """For each pattern in ``chances``, its evidence for a match in bits, and the chance of one.
 
-    The number of matches, and each field's chance to agree in a match, are learnt together.
+    The number of matches, and each field's chance to agree in a match, are learnt together from
+    the patterns' numbers of ``candidates`` and their ``chances`` among strangers.
     """
-    agreeing, differing, pairs = np.array(patterns, int).reshape(-1, 3).T
-    agrees, differs = (np.array([agreeing, differing])[..., None] >> np.arange(len(FIELDS))) & 1
-    by_chance = np.log2([pattern.among_strangers(chances) for pattern in patterns])
+    field_sets = np.array(list(chances), int).reshape(-1, 2).T
+    agrees, differs = ((field_sets[..., None] >> np.arange(len(FIELDS))) & 1).astype(float)
+    pairs = np.array([candidates[pattern] for pattern in chances])
+    by_chance = np.log2(list(chances.values()))
     matches = pairs * 0.5 ** (1 + differs.sum(axis=1))
     for _ in range(_EM_ITERATIONS):
         in_matches = (matches @ agrees + 0.9) / (matches @ (agrees + differs) + 1)
@@ -172,16 +189,49 @@ def weigh_patterns(
     return weights, probabilities
 
 
-def _weighed(candidates: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``match_weight`` and ``match_probability``. The fields bound the number of patterns."""
-    counted = sorted(candidates.groupBy("agreeing", "differing").count().collect())
-    patterns = [Pattern(*row) for row in counted]
-    weights, probabilities = weigh_patterns(patterns, *_chances_to_agree(records))
-    model = candidates.sparkSession.createDataFrame(
-        [(*p[:2], *fit) for p, *fit in zip(patterns, weights.tolist(), probabilities.tolist())],
+def _presences(records: DataFrame) -> dict[bool, dict[int, int]]:
+    """For the events and for the entries, how many records have each set of fields."""
+    presences = {True: {}, False: {}}
+    for is_event, present, count in records.groupBy("is_event", "present").count().collect():
+        presences[is_event][present] = count
+    return presences
+
+
+def _likely_matches(records: DataFrame, lowest_probability: float) -> DataFrame:
+    """Search and fit in turn, until every pattern that is likely enough has been searched.
+
+    The search starts with all pairs that have no slip, and with those that agree on nearly as many
+    fields as pairs usually have in common. The fields bound the number of patterns.
+    """
+    presences, alike, in_common = _presences(records), _pairs_alike(records), Counter()
+    for (event, events), (entry, entries) in product(*(p.items() for p in presences.values())):
+        in_common[event & entry] += events * entries
+    patterns = (Pattern(both - slips, slips) for both in in_common for slips in _subsets(both))
+    # The counts are exact, so a pattern without a chance is one that no pair has.
+    chances = {p: chance for p in sorted(patterns) if (chance := p.among_strangers(alike))}
+    usual = max(sorted(in_common), key=in_common.get, default=0).bit_count()
+    wanted = {
+        p
+        for p in chances
+        if not p.differing
+        or max(p.differing.bit_count(), usual - p.agreeing.bit_count()) <= _FIRST_FIT_SLIPS
+    }
+    searched = set()
+    while True:
+        searched |= wanted
+        found = materialize(_candidates(records, searched))
+        counted = found.groupBy("agreeing", "differing").count().collect()
+        candidates = Counter({Pattern(*pattern): pairs for *pattern, pairs in counted})
+        weights, probabilities = weigh_patterns(chances, candidates, float(alike[0, 0]))
+        fits = zip(chances, weights.tolist(), probabilities.tolist())
+        likely = {pattern: fit for pattern, *fit in fits if fit[1] >= lowest_probability}
+        if not (wanted := likely.keys() - searched):
+            break
+    model = records.sparkSession.createDataFrame(
+        [(*pattern, *fit) for pattern, fit in likely.items()],
         "agreeing int, differing int, match_weight double, match_probability double",
     )
-    return candidates.join(F.broadcast(model), ["agreeing", "differing"])
+    return found.join(F.broadcast(model), ["agreeing", "differing"])
 
 
 def link_events_to_extracts(
@@ -189,11 +239,10 @@ def link_events_to_extracts(
     extracts: DataFrame,
     municipalities: DataFrame,
     lowest_probability: float = 0.5,
-    left_out_fields: int = LEFT_OUT_FIELDS,
 ) -> DataFrame:
     """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
 
-    Any ``left_out_fields`` of the nine may be wrong or missing on one side, and any number on both.
+    Any number of the nine fields may be wrong or missing, on either side.
     A pair is linked if its pattern makes a match at least ``lowest_probability`` likely, no third
     record shares its common values, and neither side has a link that is as good.
     """
@@ -206,7 +255,7 @@ def link_events_to_extracts(
         .withColumns({"record": F.monotonically_increasing_id(), "present": present})
         .withColumns({name: F.xxhash64(name) for name in FIELDS})
     )
-    links = _weighed(materialize(_candidates(records, left_out_fields)), records)
+    links = _likely_matches(records, lowest_probability)
     as_good = (
         F.count("*").over(Window.partitionBy(side).orderBy(F.desc("match_weight")))
         for side in ("event", "entry")
@@ -217,8 +266,7 @@ def link_events_to_extracts(
         return F.array_join(names_that_hold(dict(zip(FIELDS, conditions))), ",")
 
     return (
-        links.where(F.col("match_probability") >= lowest_probability)
-        .withColumn("as_good", F.greatest(*as_good))
+        links.withColumn("as_good", F.greatest(*as_good))
         .where(F.col("as_good") == 1)
         .withColumn("compared", F.col("agreeing").bitwiseOR(F.col("differing")))
         .join(ids.toDF("event", "temporary_id"), "event")

@@ -125,3 +125,38 @@ def test_two_gaps_are_no_agreement(spark):
     assert "0" not in found
     assert found["1"].missing_fields == "fecha_inicio_sintomas"
     assert found["1"].match_weight < max(link.match_weight for link in found.values())
+
+
+def rare_person(number):
+    """Someone whose age and dates nobody else has."""
+    dates = [name for name in person(random.Random(0)) if name.startswith("fecha")]
+    rare = {name: date_text(day(100 + 10 * number + n)) for n, name in enumerate(dates)}
+    known = {"edad": 100 + number, "sexo": "F", "fuente_tipo_contagio": "Importado"}
+    return person(random.Random(number)) | rare | known
+
+
+def test_gaps_and_slips_in_any_number_lose_no_likely_link(spark):
+    draw = random.Random(15)
+    people = [*map(rare_person, range(4)), *(person(draw) for _ in range(400))]
+    # Where slips are common, a town of its own is evidence enough for a pair with three of them.
+    events = [fields | {"ciudad_municipio_nom": f"VEREDA {n}"} for n, fields in enumerate(people)]
+    entries = [dict(fields) for fields in events]
+    for fields in entries[4:]:
+        slip = draw.choice(["sexo", "edad", "fuente_tipo_contagio"])
+        fields[slip] = person(draw)[slip]
+    entries[0] |= dict.fromkeys(["sexo", "fuente_tipo_contagio", "fecha_diagnostico"])
+    events[1] |= dict.fromkeys(["sexo", "fecha_inicio_sintomas"])
+    entries[1] |= dict.fromkeys(["fuente_tipo_contagio", "fecha_diagnostico", "fecha_reporte_web"])
+    events[2] |= dict.fromkeys(["fuente_tipo_contagio", "fecha_diagnostico", "fecha_reporte_web"])
+    entries[2] |= {"sexo": "M"}
+    entries[3] |= {"sexo": "M", "edad": 30, "fuente_tipo_contagio": "Relacionado"}
+    on_topic = [(temporary_id(n), fields) for n, fields in enumerate(events)]
+    in_extracts = [(str(n), fields) for n, fields in enumerate(entries)]
+    right = filter(is_right, linked(spark, on_topic, in_extracts))
+    found = {link.id_de_caso: (link.differing_fields, link.missing_fields) for link in right}
+    assert [found.get(case_id) for case_id in "0123"] == [
+        ("", "fecha_diagnostico,sexo,tipo_contagio"),
+        ("", "fecha_inicio_sintomas,fecha_diagnostico,fecha_reporte,sexo,tipo_contagio"),
+        ("sexo", "fecha_diagnostico,fecha_reporte,tipo_contagio"),
+        ("edad_anios,sexo,tipo_contagio", ""),
+    ]
