@@ -5,13 +5,14 @@ evidence, the place and the notification date included, and a missing value is e
 
 A pair's *pattern* is the fields in which it agrees and those in which it differs. Records are
 blocked on the agreeing fields of every pattern that the model accepts, whatever its gaps and slips.
-A block gives a candidate if it holds one record of each side. How often strangers agree is counted
-from the sizes of groups. The work is therefore linear in the records, however many are alike.
+No pairs are listed: the sizes of its blocks tell how many partners a record has with each pattern,
+and the sizes of groups how often strangers agree. The work is therefore linear in the records,
+however many of them are alike.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -149,21 +150,79 @@ def _pairs_alike(records: DataFrame) -> Counter[tuple[int, int]]:
     return Counter({(fields, compared): int(pairs) for fields, compared, pairs in counted})
 
 
-def _candidates(records: DataFrame, patterns: set[Pattern]) -> DataFrame:
-    """The pairs that have a block to themselves, with the fields ``agreeing`` and ``differing``."""
-    passes = {p.agreeing | also for p in patterns for also in _subsets(p.differing)}
-    sides = {"event": F.col("is_event"), "entry": ~F.col("is_event")}
-    members = (F.min(F.when(side, F.col("record"))).alias(name) for name, side in sides.items())
-    is_lone = (F.count_if(sides["event"]) == 1) & (F.count_if(sides["entry"]) == 1)
-    # A pair turns up in every pass that leaves out its faults; together they give all it shares.
-    same, present = F.bit_or("fields"), F.min("present")
+def _presences(records: DataFrame) -> dict[bool, dict[int, int]]:
+    """For the events and for the entries, how many records have each set of fields."""
+    presences = {True: {}, False: {}}
+    for is_event, present, count in records.groupBy("is_event", "present").count().collect():
+        presences[is_event][present] = count
+    return presences
+
+
+def _shared_blocks(
+    records: DataFrame, presences: dict[bool, dict[int, int]], patterns: set[Pattern]
+) -> DataFrame:
+    """The records in the blocks that ``patterns`` need, where these hold both sides."""
+    needed = defaultdict(set)
+    for pattern in patterns:
+        needed[pattern.compared] |= {pattern.agreeing | s for s in _subsets(pattern.differing)}
+    passes = records.sparkSession.createDataFrame(
+        [
+            (side, own, sorted({s for other in presences[not side] for s in needed[own & other]}))
+            for side in presences
+            for own in presences[side]
+        ],
+        "is_event boolean, present int, passes array<int>",
+    )
+    planned = records.join(F.broadcast(passes), ["is_event", "present"])
+    members = _in_blocks(planned, F.explode("passes"))
+    is_shared = F.min("is_event") != F.max("is_event")
+    shared = members.groupBy("block").agg(is_shared.alias("is_shared")).where("is_shared")
+    return materialize(join_lookup(members, shared.select("block"), ["block"], "inner"))
+
+
+def _partners(members: DataFrame, patterns: set[Pattern]) -> DataFrame:
+    """Each record's number of ``partners`` with each pattern, and the ``partner`` if it is one.
+
+    A block's records of one side with the same gaps are summed up, and agree with those of the
+    other side on at least its fields. Inclusion and exclusion takes out those that agree on more.
+    Their numbers cancel in the exclusive or, which leaves that of a lone partner.
+    """
+    terms = members.sparkSession.createDataFrame(
+        [
+            (*pattern, pattern.compared, pattern.agreeing | also, (-1) ** also.bit_count())
+            for pattern in patterns
+            for also in _subsets(pattern.differing)
+        ],
+        "agreeing int, differing int, compared int, fields int, sign int",
+    )
+    opposite = members.groupBy(
+        "block", (~F.col("is_event")).alias("is_event"), F.col("present").alias("theirs")
+    ).agg(F.count("*").alias("partners"), F.bit_xor("record").alias("partner"))
     return (
-        _in_blocks(records, _each(passes))
-        .groupBy("fields", "block")
-        .agg(*members, F.bit_and("present").alias("present"), is_lone.alias("is_lone"))
-        .where("is_lone")
-        .groupBy(*sides)
-        .agg(same.alias("agreeing"), (present - same).alias("differing"))
+        join_lookup(members, opposite, ["block", "is_event"], "inner")
+        .withColumn("compared", F.col("present").bitwiseAND(F.col("theirs")))
+        .join(F.broadcast(terms), ["compared", "fields"])
+        .groupBy("record", "is_event", "agreeing", "differing")
+        .agg(
+            F.sum(F.col("sign") * F.col("partners")).alias("partners"),
+            F.bit_xor("partner").alias("partner"),
+            (F.sum("partners") == 1).alias("is_unrivalled"),
+        )
+        .where(F.col("partners") > 0)
+    )
+
+
+def _mutual(partners: DataFrame) -> DataFrame:
+    """The pairs of an ``event`` and an ``entry`` that are each other's lone partner."""
+    own, other = F.col("record"), F.col("partner")
+    event = F.when(F.col("is_event"), own).otherwise(other).alias("event")
+    entry = F.when(F.col("is_event"), other).otherwise(own).alias("entry")
+    return (
+        partners.where(F.col("partners") == 1)
+        .groupBy(event, entry, "agreeing", "differing")
+        .count()
+        .where(F.col("count") == 2)
+        .drop("count")
     )
 
 
@@ -189,19 +248,12 @@ def weigh_patterns(
     return weights, probabilities
 
 
-def _presences(records: DataFrame) -> dict[bool, dict[int, int]]:
-    """For the events and for the entries, how many records have each set of fields."""
-    presences = {True: {}, False: {}}
-    for is_event, present, count in records.groupBy("is_event", "present").count().collect():
-        presences[is_event][present] = count
-    return presences
-
-
-def _likely_matches(records: DataFrame, lowest_probability: float) -> DataFrame:
-    """Search and fit in turn, until every pattern that is likely enough has been searched.
+def _search(records: DataFrame, lowest_probability: float) -> tuple[DataFrame, DataFrame]:
+    """The records' partners, and the weight and probability of each pattern that is likely enough.
 
     The search starts with all pairs that have no slip, and with those that agree on nearly as many
-    fields as pairs usually have in common. The fields bound the number of patterns.
+    fields as pairs usually have in common. It then takes turns with the fit, until it has covered
+    every pattern that the model accepts. The fields bound the number of patterns.
     """
     presences, alike, in_common = _presences(records), _pairs_alike(records), Counter()
     for (event, events), (entry, entries) in product(*(p.items() for p in presences.values())):
@@ -216,12 +268,14 @@ def _likely_matches(records: DataFrame, lowest_probability: float) -> DataFrame:
         if not p.differing
         or max(p.differing.bit_count(), usual - p.agreeing.bit_count()) <= _FIRST_FIT_SLIPS
     }
-    searched = set()
+    searched, found, candidates = set(), [], Counter()
     while True:
         searched |= wanted
-        found = materialize(_candidates(records, searched))
-        counted = found.groupBy("agreeing", "differing").count().collect()
-        candidates = Counter({Pattern(*pattern): pairs for *pattern, pairs in counted})
+        found.append(materialize(_partners(_shared_blocks(records, presences, wanted), wanted)))
+        # A record has one match at most, so runners-up would teach the model slips that are none.
+        unrivalled = _mutual(found[-1].where("is_unrivalled"))
+        counted = unrivalled.groupBy("agreeing", "differing").count().collect()
+        candidates.update({Pattern(*pattern): pairs for *pattern, pairs in counted})
         weights, probabilities = weigh_patterns(chances, candidates, float(alike[0, 0]))
         fits = zip(chances, weights.tolist(), probabilities.tolist())
         likely = {pattern: fit for pattern, *fit in fits if fit[1] >= lowest_probability}
@@ -231,7 +285,7 @@ def _likely_matches(records: DataFrame, lowest_probability: float) -> DataFrame:
         [(*pattern, *fit) for pattern, fit in likely.items()],
         "agreeing int, differing int, match_weight double, match_probability double",
     )
-    return found.join(F.broadcast(model), ["agreeing", "differing"])
+    return reduce(DataFrame.union, found), F.broadcast(model)
 
 
 def link_events_to_extracts(
@@ -242,9 +296,9 @@ def link_events_to_extracts(
 ) -> DataFrame:
     """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
 
-    Any number of the nine fields may be wrong or missing, on either side.
-    A pair is linked if its pattern makes a match at least ``lowest_probability`` likely, no third
-    record shares its common values, and neither side has a link that is as good.
+    Any number of the nine fields may be wrong or missing, on either side. A pair is linked if its
+    pattern makes a match at least ``lowest_probability`` likely, and neither side has another
+    partner that is as good.
     """
     is_temporary = F.col(CASE_ID).rlike(TEMPORARY_ID)
     seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, is_event=True)
@@ -255,19 +309,18 @@ def link_events_to_extracts(
         .withColumns({"record": F.monotonically_increasing_id(), "present": present})
         .withColumns({name: F.xxhash64(name) for name in FIELDS})
     )
-    links = _likely_matches(records, lowest_probability)
-    as_good = (
-        F.count("*").over(Window.partitionBy(side).orderBy(F.desc("match_weight")))
-        for side in ("event", "entry")
-    )
+    partners, model = _search(records, lowest_probability)
+    pattern = list(Pattern._fields)
+    as_good = F.sum("partners").over(Window.partitionBy("record").orderBy(F.desc("match_weight")))
+    ranked = partners.join(model, pattern).withColumn("as_good", as_good)
     ids = records.select("record", CASE_ID)
 
     def listed(conditions: Iterable[Column]) -> Column:
         return F.array_join(names_that_hold(dict(zip(FIELDS, conditions))), ",")
 
     return (
-        links.withColumn("as_good", F.greatest(*as_good))
-        .where(F.col("as_good") == 1)
+        _mutual(ranked.where(F.col("as_good") == 1))
+        .join(model, pattern)
         .withColumn("compared", F.col("agreeing").bitwiseOR(F.col("differing")))
         .join(ids.toDF("event", "temporary_id"), "event")
         .join(ids.toDF("entry", CASE_ID), "entry")

@@ -160,3 +160,33 @@ def test_gaps_and_slips_in_any_number_lose_no_likely_link(spark):
         ("sexo", "fecha_diagnostico,fecha_reporte,tipo_contagio"),
         ("edad_anios,sexo,tipo_contagio", ""),
     ]
+
+
+@pytest.fixture(scope="module")
+def contested(spark):
+    """The entry linked to each event's number. People 0 to 4 share their blocks with others."""
+    draw = random.Random(16)
+    people = [*map(rare_person, range(5)), *(person(draw) for _ in range(400))]
+    events, entries = dict(enumerate(people)), dict(enumerate(people))
+
+    def with_onset(number, onset):
+        return people[number] | {"fecha_inicio_sintomas": onset and date_text(day(onset))}
+
+    events |= {0: with_onset(0, None), 1000: with_onset(0, 50)}
+    entries |= {1: with_onset(1, None), **{1100 + n: with_onset(1, 50) for n in range(30)}}
+    events |= {2: with_onset(2, None), 1200: with_onset(2, None)}
+    entries |= {1300: people[3], 1301: with_onset(3, None)}
+    events |= {1400: with_onset(4, None)}
+    on_topic = [(temporary_id(n), fields) for n, fields in events.items()]
+    in_extracts = [(str(n), fields) for n, fields in entries.items()]
+    found = {link.temporary_id: link.id_de_caso for link in linked(spark, on_topic, in_extracts)}
+    return {n: found[temporary_id(n)] for n in events if temporary_id(n) in found}
+
+
+def test_clear_best_pair_of_a_larger_block_is_linked(contested):
+    assert [contested.get(number) for number in (0, 1, 4)] == ["0", "1", "4"]
+    assert not contested.keys() & {1000, 1400}
+
+
+def test_tie_gives_no_link_and_lets_no_weaker_partner_in(contested):
+    assert not contested.keys() & {2, 1200, 3}
