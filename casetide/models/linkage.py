@@ -10,57 +10,33 @@ and the sizes of groups how often strangers agree. The work is therefore linear
 however many of them are alike.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable
-from functools import cache, reduce
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.columns import names_that_hold
+from casetide.functions.columns import names_that_hold, sum_where
 from casetide.functions.text import folded
+from casetide.models.blocking import Blocking, Presences
+from casetide.models.patterns import FIELD_GROUPS, FIELDS, Pattern, as_set, holds, subsets
 from casetide.operators.cleaning import standardize
 from casetide.operators.places import resolve_places
 from casetide.operators.skew import join_lookup
 from casetide.rules import LENIENT_RULES
 from casetide.schemas import ARRIVAL_ORDER, CASE_ID, FILE_ORDER, PLACE_FIELDS
-from casetide.workspace import materialize
+from casetide.workspace import Store, materialize, scratch_tables
 
 # The topic gives a new case a UUID until the list assigns its number.
 TEMPORARY_ID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
-# Strangers that agree on one field of a group often agree on the others, but groups are unrelated.
-FIELD_GROUPS = (
-    ("departamento", "municipio"),
-    ("fecha_notificacion", "fecha_inicio_sintomas", "fecha_diagnostico", "fecha_reporte"),
-    ("edad_anios",),
-    ("sexo",),
-    ("tipo_contagio",),
-)
-FIELDS = tuple(name for group in FIELD_GROUPS for name in group)
-
 # The first fit needs some slips to learn from. The model then decides how far the search goes.
 _FIRST_FIT_SLIPS = 2
 _EM_ITERATIONS = 200
 
 
-def _as_set(names: Iterable[str]) -> int:
-    """A set of fields is written as a number, whose bit i stands for field i."""
-    return sum(1 << FIELDS.index(name) for name in names)
-
-
-@cache
-def _subsets(fields: int) -> list[int]:
-    return [subset for subset in range(fields + 1) if subset & fields == subset]
-
-
-def _holds(fields: str, name: str) -> Column:
-    return F.getbit(fields, F.lit(FIELDS.index(name))) == 1
-
-
 def _within(fields: str, others: str) -> Column:
     return F.col(fields).bitwiseAND(F.col(others)) == F.col(fields)
 
@@ -96,122 +72,57 @@ def _with_standard_places(records: DataFrame, municipalities: DataFrame) -> Data
     return join_lookup(keyed.drop(*FIELD_GROUPS[0]), standard, ["written"]).drop("written")
 
 
-class Pattern(NamedTuple):
-    """The fields in which a pair agrees and differs; in the rest, a side has a gap."""
-
-    agreeing: int
-    differing: int
+def _as_records(cases: DataFrame) -> DataFrame:
+    """One numbered ``record`` of hashed fields for all ``copies`` that a side has of a case.
 
-    @property
-    def compared(self) -> int:
-        """The fields that both sides have."""
-        return self.agreeing | self.differing
-
-    def among_strangers(self, alike: Counter[tuple[int, int]]) -> float:
-        """Its chance for two unrelated records, by inclusion and exclusion within each group."""
-        chance = 1.0
-        for group in map(_as_set, FIELD_GROUPS):
-            compared = self.compared & group
-            pairs = sum(
-                (-1) ** also.bit_count() * alike[self.agreeing & group | also, compared]
-                for also in _subsets(self.differing & group)
-            )
-            chance *= pairs / alike[0, compared]
-        return chance
+    Copies tie with each other, so only the id of a record without any can be linked.
+    """
+    present = sum(F.col(name).isNotNull().cast("int") * as_set([name]) for name in FIELDS)
+    return (
+        cases.groupBy("is_event", *FIELDS)
+        .agg(F.count("*").alias("copies"), F.min(CASE_ID).alias(CASE_ID))
+        .withColumns({"record": F.monotonically_increasing_id(), "present": present})
+        .withColumns({name: F.xxhash64(F.lit(name), name) for name in FIELDS})
+    )
 
 
 def _in_blocks(records: DataFrame, fields: Column) -> DataFrame:
     """Each record's ``block`` for each set of ``fields`` in which it has no gap."""
-    values = (F.when(_holds("fields", name), F.col(name)) for name in FIELDS)
+    values = (F.when(holds("fields", name), F.col(name)) for name in FIELDS)
     block = F.xxhash64("fields", *values).alias("block")
     return (
         records.withColumn("fields", fields)
         .where(_within("fields", "present"))
-        .select("record", "is_event", "present", "fields", block)
+        .select("is_event", "present", "copies", "fields", block)
     )
 
 
-def _pairs_alike(records: DataFrame) -> Counter[tuple[int, int]]:
+def _pairs_alike(records: DataFrame, store: Store) -> Counter[tuple[int, int]]:
     """For two parts of a group, how many pairs agree on the first and have all of the second."""
-    parts = {part for group in FIELD_GROUPS for part in _subsets(_as_set(group))}
-    is_event = F.col("is_event")
-    counted = (
+    parts = {part for group in FIELD_GROUPS for part in subsets(as_set(group))}
+    sides = {"events": F.col("is_event"), "entries": ~F.col("is_event")}
+    counted = store(
         _in_blocks(records, _each(parts))
         .groupBy("fields", "block", "present")
-        .agg(F.count_if(is_event).alias("events"), F.count_if(~is_event).alias("entries"))
+        .agg(*(sum_where(side, "copies").alias(name) for name, side in sides.items()))
         .withColumn("compared", _each(parts))
         .where(_within("fields", "compared") & _within("compared", "present"))
         .groupBy("fields", "compared", "block")
         .agg((F.sum("events").cast("decimal(19)") * F.sum("entries")).alias("pairs"))
         .groupBy("fields", "compared")
-        .sum("pairs")
-        .collect()
-    )
+        .agg(F.sum("pairs").alias("pairs"))
+    ).collect()
     return Counter({(fields, compared): int(pairs) for fields, compared, pairs in counted})
 
 
-def _presences(records: DataFrame) -> dict[bool, dict[int, int]]:
+def _presences(records: DataFrame) -> Presences:
     """For the events and for the entries, how many records have each set of fields."""
     presences = {True: {}, False: {}}
-    for is_event, present, count in records.groupBy("is_event", "present").count().collect():
+    for is_event, present, count in records.groupBy("is_event", "present").sum("copies").collect():
         presences[is_event][present] = count
     return presences
 
 
-def _shared_blocks(
-    records: DataFrame, presences: dict[bool, dict[int, int]], patterns: set[Pattern]
-) -> DataFrame:
-    """The records in the blocks that ``patterns`` need, where these hold both sides."""
-    needed = defaultdict(set)
-    for pattern in patterns:
-        needed[pattern.compared] |= {pattern.agreeing | s for s in _subsets(pattern.differing)}
-    passes = records.sparkSession.createDataFrame(
-        [
-            (side, own, sorted({s for other in presences[not side] for s in needed[own & other]}))
-            for side in presences
-            for own in presences[side]
-        ],
-        "is_event boolean, present int, passes array<int>",
-    )
-    planned = records.join(F.broadcast(passes), ["is_event", "present"])
-    members = _in_blocks(planned, F.explode("passes"))
-    is_shared = F.min("is_event") != F.max("is_event")
-    shared = members.groupBy("block").agg(is_shared.alias("is_shared")).where("is_shared")
-    return materialize(join_lookup(members, shared.select("block"), ["block"], "inner"))
-
-
-def _partners(members: DataFrame, patterns: set[Pattern]) -> DataFrame:
-    """Each record's number of ``partners`` with each pattern, and the ``partner`` if it is one.
-
-    A block's records of one side with the same gaps are summed up, and agree with those of the
-    other side on at least its fields. Inclusion and exclusion takes out those that agree on more.
-    Their numbers cancel in the exclusive or, which leaves that of a lone partner.
-    """
-    terms = members.sparkSession.createDataFrame(
-        [
-            (*pattern, pattern.compared, pattern.agreeing | also, (-1) ** also.bit_count())
-            for pattern in patterns
-            for also in _subsets(pattern.differing)
-        ],
-        "agreeing int, differing int, compared int, fields int, sign int",
-    )
-    opposite = members.groupBy(
-        "block", (~F.col("is_event")).alias("is_event"), F.col("present").alias("theirs")
-    ).agg(F.count("*").alias("partners"), F.bit_xor("record").alias("partner"))
-    return (
-        join_lookup(members, opposite, ["block", "is_event"], "inner")
-        .withColumn("compared", F.col("present").bitwiseAND(F.col("theirs")))
-        .join(F.broadcast(terms), ["compared", "fields"])
-        .groupBy("record", "is_event", "agreeing", "differing")
-        .agg(
-            F.sum(F.col("sign") * F.col("partners")).alias("partners"),
-            F.bit_xor("partner").alias("partner"),
-            (F.sum("partners") == 1).alias("is_unrivalled"),
-        )
-        .where(F.col("partners") > 0)
-    )
-
-
 def _mutual(partners: DataFrame) -> DataFrame:
     """The pairs of an ``event`` and an ``entry`` that are each other's lone partner."""
     own, other = F.col("record"), F.col("partner")
@@ -248,17 +159,19 @@ def weigh_patterns(
     return weights, probabilities
 
 
-def _search(records: DataFrame, lowest_probability: float) -> tuple[DataFrame, DataFrame]:
-    """The records' partners, and the weight and probability of each pattern that is likely enough.
+def _search(
+    records: DataFrame, lowest_probability: float, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The records' best partners, and the weight and probability of each likely pattern.
 
     The search starts with all pairs that have no slip, and with those that agree on nearly as many
     fields as pairs usually have in common. It then takes turns with the fit, until it has covered
     every pattern that the model accepts. The fields bound the number of patterns.
     """
-    presences, alike, in_common = _presences(records), _pairs_alike(records), Counter()
+    presences, alike, in_common = _presences(records), _pairs_alike(records, store), Counter()
     for (event, events), (entry, entries) in product(*(p.items() for p in presences.values())):
         in_common[event & entry] += events * entries
-    patterns = (Pattern(both - slips, slips) for both in in_common for slips in _subsets(both))
+    patterns = (Pattern(both - slips, slips) for both in in_common for slips in subsets(both))
     # The counts are exact, so a pattern without a chance is one that no pair has.
     chances = {p: chance for p in sorted(patterns) if (chance := p.among_strangers(alike))}
     usual = max(sorted(in_common), key=in_common.get, default=0).bit_count()
@@ -268,14 +181,11 @@ def _search(records: DataFrame, lowest_probability: float) -> tuple[DataFrame, D
         if not p.differing
         or max(p.differing.bit_count(), usual - p.agreeing.bit_count()) <= _FIRST_FIT_SLIPS
     }
-    searched, found, candidates = set(), [], Counter()
+    blocking, searched, candidates = Blocking(records, presences, store), set(), Counter()
     while True:
         searched |= wanted
-        found.append(materialize(_partners(_shared_blocks(records, presences, wanted), wanted)))
         # A record has one match at most, so runners-up would teach the model slips that are none.
-        unrivalled = _mutual(found[-1].where("is_unrivalled"))
-        counted = unrivalled.groupBy("agreeing", "differing").count().collect()
-        candidates.update({Pattern(*pattern): pairs for *pattern, pairs in counted})
+        candidates.update(blocking.unrivalled_pairs(wanted))
         weights, probabilities = weigh_patterns(chances, candidates, float(alike[0, 0]))
         fits = zip(chances, weights.tolist(), probabilities.tolist())
         likely = {pattern: fit for pattern, *fit in fits if fit[1] >= lowest_probability}
@@ -285,35 +195,17 @@ def _search(records: DataFrame, lowest_probability: float) -> tuple[DataFrame, D
         [(*pattern, *fit) for pattern, fit in likely.items()],
         "agreeing int, differing int, match_weight double, match_probability double",
     )
-    return reduce(DataFrame.union, found), F.broadcast(model)
-
+    partners = blocking.best_partners({pattern: fit[0] for pattern, fit in likely.items()})
+    return partners, F.broadcast(model)
 
-def link_events_to_extracts(
-    events: DataFrame,
-    extracts: DataFrame,
-    municipalities: DataFrame,
-    lowest_probability: float = 0.5,
-) -> DataFrame:
-    """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
 
-    Any number of the nine fields may be wrong or missing, on either side. A pair is linked if its
-    pattern makes a match at least ``lowest_probability`` likely, and neither side has another
-    partner that is as good.
-    """
-    is_temporary = F.col(CASE_ID).rlike(TEMPORARY_ID)
-    seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, is_event=True)
-    entered = _first_versions(extracts.where(~is_temporary), FILE_ORDER, is_event=False)
-    present = sum(F.col(name).isNotNull().cast("int") * _as_set([name]) for name in FIELDS)
-    records = materialize(
-        _with_standard_places(materialize(seen.union(entered)), municipalities)
-        .withColumns({"record": F.monotonically_increasing_id(), "present": present})
-        .withColumns({name: F.xxhash64(name) for name in FIELDS})
-    )
-    partners, model = _search(records, lowest_probability)
+def _links(records: DataFrame, partners: DataFrame, model: DataFrame) -> DataFrame:
+    """The ids of the records that are each other's one best partner, with the evidence."""
     pattern = list(Pattern._fields)
     as_good = F.sum("partners").over(Window.partitionBy("record").orderBy(F.desc("match_weight")))
     ranked = partners.join(model, pattern).withColumn("as_good", as_good)
-    ids = records.select("record", CASE_ID)
+    events = records.where(F.col("is_event")).select("record", CASE_ID)
+    entries = records.where(~F.col("is_event")).select("record", CASE_ID)
 
     def listed(conditions: Iterable[Column]) -> Column:
         return F.array_join(names_that_hold(dict(zip(FIELDS, conditions))), ",")
@@ -322,14 +214,35 @@ def link_events_to_extracts(
         _mutual(ranked.where(F.col("as_good") == 1))
         .join(model, pattern)
         .withColumn("compared", F.col("agreeing").bitwiseOR(F.col("differing")))
-        .join(ids.toDF("event", "temporary_id"), "event")
-        .join(ids.toDF("entry", CASE_ID), "entry")
+        .join(events.toDF("event", "temporary_id"), "event")
+        .join(entries.toDF("entry", CASE_ID), "entry")
         .select(
             "temporary_id",
             CASE_ID,
             "match_weight",
             "match_probability",
-            listed(_holds("differing", name) for name in FIELDS).alias("differing_fields"),
-            listed(~_holds("compared", name) for name in FIELDS).alias("missing_fields"),
+            listed(holds("differing", name) for name in FIELDS).alias("differing_fields"),
+            listed(~holds("compared", name) for name in FIELDS).alias("missing_fields"),
         )
     )
+
+
+def link_events_to_extracts(
+    events: DataFrame,
+    extracts: DataFrame,
+    municipalities: DataFrame,
+    lowest_probability: float = 0.5,
+) -> DataFrame:
+    """Link each ``temporary_id`` among ``events`` to at most one case id in the raw ``extracts``.
+
+    Any number of the nine fields may be wrong or missing, on either side. A pair is linked if its
+    pattern makes a match at least ``lowest_probability`` likely, and neither side has another
+    partner that is as good.
+    """
+    is_temporary = F.col(CASE_ID).rlike(TEMPORARY_ID)
+    seen = _first_versions(events.where(is_temporary), ARRIVAL_ORDER, is_event=True)
+    entered = _first_versions(extracts.where(~is_temporary), FILE_ORDER, is_event=False)
+    with scratch_tables(events.sparkSession, "linkage") as store:
+        cases = _with_standard_places(store(seen.union(entered)), municipalities)
+        records = store(_as_records(cases))
+        return materialize(store(_links(records, *_search(records, lowest_probability, store))))

@@ -31,6 +31,7 @@ EXTRACT_SCHEMA = f"exported_at timestamp_ntz, file_id bigint, line_no bigint, {C
 _ARROW_TYPES = {
     "binary": pa.binary(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "double": pa.float64(),
     "int": pa.int32(),

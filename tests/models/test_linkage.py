@@ -20,6 +20,7 @@ from tests.builders import (
     raw_case,
     raw_frame,
 )
+from tests.resources import peak_scratch_bytes
 
 TOWNS = "CAPITAL DORITAL BELMONTE CAUCASIA ESPINAL FUNDACION GUADUAS HISPANIA JERICO".split()
 REGISTER = [
@@ -190,3 +191,16 @@ def test_clear_best_pair_of_a_larger_block_is_linked(contested):
 
 def test_tie_gives_no_link_and_lets_no_weaker_partner_in(contested):
     assert not contested.keys() & {2, 1200, 3}
+
+
+def test_scratch_space_does_not_multiply_with_the_kinds_of_gaps(spark):
+    draw = random.Random(17)
+    people = [person(draw) for _ in range(3000)]
+
+    def with_gaps(fields):
+        return fields | dict.fromkeys(draw.sample(list(fields), draw.choice([0, 0, 1, 2, 3])))
+
+    on_topic = [(temporary_id(n), with_gaps(fields)) for n, fields in enumerate(people)]
+    in_extracts = [(str(n), with_gaps(fields)) for n, fields in enumerate(people)]
+    used = peak_scratch_bytes(spark, lambda: linked(spark, on_topic, in_extracts))
+    assert 0 < used / (len(on_topic) + len(in_extracts)) < 1500
