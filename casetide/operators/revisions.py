@@ -15,7 +15,7 @@ from casetide.functions.columns import first_that_holds
 from casetide.functions.dates import month_start
 from casetide.operators.skew import join_lookup, with_position, with_previous
 from casetide.schemas import CASE_ID, CLEAN_COLUMNS, FILE_ORDER
-from casetide.workspace import materialize
+from casetide.workspace import in_small_tasks, materialize
 
 CASE_VALUES = tuple(name for name in CLEAN_COLUMNS if name != CASE_ID)
 STATUS_LABELS = ("estado", "ubicacion", "recuperado")
@@ -42,15 +42,19 @@ def latest_cases(clean: DataFrame, columns: Sequence[str] = CASE_VALUES) -> Data
 
     Reports of the same day are compared column by column, so the choice does not depend on the
     order of the input. Columns after the last one asked for cannot change the answer, and are
-    neither parsed nor shuffled.
+    neither parsed nor shuffled. Spark picks the rows by sorting, before the shuffle and after it,
+    so a long list is reduced at once, `in_small_tasks`.
     """
     deciding = CASE_VALUES[: max(map(CASE_VALUES.index, columns)) + 1]
-    return (
-        _identified(clean)
-        .groupBy(CASE_ID)
-        .agg(F.max(F.struct(*deciding)).alias("latest"), F.count("*").alias("entries"))
-        .select(CASE_ID, *(f"latest.{name}" for name in columns), "entries")
-    )
+
+    def pick(reports: DataFrame) -> DataFrame:
+        return (
+            reports.groupBy(CASE_ID)
+            .agg(F.max(F.struct(*deciding)).alias("latest"), F.count("*").alias("entries"))
+            .select(CASE_ID, *(f"latest.{name}" for name in columns), "entries")
+        )
+
+    return in_small_tasks(pick, _identified(clean))
 
 
 def deduplicate_cases(clean: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ def merge_extracts(clean: DataFrame, extracts: DataFrame, path: str) -> DataFram
     A table that does not exist yet starts as the deduplicated list ``clean``. A merge writes only
     the cases that the extracts touch, and takes effect all at once.
     """
-    start = starting_table(clean)
-    table = VersionedTable(clean.sparkSession, path, start.schema.toDDL(), (CASE_ID,))
+    schema = starting_table(clean.limit(0)).schema.toDDL()
+    table = VersionedTable(clean.sparkSession, path, schema, (CASE_ID,))
     if not table.exists():
-        table.replace(start, version=0)
+        table.replace(starting_table(clean), version=0)
     table.merge(merge_changes(table.read(), extracts), table.next_version())
     return table.read()
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +19,8 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a table is written, nothing reads the shuffles that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+ROWS_PER_TASK = 250_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -58,6 +61,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_small_tasks(step: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    """The result of a ``step`` that sorts its ``inputs``, from tasks of about `ROWS_PER_TASK` rows.
+
+    A sort holds all rows of its task, but Spark sizes tasks by compressed bytes and by a fixed
+    number of shuffle partitions. So the inputs are counted, and scans and shuffles are cut to
+    match. Such settings hold only for what runs under them, so the result is stored in a new
+    folder. Inputs that fit one task are left to the session's own settings, and nothing is stored.
+    """
+    tasks = math.ceil(sum(rows.count() for rows in inputs) / ROWS_PER_TASK)
+    if tasks <= 1:
+        return step(*inputs)
+    spark = inputs[0].sparkSession
+    partitions = str(max(tasks, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.files.minPartitionNum": partitions,
+        "spark.sql.files.openCostInBytes": "4k",
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        return _stored(step(*inputs), new_folder(spark, "sorted"))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Give a function that stores rows as a compressed table and returns them as stored.
@@ -68,10 +100,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     folder = new_folder(spark, purpose)
 
     def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        with temporary_settings(spark, RELEASE_SHUFFLES):
-            rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
+        return _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
     try:
         yield store
