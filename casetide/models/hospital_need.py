@@ -17,6 +17,8 @@ from casetide.workspace import materialize
 
 FIRST_SCORED_DAY = date(2022, 1, 1)
 
+_FEATURE_SOURCES = ("edad_anios", "sexo", "cod_etnia", "tipo_contagio", "fecha_inicio_sintomas")
+
 
 def _features() -> dict[str, Column]:
     decades = F.when(has_plausible_age(), (F.floor("edad_anios") - 45) / 10).otherwise(0.0)
@@ -34,7 +36,7 @@ def _features() -> dict[str, Column]:
 def care_examples(clean: DataFrame) -> DataFrame:
     """One row per case whose place of care is known, with its features and ``needed_care``."""
     return (
-        latest_cases(clean)
+        latest_cases(clean, ["fecha_reporte", "ubicacion", *_FEATURE_SOURCES])
         .where(F.col("ubicacion") != "N/A")
         .select(
             CASE_ID,

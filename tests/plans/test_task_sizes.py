@@ -28,6 +28,7 @@ ROWS_PER_TASK = 2000
 MOST_ROWS = 2 * ROWS_PER_TASK
 SORTING_STEPS = {
     "deduplicate_cases": 1,
+    "hospital_need_classifier": 1,
 }
 
 
