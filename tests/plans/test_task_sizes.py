@@ -29,6 +29,7 @@ MOST_ROWS = 2 * ROWS_PER_TASK
 SORTING_STEPS = {
     "deduplicate_cases": 1,
     "hospital_need_classifier": 1,
+    "impute_onset_dates": 1,
 }
 
 
