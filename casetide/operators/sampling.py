@@ -4,6 +4,8 @@ Random order is a seeded hash of the case id. The same input therefore gives the
 it is partitioned and whichever tasks are retried.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from casetide.functions.dates import month_start
 from casetide.operators.revisions import latest_cases
 from casetide.operators.skew import join_lookup, with_position
 from casetide.schemas import CASE_ID
-from casetide.workspace import materialize
+from casetide.workspace import in_small_tasks, materialize
 
 RELEASE_GROUPING = ("departamento", "municipio", "report_month", "sexo", "age_band")
 
@@ -51,10 +53,15 @@ def matched_controls(
     Deaths and recoveries are shuffled separately within their stratum and paired by position, so
     no control serves twice and no candidate pairs are ever listed.
     """
+    columns = ["fecha_reporte", "departamento", "sexo", "recuperado", "edad_anios"]
+    pair = partial(_paired_by_position, seed=seed, cases_per_piece=cases_per_piece)
+    return in_small_tasks(pair, latest_cases(clean, columns))
+
+
+def _paired_by_position(cases: DataFrame, seed: int, cases_per_piece: int) -> DataFrame:
     stratum = ["departamento", "sexo", "age_band", "report_month"]
     closed = materialize(
-        latest_cases(clean, ["fecha_reporte", "departamento", "sexo", "recuperado", "edad_anios"])
-        .where(is_closed())
+        cases.where(is_closed())
         .withColumns({"age_band": age_band(), "report_month": month_start()})
         .select(CASE_ID, *stratum, "recuperado")
     )

@@ -30,6 +30,7 @@ SORTING_STEPS = {
     "deduplicate_cases": 1,
     "hospital_need_classifier": 1,
     "impute_onset_dates": 1,
+    "matched_death_controls": 2,
 }
 
 
