@@ -191,11 +191,16 @@ def _monthly_changes(clean: DataFrame, extracts: DataFrame) -> DataFrame:
         CASE_ID, state.alias("state")
     )
     # A case keeps one state per export, which bounds the window below by the number of exports.
-    exported = (
+    exported = materialize(
         _identified(extracts)
         .groupBy(CASE_ID, "exported_at")
         .agg(F.max_by(state, F.struct(*FILE_ORDER)).alias("state"))
     )
+    return in_small_tasks(_net_moves, listed, exported)
+
+
+def _net_moves(listed: DataFrame, exported: DataFrame) -> DataFrame:
+    """Per export and month, the states that it brings less those that they replace."""
     replaced = F.lag("state").over(Window.partitionBy(CASE_ID).orderBy("exported_at"))
     entries = F.stack(F.lit(2), "state", F.lit(1), "replaced", F.lit(-1)).alias("entry", "sign")
     return (

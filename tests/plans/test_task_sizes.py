@@ -31,6 +31,7 @@ SORTING_STEPS = {
     "hospital_need_classifier": 1,
     "impute_onset_dates": 1,
     "matched_death_controls": 2,
+    "incremental_monthly_counts": 2,
 }
 
 
