@@ -32,6 +32,7 @@ SORTING_STEPS = {
     "impute_onset_dates": 1,
     "matched_death_controls": 2,
     "incremental_monthly_counts": 2,
+    "anonymous_case_release": 1,
 }
 
 
