@@ -54,7 +54,7 @@ def latest_cases(clean: DataFrame, columns: Sequence[str] = CASE_VALUES) -> Data
             .select(CASE_ID, *(f"latest.{name}" for name in columns), "entries")
         )
 
-    return in_small_tasks(pick, _identified(clean))
+    return in_small_tasks(pick, _identified(clean).select(CASE_ID, *deciding))
 
 
 def deduplicate_cases(clean: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import logging
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide.session import temporary_settings
 from casetide.sources import folders
@@ -21,6 +22,12 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 
 ROWS_PER_TASK = 250_000
 
+# Opening a file counts as a whole task's work, so files are neither split nor read together.
+ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -67,6 +74,27 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _has_large_task(rows: DataFrame, total: int) -> bool:
+    """Whether one task reads more than twice `ROWS_PER_TASK` of the ``total`` rows."""
+    most = 2 * ROWS_PER_TASK
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return total > most and sizes.agg(F.max("count")).first()[0] > most
+
+
+@contextmanager
+def _in_small_files(inputs: Sequence[DataFrame]) -> Iterator[list[DataFrame]]:
+    """Give copies of ``inputs`` of which no task in the block reads more than `ROWS_PER_TASK` rows.
+
+    Rows stream into the copies, whereas ``repartition`` would first sort all rows of each task.
+    """
+    spark = inputs[0].sparkSession
+    with scratch_tables(spark, "pieces") as store:
+        with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}):
+            copies = [store(rows) for rows in inputs]
+        with temporary_settings(spark, ONE_FILE_PER_TASK):
+            yield copies
+
+
 def in_small_tasks(step: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """The result of a ``step`` that sorts its ``inputs``, from tasks of about `ROWS_PER_TASK` rows.
 
@@ -74,8 +102,12 @@ def in_small_tasks(step: Callable[..., DataFrame], *inputs: DataFrame) -> DataFr
     number of shuffle partitions. So the inputs are counted, and scans and shuffles are cut to
     match. Such settings hold only for what runs under them, so the result is stored in a new
     folder. Inputs that fit one task are left to the session's own settings, and nothing is stored.
+
+    A scan is cut by bytes, and never inside a Parquet row group. Where that leaves a task with too
+    many rows, the step reads temporary copies of the inputs, which are cut by rows.
     """
-    tasks = math.ceil(sum(rows.count() for rows in inputs) / ROWS_PER_TASK)
+    totals = [rows.count() for rows in inputs]
+    tasks = math.ceil(sum(totals) / ROWS_PER_TASK)
     if tasks <= 1:
         return step(*inputs)
     spark = inputs[0].sparkSession
@@ -87,7 +119,9 @@ def in_small_tasks(step: Callable[..., DataFrame], *inputs: DataFrame) -> DataFr
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with temporary_settings(spark, settings):
-        return _stored(step(*inputs), new_folder(spark, "sorted"))
+        too_large = any(map(_has_large_task, inputs, totals))
+        with _in_small_files(inputs) if too_large else nullcontext(inputs) as small:
+            return _stored(step(*small), new_folder(spark, "sorted"))
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Jobs that sort the whole list do so in tasks of bounded size. The cases are made up."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide import workspace
+from casetide.operators import revisions
 from casetide.operators.cleaning import clean_cases
 from casetide.plans import inputs
 from casetide.plans.catalog import all_jobs
@@ -57,6 +59,12 @@ def long_list(tmp_path_factory):
     return folder
 
 
+def in_a_small_task(value):
+    """``value``, but a task fails if it computes it for too many rows."""
+    fits = F.monotonically_increasing_id() % 2**33 < MOST_ROWS
+    return F.when(fits, value).otherwise(F.raise_error("task too large"))
+
+
 def refusing_large_tasks(raw):
     """`clean_cases`, but a task fails if it uses the report dates of too many rows."""
     fits = F.monotonically_increasing_id() % 2**33 < MOST_ROWS
@@ -79,3 +87,28 @@ def test_long_list_gives_the_same_rows_from_small_tasks(spark, long_list, monkey
     written = [pq.read_metadata(part).num_rows for step in steps for part in step.glob("*.parquet")]
     assert len(steps) == SORTING_STEPS[name] and max(written) <= MOST_ROWS
     assert expected.num_rows and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", SORTING_STEPS)
+def test_one_large_row_group_is_sorted_in_small_tasks(
+    spark, long_list, tmp_path, monkeypatch, name
+):
+    def sorting_few_rows(step, *tables):
+        def checked(*parts):
+            return step(*(rows.where(in_a_small_task(F.lit(True))) for rows in parts))
+
+        return workspace.in_small_tasks(checked, *tables)
+
+    folder = str(shutil.copytree(long_list, tmp_path / "data"))
+    path = input_path(folder, "raw_cases")
+    pq.write_table(pq.read_table(path), path)
+    assert pq.read_metadata(path).num_row_groups == 1
+
+    job = all_jobs()[name]
+    expected, settings = job(spark, folder).toArrow(), spark.conf.getAll
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(revisions, "in_small_tasks", sorting_few_rows)
+    assert_same_table(job(spark, folder).toArrow(), expected)
+
+    assert not list(Path(workspace.shared_folder(spark)).glob("casetide/pieces-*"))
+    assert expected.num_rows and spark.conf.getAll == settings
