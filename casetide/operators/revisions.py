@@ -5,7 +5,7 @@ carry their export time, file and line. One id may be entered any number of time
 rows are reduced by aggregates that combine before the shuffle, or ordered block by block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,13 +37,20 @@ def _identified(cases: DataFrame) -> DataFrame:
     return cases.where(F.col(CASE_ID).isNotNull())
 
 
-def latest_cases(clean: DataFrame, columns: Sequence[str] = CASE_VALUES) -> DataFrame:
+def latest_cases(
+    clean: DataFrame,
+    columns: Sequence[str] = CASE_VALUES,
+    then: Callable[[DataFrame], DataFrame] = lambda cases: cases,
+) -> DataFrame:
     """Per case id, ``columns`` of its latest report, and ``entries``, its number of rows.
 
     Reports of the same day are compared column by column, so the choice does not depend on the
     order of the input. Columns after the last one asked for cannot change the answer, and are
     neither parsed nor shuffled. Spark picks the rows by sorting, before the shuffle and after it,
     so a long list is reduced at once, `in_small_tasks`.
+
+    ``then`` is a further step on these rows. It runs in tasks as small, and its result is stored
+    and returned in their place.
     """
     deciding = CASE_VALUES[: max(map(CASE_VALUES.index, columns)) + 1]
 
@@ -52,6 +59,7 @@ def latest_cases(clean: DataFrame, columns: Sequence[str] = CASE_VALUES) -> Data
             reports.groupBy(CASE_ID)
             .agg(F.max(F.struct(*deciding)).alias("latest"), F.count("*").alias("entries"))
             .select(CASE_ID, *(f"latest.{name}" for name in columns), "entries")
+            .transform(then)
         )
 
     return in_small_tasks(pick, _identified(clean).select(CASE_ID, *deciding))

@@ -99,9 +99,13 @@ def anonymous_groups(clean: DataFrame, smallest_group: int = 5) -> DataFrame:
     themselves, then likewise their department. Those still exposed are marked ``withheld``.
     """
     columns = ["fecha_reporte", "departamento", "municipio", "sexo", "recuperado", "edad_anios"]
+    return latest_cases(clean, columns, then=partial(_safe_groups, smallest_group=smallest_group))
+
+
+def _safe_groups(cases: DataFrame, smallest_group: int) -> DataFrame:
+    """Places are free text, so the groups to count and sort can be as many as the ``cases``."""
     groups = (
-        latest_cases(clean, columns)
-        .withColumns({"report_month": month_start(), "age_band": age_band()})
+        cases.withColumns({"report_month": month_start(), "age_band": age_band()})
         .groupBy(*RELEASE_GROUPING, "recuperado")
         .agg(case_count())
     )

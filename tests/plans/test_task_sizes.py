@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide import workspace
-from casetide.operators import revisions
+from casetide.functions.cases import age_band
+from casetide.operators import revisions, sampling
 from casetide.operators.cleaning import clean_cases
 from casetide.plans import inputs
 from casetide.plans.catalog import all_jobs
-from casetide.schemas import RAW_SCHEMA
+from casetide.schemas import CASE_ID, RAW_SCHEMA
 from casetide.sources.tables import input_path
 from tests.builders import (
     HEADER,
     arrow_table,
+    clean_case,
+    clean_frame,
     csv_line,
     date_text,
     day,
@@ -24,7 +27,7 @@ from tests.builders import (
     raw_case,
     write_data_folder,
 )
-from tests.support import assert_same_table
+from tests.support import assert_rows, assert_same_table
 
 ROWS_PER_TASK = 2000
 MOST_ROWS = 2 * ROWS_PER_TASK
@@ -112,3 +115,18 @@ def test_one_large_row_group_is_sorted_in_small_tasks(
 
     assert not list(Path(workspace.shared_folder(spark)).glob("casetide/pieces-*"))
     assert expected.num_rows and spark.conf.getAll == settings
+
+
+def test_as_many_groups_as_cases_are_coarsened_in_small_tasks(spark, monkeypatch):
+    size = 12 * ROWS_PER_TASK
+    clean = (
+        spark.range(size, numPartitions=12)
+        .crossJoin(F.broadcast(clean_frame(spark, [clean_case()])))
+        .withColumns({name: F.col("id").cast("string") for name in (CASE_ID, "municipio")})
+    )
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(sampling, "age_band", lambda: in_a_small_task(age_band()))
+    groups = sampling.anonymous_groups(clean)
+
+    totals = groups.groupBy("departamento", "municipio", "age_band", "withheld").sum("cases")
+    assert_rows(totals, [("NORTE", None, 40, False, size)])
