extract_field_changes: hold fewer rows in each sort

Symptom: extract_field_changes spilled to disk on long lists, once the updated ids were too many to broadcast.
Evidence: The event log of a larger copy puts all spill in the join that finds updated cases: it sorted the whole list in tasks sized for the few rows it keeps. The comparison also sorted every value twice, as a column and inside a struct.
Fix: The join and the comparison each run in tasks sized by the rows they read, and a version's values are sorted only once.
Effect: at 1 GB of input CPU 1192 -> 1131 s, shuffle 6.77 -> 5.06 GB, spill 2.66 -> 0.00 GB, read 1.08 -> 1.20 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 923 -> 144 MB; at 6 GB of input CPU 4519 -> 4865 s, shuffle 41.81 -> 32.32 GB, spill 14.83 -> 0.00 GB, read 6.49 -> 7.23 GB, longest task 66 -> 82 s, peak JVM execution memory of a task 956 -> 268 MB; with hot keys, at 1 GB of input CPU 1324 -> 1179 s, shuffle 6.82 -> 5.10 GB, spill 2.70 -> 0.00 GB, read 1.07 -> 1.19 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 923 -> 144 MB.

@@ -6,6 +6,7 @@ rows are reduced by aggregates that combine before the shuffle, or ordered block
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,16 +116,18 @@ def _versions(
 ) -> DataFrame:
     """Every version of the updated cases, each with ``before``, the ``columns`` it replaced.
 
-    An original has no export time, which sorts it before the updates of its case.
+    An original has no export time, which sorts it before the updates of its case. The ``columns``
+    are sorted only as the struct that is passed on, not a second time beside it.
     """
+    versions = updates.unionByName(originals.select(CASE_ID, *columns), allowMissingColumns=True)
     return with_previous(
-        updates.unionByName(originals.select(CASE_ID, *columns), allowMissingColumns=True),
+        versions.select(CASE_ID, *FILE_ORDER, F.struct(*columns).alias("version")),
         "before",
-        F.struct(*columns),
+        F.col("version"),
         keys=[CASE_ID],
         order=FILE_ORDER,
         block=_line_block(lines_per_block),
-    )
+    ).select(CASE_ID, *FILE_ORDER, "version.*", "before")
 
 
 def _updates(extracts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -166,10 +169,21 @@ def status_history(
 def field_changes(
     clean: DataFrame, extracts: DataFrame, lines_per_block: int = LINES_PER_BLOCK
 ) -> DataFrame:
-    """Per file and column, how often a known case had the field filled, cleared or altered."""
+    """Per file and column, how often a known case had the field filled, cleared or altered.
+
+    With too many updated ids to broadcast, finding their reports sorts the whole list. That join
+    is a step of its own, so that its tasks are sized by the rows it reads and not those it keeps.
+    """
     updates = _updates(extracts, CASE_VALUES)
-    touched = join_lookup(clean, updates.select(CASE_ID).distinct(), [CASE_ID], "semi")
-    versions = _versions(latest_cases(touched), updates, CASE_VALUES, lines_per_block)
+    updated_ids = materialize(updates.select(CASE_ID).distinct())
+    keep_updated = partial(join_lookup, lookup=updated_ids, keys=[CASE_ID], how="semi")
+    touched = in_small_tasks(keep_updated, clean.select(*CLEAN_COLUMNS))
+    compare = partial(_counted_changes, lines_per_block=lines_per_block)
+    return in_small_tasks(compare, latest_cases(touched), updates)
+
+
+def _counted_changes(originals: DataFrame, updates: DataFrame, lines_per_block: int) -> DataFrame:
+    versions = _versions(originals, updates, CASE_VALUES, lines_per_block)
 
     def change(name: str) -> Column:
         old, new = F.col("before")[name], F.col(name)

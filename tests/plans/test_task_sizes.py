@@ -11,6 +11,7 @@ from casetide import workspace
 from casetide.functions.cases import age_band
 from casetide.operators import revisions, sampling
 from casetide.operators.cleaning import clean_cases
+from casetide.operators.skew import join_lookup, with_previous
 from casetide.plans import inputs
 from casetide.plans.catalog import all_jobs
 from casetide.schemas import CASE_ID, RAW_SCHEMA
@@ -27,7 +28,7 @@ from tests.builders import (
     raw_case,
     write_data_folder,
 )
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_matches_sql, assert_rows, assert_same_table
 
 ROWS_PER_TASK = 2000
 MOST_ROWS = 2 * ROWS_PER_TASK
@@ -130,3 +131,35 @@ def test_as_many_groups_as_cases_are_coarsened_in_small_tasks(spark, monkeypatch
 
     totals = groups.groupBy("departamento", "municipio", "age_band", "withheld").sum("cases")
     assert_rows(totals, [("NORTE", None, 40, False, size)])
+
+
+def test_few_updated_cases_are_found_in_a_long_list_by_small_tasks(spark, long_list, monkeypatch):
+    def shuffling_few_rows(rows, lookup, keys, how):
+        shuffled = rows.repartition(*keys).where(in_a_small_task(F.lit(True)))
+        return join_lookup(shuffled, lookup, keys, how, broadcast_limit=0)
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(revisions, "join_lookup", shuffling_few_rows)
+    changes = all_jobs()["extract_field_changes"](spark, long_list)
+    assert_matches_sql(changes, "extract_field_changes", long_list)
+    assert changes.count()
+
+
+def test_long_extracts_are_compared_in_small_tasks(spark, tmp_path, monkeypatch):
+    def ordering_few_rows(*arguments, **options):
+        return with_previous(*arguments, **options).where(in_a_small_task(F.lit(True)))
+
+    ids = [str(n % 5000) if n % 50 else None for n in range(6 * ROWS_PER_TASK)]
+    cases = [raw_case(id_de_caso=case_id, nom_grupo_="") for case_id in ids[:3000] * 2]
+    lines = [
+        csv_line(id_de_caso=case_id, edad=n % 89, per_etn_=n % 3 or None)
+        for n, case_id in enumerate(ids)
+    ]
+    folder = write_data_folder(
+        tmp_path, raw_cases=cases, case_file_lines=file_lines(1, [HEADER, *lines, "", ",,"])
+    )
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(revisions, "with_previous", ordering_few_rows)
+    changes = all_jobs()["extract_field_changes"](spark, folder)
+    assert_matches_sql(changes, "extract_field_changes", folder)
+    assert changes.count()
